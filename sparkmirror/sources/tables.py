@@ -18,6 +18,7 @@ added read its declared default without being rewritten.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from collections.abc import Iterable, Sequence
@@ -46,6 +47,10 @@ def sql_literal(value, dtype: T.DataType) -> str:
     """SQL text of a default value of type ``dtype``."""
     if value is None:
         return "NULL"
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is None:
+            raise ValueError("timestamp defaults need a time zone")
+        return f"TIMESTAMP'{value.isoformat()}'"
     if isinstance(dtype, T.StringType):
         return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
     return f"CAST({value} AS {dtype.simpleString().upper()})"
