@@ -121,7 +121,7 @@ def concat_files(spark: SparkSession, target: str, parts: list[str]) -> None:
     rest = [_path(spark, x) for x in parts[1:]]
     try:
         if rest:
-            arr = jvm.java.lang.reflect.Array.newInstance(jvm.org.apache.hadoop.fs.Path, len(rest))
+            arr = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(rest))
             for i, r in enumerate(rest):
                 arr[i] = r
             fs.concat(first, arr)
