@@ -238,12 +238,20 @@ class Table:
         ``op_id``, a rerun after a crash publishes the completed staging instead of recomputing.
         Returns the partitions that were replaced.
         """
+        return self.publish(self.stage(df, partitions, op_id))
+
+    def stage(self, df: DataFrame, partitions: Iterable[int] | None, op_id: str | None = None) -> str:
+        """Write the new contents of ``partitions`` to a staging folder and mark it complete.
+
+        Nothing live changes; :meth:`read_staged` shows the staged rows and :meth:`publish` makes
+        them live. A completed staging with the same ``op_id`` is reused as it is.
+        """
         if self.partition_col is None:
             raise ValueError("table is not partitioned")
         staging = self._new_staging(op_id)
         ready = f"{staging}/{READY_MARKER}"
         if op_id is not None and fs.exists(self.spark, ready):
-            return self._publish(staging)
+            return staging
         fs.delete(self.spark, staging)
         if partitions is not None:
             wanted = sorted({int(x) for x in partitions})
@@ -253,6 +261,25 @@ class Table:
             staged = [int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, staging, True) if "=" in n]
             wanted = sorted(set(staged) | set(self.partitions()))
         fs.write_text(self.spark, ready, json.dumps(wanted))
+        return staging
+
+    def read_staged(self, staging: str) -> DataFrame:
+        """Rows of a completed staging (only partitions that hold rows)."""
+        if not any("=" in n for n in fs.list_names(self.spark, staging, True)):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(staging)
+
+    def staged_partitions(self, staging: str) -> list[int]:
+        return [int(p) for p in json.loads(fs.read_text(self.spark, f"{staging}/{READY_MARKER}"))]
+
+    def discard(self, staging: str) -> None:
+        """Remove a staging folder this table created."""
+        if not staging.startswith(f"{self.location}/{STAGING_DIR}/"):
+            raise ValueError("not a staging folder of this table")
+        fs.delete(self.spark, staging)
+
+    def publish(self, staging: str) -> list[int]:
+        """Swap the staged partitions in, one folder move each, and remove the staging."""
         return self._publish(staging)
 
     def _publish(self, staging: str) -> list[int]:
