@@ -173,3 +173,35 @@ def duplicate_audit(
         (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("surplus"),
         F.max("n").cast("bigint").alias("max_copies"),
     )
+
+
+def verify_final(
+    a: DataFrame,
+    b: DataFrame,
+    key: Sequence[str],
+    version: str,
+    columns: Sequence[str],
+    order: Sequence[str] = (),
+    buckets: int = 16,
+    bucket_of: str = "user_id",
+) -> DataFrame:
+    """Compare two versioned copies after reducing each to its newest row per ``key``.
+
+    Stale versions that one side has not merged yet are therefore not drift. The unpartitioned
+    table is grouped into ``bucket = bucket_of % buckets``; per bucket the result has ``keys_a``,
+    ``keys_b`` and ``status`` (``match``, ``count_diff`` or ``content_diff``). A bucket present on
+    one side only is a ``count_diff``.
+    """
+    from sparkmirror.operators.analytics import latest_version
+
+    def reduced(df: DataFrame) -> DataFrame:
+        latest = latest_version(df, key, version, order).select(*columns)
+        return latest.withColumn("bucket", (F.col(bucket_of) % buckets).cast("int"))
+
+    cmp = verify_consistency(reduced(a), reduced(b), ("bucket",), columns)
+    return cmp.select(
+        "bucket",
+        F.col("rows_a").alias("keys_a"),
+        F.col("rows_b").alias("keys_b"),
+        F.when(F.col("status").isin("only_a", "only_b"), F.lit("count_diff")).otherwise(F.col("status")).alias("status"),
+    )

@@ -14,7 +14,7 @@ from sparkmirror.operators.reconcile import partition_fingerprint
 from sparkmirror.plans import duckdb_sql as dq
 from sparkmirror.sources import sinks, workspace
 from sparkmirror.sources.catalog import read_events, read_source, source_path
-from sparkmirror.sources.federated import federated_scan
+from sparkmirror.sources.federated import federated_scan, union_drifted
 from sparkmirror.sources.schemas import EVENT_COLUMNS, EVENT_SCHEMA, EVENT_SORT_KEY, TELEMETRY_SCHEMA, with_partition
 from sparkmirror.sources.tables import Table
 
@@ -158,4 +158,24 @@ def hybrid_snapshot_push_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return hybrid_view(read_events(spark, base_dir, "telemetry_replica"), read_events(spark, base_dir, "telemetry"), 20240225)
 
 
+# Both shards with the columns only shard 2 declares, at their defaults on shard 1.
+DRIFTED_SHARD_UNION_SQL = f"""
+SELECT 1 AS shard, {dq.EVENT_COLUMN_LIST}, CAST(0 AS SMALLINT) AS is_test, 'default' AS store FROM telemetry
+UNION ALL
+SELECT 2, {dq.EVENT_COLUMN_LIST}, CAST(0 AS SMALLINT), 'default' FROM telemetry_replica
+"""
+
+
+def drifted_shard_union(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main's events (shard 1) and ext's copy after two added columns (shard 2) read as one table."""
+    root = workspace.new_folder(spark, "drifted_shard_union")
+    one = Table.create(spark, f"{root}/shard_1", with_partition(EVENT_SCHEMA), "p", EVENT_SORT_KEY)
+    one.append(read_events(spark, base_dir, "telemetry"), cluster=True)
+    two = Table.create(spark, f"{root}/shard_2", with_partition(EVENT_SCHEMA), "p", EVENT_SORT_KEY)
+    two.append(read_events(spark, base_dir, "telemetry_replica"), cluster=True)
+    two.add_column("is_test", "smallint", 0)
+    two.add_column("store", "string", "default")
+    return union_drifted({1: one, 2: two}, exclude=("p",))
+
+
 UTC = dt.timezone.utc

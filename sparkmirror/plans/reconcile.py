@@ -8,7 +8,7 @@ from sparkmirror.operators import reconcile
 from sparkmirror.plans import duckdb_sql as dq
 from sparkmirror.sources import workspace
 from sparkmirror.sources.catalog import read_events, read_source
-from sparkmirror.sources.schemas import EVENT_COLUMNS, EVENT_SORT_KEY
+from sparkmirror.sources.schemas import EVENT_COLUMNS, EVENT_SORT_KEY, PROFILE_COLUMNS, PROFILE_KEY
 from sparkmirror.sources.tables import Table, write_table
 
 # Per day partition of telemetry: row count and order-free checksum.
@@ -104,3 +104,38 @@ def deliver_missing(spark: SparkSession, src: DataFrame, dst: Table, delivery_di
     delivery = write_table(rows.select(*EVENT_COLUMNS, "p"), delivery_dir, "p", EVENT_SORT_KEY)
     dst.append(delivery.read())
     return delivery.read()
+
+
+# Buckets that group the unpartitioned profile table for comparison.
+PROFILE_BUCKETS = 16
+
+
+def profile_copies(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Main's profile versions (a) and an ext copy built from them (b), both with row order.
+
+    The copy keeps only each key's highest version and then sets country 'CA' for users with
+    ``user_id % 1000 = 0``, as an update on ext would.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from sparkmirror.operators import analytics
+
+    a = analytics.with_row_order(read_source(spark, base_dir, "profile_versions"))
+    top = F.max("version").over(Window.partitionBy(*PROFILE_KEY))
+    b = (
+        a.withColumn("_top", top)
+        .filter(F.col("version") == F.col("_top"))
+        .drop("_top")
+        .withColumn("country", F.when(F.col("user_id") % 1000 == 0, F.lit("CA")).otherwise(F.col("country")))
+    )
+    return a, b
+
+
+def verify_profiles_final(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compare two profile copies after collapsing each to its newest version per key."""
+    from sparkmirror.operators import analytics
+
+    a, b = profile_copies(spark, base_dir)
+    order = [analytics.ROW_FILE, analytics.ROW_INDEX]
+    return reconcile.verify_final(a, b, PROFILE_KEY, "version", PROFILE_COLUMNS, order, PROFILE_BUCKETS)
