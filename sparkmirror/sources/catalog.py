@@ -33,3 +33,20 @@ def event_rows(df: DataFrame) -> DataFrame:
 def read_events(spark: SparkSession, base_dir: str, name: str = "telemetry") -> DataFrame:
     """Events table ``name`` (ten columns plus ``p``) of ``base_dir``."""
     return event_rows(read_source(spark, base_dir, name))
+
+
+def stream_source(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Table ``name`` of ``base_dir`` as a file stream with its declared schema.
+
+    A table stored as one file is matched by a one-file pattern (the file stream source only
+    lists folders and patterns); a folder streams every file added to it.
+    """
+    from sparkmirror.sources import fs
+
+    path = source_path(base_dir, name)
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if fs.is_file(spark, path):
+        return reader.option("basePath", base_dir).parquet(f"{path[:-1]}[{path[-1]}]")
+    return reader.parquet(path)

@@ -33,6 +33,7 @@ from sparkmirror.sources import fs
 DEFINITION_FILE = "_table.json"
 STAGING_DIR = "_staging"
 READY_MARKER = "_READY"
+APPENDED_DIR = "_appended"
 MAX_RECORDS_PER_FILE = 5_000_000
 DEFAULT_METADATA_KEYS = ("CURRENT_DEFAULT", "EXISTS_DEFAULT")
 
@@ -214,6 +215,36 @@ class Table:
         """Add rows; every partition they touch keeps its existing files."""
         self._write(df, self._data_root(), "append", cluster)
 
+    def append_once(self, df: DataFrame, token: str) -> bool:
+        """Append ``df`` exactly once per ``token``, even when the call is repeated after a crash.
+
+        The rows are written to a staging folder, then each file moves into its partition folder
+        under a name that starts with ``token``; a marker in ``_appended/`` records completion.
+        A repeated call with a completed token adds nothing and returns False.
+        """
+        done = f"{self.location}/{APPENDED_DIR}/{token}"
+        if fs.exists(self.spark, done):
+            return False
+        staging = self._new_staging(f"append-{token}")
+        ready = f"{staging}/{READY_MARKER}"
+        if not fs.exists(self.spark, ready):
+            fs.delete(self.spark, staging)
+            self._write(df, staging if self.partition_col else f"{staging}/data", "overwrite", False)
+            fs.write_text(self.spark, ready, token)
+        if self.partition_col:
+            folders = [n for n in fs.list_names(self.spark, staging, True) if n.startswith(f"{self.partition_col}=")]
+        else:
+            folders = ["data"]
+        for folder in folders:
+            for src in fs.list_files(self.spark, f"{staging}/{folder}", ".parquet"):
+                name = src.rsplit("/", 1)[1]
+                target = f"{self.location}/{folder}/{token}-{name}"
+                if not fs.exists(self.spark, target):
+                    fs.rename(self.spark, src, target)
+        fs.write_text(self.spark, done, token)
+        fs.delete(self.spark, staging)
+        return True
+
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole contents with ``df`` (staged, then swapped)."""
         if self.partition_col is None:

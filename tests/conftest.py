@@ -106,3 +106,8 @@ def assert_same(df, con, sql: str) -> None:
     want = normalized(con.execute(sql).fetchall())
     assert len(got) == len(want), (len(got), len(want))
     assert got == want, [x for x in zip(got, want) if x[0] != x[1]][:3]
+
+
+@pytest.fixture(scope="session")
+def data_root_dir() -> str:
+    return data_root()
