@@ -402,3 +402,66 @@ def quota_audit(queries: DataFrame, rules: DataFrame) -> DataFrame:
     """Users who broke a per-window quota; repeated query ids count once."""
     once = queries.dropDuplicates(["query_id"])
     return quota_breaches(quota_usage(once, rules))
+
+
+QUEUE_ACTIONS = ("accept", "delay", "reject")
+
+
+def push_queue_caps(events: DataFrame, deliveries: DataFrame, delay_bytes: int, throw_bytes: int) -> DataFrame:
+    """Replay the sender-side push queue and the caps that would act on each insert.
+
+    A producer batch joins the queue when it is first ingested (``min(ingested_at)``) and leaves it
+    at its first delivery receipt; never-delivered batches stay queued. A batch's size is its
+    receipt's ``bytes``, or, while undelivered, its rows times the bytes per row of all delivered
+    batches. Each insert is judged by the bytes queued just before it (deliveries at the same
+    instant leave first): at or above ``throw_bytes`` it is rejected, at or above ``delay_bytes``
+    delayed, else accepted. Rejected rows stay in main and are still counted as queued, since
+    nothing is dropped here.
+
+    The running total is a two-level prefix sum: per hour, a window over that hour's events; across
+    hours, a window over one row per hour. No task ever sees the whole timeline.
+    """
+    batches = events.groupBy("batch_id").agg(
+        F.min("ingested_at").alias("inserted_at"), F.count_distinct("row_no").alias("rows")
+    )
+    first = deliveries.groupBy("batch_id").agg(
+        F.min_by("bytes", F.struct("delivered_at", "attempt")).alias("receipt_bytes"),
+        F.min("delivered_at").alias("delivered_at"),
+    )
+    sized = batches.join(first, "batch_id", "left")
+    ratio = sized.filter(F.col("receipt_bytes").isNotNull()).agg(
+        (F.sum("receipt_bytes") / F.sum("rows")).alias("bytes_per_row")
+    )
+    sized = sized.crossJoin(ratio).withColumn(
+        "bytes",
+        F.coalesce(F.col("receipt_bytes"), F.round(F.col("rows") * F.col("bytes_per_row"))).cast("bigint"),
+    )
+    ins = sized.select("batch_id", F.col("inserted_at").alias("t"), F.lit(1).alias("k"), F.col("bytes").alias("delta"))
+    outs = sized.filter(F.col("delivered_at").isNotNull()).select(
+        "batch_id", F.col("delivered_at").alias("t"), F.lit(0).alias("k"), (-F.col("bytes")).alias("delta")
+    )
+    ev = ins.unionByName(outs).withColumn("hour", F.date_trunc("hour", F.col("t")))
+    within = Window.partitionBy("hour").orderBy("t", "k", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    ev = ev.withColumn("before_in_hour", F.coalesce(F.sum("delta").over(within), F.lit(0)))
+    hours = ev.groupBy("hour").agg(F.sum("delta").alias("hour_delta"))
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.withColumn("offset", F.coalesce(F.sum("hour_delta").over(earlier), F.lit(0)))
+    level = ev.filter(F.col("k") == 1).join(hours.select("hour", "offset"), "hour").select(
+        "batch_id", (F.col("offset") + F.col("before_in_hour")).cast("bigint").alias("queued_bytes")
+    )
+    action = (
+        F.when(F.col("queued_bytes") >= throw_bytes, F.lit("reject"))
+        .when(F.col("queued_bytes") >= delay_bytes, F.lit("delay"))
+        .otherwise(F.lit("accept"))
+    )
+    out = sized.join(level, "batch_id")
+    return out.select(
+        "batch_id",
+        "inserted_at",
+        "rows",
+        "bytes",
+        "queued_bytes",
+        action.alias("action"),
+        "delivered_at",
+        (F.unix_seconds("delivered_at") - F.unix_seconds("inserted_at")).cast("bigint").alias("wait_s"),
+    )

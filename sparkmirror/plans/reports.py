@@ -235,3 +235,35 @@ def query_usage_by_user_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 def quota_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users who broke a per-window query quota and the measures they broke."""
     return reports.quota_audit(read_source(spark, base_dir, "query_log"), read_source(spark, base_dir, "quota_rules"))
+
+
+# Queue caps of the sender: inserts wait above the first, fail above the second (bytes queued).
+QUEUE_DELAY_BYTES = 10_000
+QUEUE_THROW_BYTES = 100_000
+
+# Each producer batch with the bytes queued in front of it and what the caps do to it.
+PUSH_QUEUE_BYTE_CAPS_SQL = f"""
+WITH b AS (SELECT batch_id, min(ingested_at) AS inserted_at, count(DISTINCT row_no) AS rows FROM telemetry GROUP BY 1),
+d AS (SELECT batch_id, arg_min(bytes, (delivered_at, attempt)) AS receipt_bytes, min(delivered_at) AS delivered_at
+      FROM deliveries GROUP BY 1),
+s0 AS (SELECT b.*, d.receipt_bytes, d.delivered_at FROM b LEFT JOIN d USING (batch_id)),
+r AS (SELECT sum(receipt_bytes) / sum(rows) AS bpr FROM s0 WHERE receipt_bytes IS NOT NULL),
+s AS (SELECT s0.*, CAST(coalesce(receipt_bytes, round(rows * r.bpr)) AS BIGINT) AS bytes FROM s0, r),
+ev AS (SELECT batch_id, inserted_at AS t, 1 AS k, bytes AS delta FROM s
+       UNION ALL SELECT batch_id, delivered_at, 0, -bytes FROM s WHERE delivered_at IS NOT NULL),
+lv AS (SELECT batch_id, k, coalesce(sum(delta) OVER (ORDER BY t, k, batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS q FROM ev)
+SELECT s.batch_id, s.inserted_at, s.rows, s.bytes, CAST(lv.q AS BIGINT) AS queued_bytes,
+       CASE WHEN lv.q >= {QUEUE_THROW_BYTES} THEN 'reject' WHEN lv.q >= {QUEUE_DELAY_BYTES} THEN 'delay' ELSE 'accept' END AS action,
+       s.delivered_at, CAST(floor(epoch(s.delivered_at)) - floor(epoch(s.inserted_at)) AS BIGINT) AS wait_s
+FROM s JOIN lv ON lv.batch_id = s.batch_id AND lv.k = 1
+"""
+
+
+def push_queue_byte_caps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The push queue in front of each producer batch and whether the byte caps delay or reject it."""
+    return reports.push_queue_caps(
+        read_source(spark, base_dir, "telemetry"),
+        read_source(spark, base_dir, "deliveries"),
+        QUEUE_DELAY_BYTES,
+        QUEUE_THROW_BYTES,
+    )
