@@ -104,10 +104,14 @@ def push_backlog(events: DataFrame, deliveries: DataFrame, as_of: dt.datetime) -
 
 
 def _backups(log: DataFrame) -> DataFrame:
-    """One row per backup: shard, base, creation time and whether all its rows are ok."""
+    """One row per backup: shard, base, creation time and whether all its rows are ok.
+
+    A backup's rows should agree on shard and base; where they do not, the smallest non-null value
+    is taken, so a backup is full only when none of its rows names a base.
+    """
     return log.groupBy("backup_id").agg(
-        F.first("shard", ignorenulls=True).alias("shard"),
-        F.first("base_backup_id", ignorenulls=True).alias("base_backup_id"),
+        F.min("shard").alias("shard"),
+        F.min("base_backup_id").alias("base_backup_id"),
         F.min("created_at").alias("created_at"),
         F.bool_and(F.col("status") == "ok").alias("ok"),
     )
@@ -297,7 +301,7 @@ def replication_lag(log: DataFrame, state: DataFrame) -> DataFrame:
 def change_log_duplicates(log: DataFrame) -> DataFrame:
     """Per shard: entries, entries written more than once, surplus rows of a naive replay, max seq."""
     entries = log.groupBy("shard", "seq").agg(
-        F.first("op").alias("op"),
+        F.min("op").alias("op"),
         F.count(F.lit(1)).alias("_rows"),
         F.count_distinct("pos").alias("_size"),
         F.max(F.col("row").isNotNull()).alias("_has_row"),

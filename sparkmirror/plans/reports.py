@@ -59,7 +59,7 @@ FROM l
 # Each backup's chain of bases followed to its full backup.
 BACKUP_CHAIN_CHECK_SQL = """
 WITH RECURSIVE r AS (SELECT DISTINCT * FROM backup_log),
-n AS (SELECT backup_id, any_value(shard) AS shard, any_value(base_backup_id) AS base, bool_and(status = 'ok') AS ok
+n AS (SELECT backup_id, min(shard) AS shard, min(base_backup_id) AS base, bool_and(status = 'ok') AS ok
       FROM r GROUP BY 1),
 walk(start, cur, depth, all_ok, path) AS (
   SELECT backup_id, backup_id, 0, ok, [backup_id] FROM n
@@ -75,7 +75,7 @@ FROM n LEFT JOIN f ON f.start = n.backup_id
 # Per good events backup: partitions, changed since the previous good backup, stored, vanished.
 BACKUP_CHANGE_SUMMARY_SQL = """
 WITH r AS (SELECT DISTINCT * FROM backup_log WHERE table_name = 'events'),
-b AS (SELECT shard, backup_id, min(created_at) AS created_at, any_value(base_backup_id) AS base
+b AS (SELECT shard, backup_id, min(created_at) AS created_at, min(base_backup_id) AS base
       FROM r GROUP BY 1, 2 HAVING bool_and(status = 'ok')),
 o AS (SELECT *, lag(backup_id) OVER (PARTITION BY shard ORDER BY created_at, backup_id) AS prev_id FROM b),
 c AS (SELECT o.backup_id, r.p, r.row_count, r.checksum, r.stored_in, 1 AS here FROM o JOIN r USING (backup_id)),
@@ -119,7 +119,7 @@ FROM s JOIN q USING (replica)
 
 # Per shard: log entries, those written more than once and the surplus rows of a naive replay.
 CHANGE_LOG_DUPLICATES_SQL = """
-WITH e AS (SELECT shard, seq, any_value(op) AS op, count(*) AS n, count(DISTINCT pos) AS sz, bool_or(row IS NOT NULL) AS has_row
+WITH e AS (SELECT shard, seq, min(op) AS op, count(*) AS n, count(DISTINCT pos) AS sz, bool_or(row IS NOT NULL) AS has_row
            FROM change_log GROUP BY 1, 2)
 SELECT shard, count(*) AS entries, count(*) FILTER (WHERE n / sz > 1) AS repeated_entries,
        coalesce(sum(n - sz) FILTER (WHERE n / sz > 1 AND op IN ('append', 'replace_partition') AND has_row), 0)::BIGINT AS surplus_rows,
