@@ -100,11 +100,11 @@ def top_share(df: DataFrame, key: str, k: int = 10) -> DataFrame:
     total = df.agg(F.count(F.lit(1)).alias("_total"))
     top = counts.orderBy(F.col("rows").desc(), F.col(key).asc()).limit(k)
     w = Window.orderBy(F.col("rows").desc(), F.col(key).asc())
-    return top.crossJoin(total).select(
+    return top.select(
         F.row_number().over(w).cast("int").alias("rank"),
         F.col(key),
         F.col("rows"),
-        (F.col("rows") / F.col("_total")).cast("double").alias("share"),
+        (F.col("rows") / total.scalar()).cast("double").alias("share"),
     )
 
 

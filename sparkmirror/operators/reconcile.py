@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmirror.operators.common import spread
 from sparkmirror.functions.hashing import checksum_hex, checksum_sum, row_hash
 from sparkmirror.functions.rows import groupable, replicate, ungroupable
 from sparkmirror.sources.schemas import EVENT_COLUMNS, PARTITION_COLUMN
@@ -30,6 +31,9 @@ def fingerprint_sums(
     Hash sums of disjoint pieces add up, so fingerprints of shards or increments can be combined
     by summing before :func:`checksum_hex` reduces them modulo 2^64.
     """
+    if algorithm == "md5":
+        # Building the canonical text is the costly per-row step; native hashes are not worth a shuffle.
+        df = spread(df)
     h = row_hash(df, columns, algorithm)
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), checksum_sum(h).alias("hash_sum"))
 
@@ -81,8 +85,17 @@ def verify_consistency(
     rows) or ``match``. A side without the partition has 0 rows and a null checksum.
     """
     require_same_schema(a.select(*columns), b.select(*columns))
-    fa = fingerprint_sums(a, by, columns, algorithm).withColumnsRenamed({"rows": "rows_a", "hash_sum": "sum_a"})
-    fb = fingerprint_sums(b, by, columns, algorithm).withColumnsRenamed({"rows": "rows_b", "hash_sum": "sum_b"})
+    return compare_fingerprints(fingerprint_sums(a, by, columns, algorithm), fingerprint_sums(b, by, columns, algorithm), by)
+
+
+def compare_fingerprints(fa: DataFrame, fb: DataFrame, by: Sequence[str] = (PARTITION_COLUMN,)) -> DataFrame:
+    """:func:`verify_consistency` over precomputed :func:`fingerprint_sums` of the two copies.
+
+    Lets a job fingerprint a copy once and compare it several times (before and after a repair)
+    without hashing its rows again.
+    """
+    fa = fa.withColumnsRenamed({"rows": "rows_a", "hash_sum": "sum_a"})
+    fb = fb.withColumnsRenamed({"rows": "rows_b", "hash_sum": "sum_b"})
     j = fa.join(fb, list(by), "full_outer")
     rows_a = F.coalesce(F.col("rows_a"), F.lit(0)).cast("bigint")
     rows_b = F.coalesce(F.col("rows_b"), F.lit(0)).cast("bigint")
@@ -98,9 +111,10 @@ def verify_consistency(
 
 def count_parity(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row: ``rows_a``, ``rows_b``, ``diff = rows_b - rows_a`` and ``PASS`` or ``FAIL``."""
-    ca = a.agg(F.count(F.lit(1)).alias("rows_a"))
-    cb = b.agg(F.count(F.lit(1)).alias("rows_b"))
-    j = ca.crossJoin(cb)
+    # Two one-row counts stacked and folded into one row (no join needed).
+    ca = a.agg(F.count(F.lit(1)).alias("rows_a")).select("rows_a", F.lit(None).cast("bigint").alias("rows_b"))
+    cb = b.agg(F.count(F.lit(1)).alias("rows_b")).select(F.lit(None).cast("bigint").alias("rows_a"), "rows_b")
+    j = ca.unionByName(cb).agg(F.max("rows_a").alias("rows_a"), F.max("rows_b").alias("rows_b"))
     return j.select(
         "rows_a",
         "rows_b",

@@ -338,7 +338,7 @@ def schema_drift(log: DataFrame) -> DataFrame:
     )
     shards = log.select(F.count_distinct("shard").alias("_shards"))
     having = adds.groupBy("column_name").agg(F.count_distinct("shard").alias("_with"))
-    out = first.join(having, "column_name").crossJoin(shards)
+    out = first.join(having, "column_name")
     return out.select(
         "shard",
         "column_name",
@@ -346,7 +346,7 @@ def schema_drift(log: DataFrame) -> DataFrame:
         F.col("_f.default_value").alias("default_value"),
         F.col("_f.seq").alias("first_seq"),
         F.col("_f.committed_at").alias("committed_at"),
-        (F.col("_shards") - F.col("_with")).cast("bigint").alias("missing_on"),
+        (shards.scalar() - F.col("_with")).cast("bigint").alias("missing_on"),
     )
 
 
@@ -436,9 +436,9 @@ def push_queue_caps(events: DataFrame, deliveries: DataFrame, delay_bytes: int,
     ratio = sized.filter(F.col("receipt_bytes").isNotNull()).agg(
         (F.sum("receipt_bytes") / F.sum("rows")).alias("bytes_per_row")
     )
-    sized = sized.crossJoin(ratio).withColumn(
+    sized = sized.withColumn(
         "bytes",
-        F.coalesce(F.col("receipt_bytes"), F.round(F.col("rows") * F.col("bytes_per_row"))).cast("bigint"),
+        F.coalesce(F.col("receipt_bytes"), F.round(F.col("rows") * ratio.scalar())).cast("bigint"),
     )
     ins = sized.select("batch_id", F.col("inserted_at").alias("t"), F.lit(1).alias("k"), F.col("bytes").alias("delta"))
     outs = sized.filter(F.col("delivered_at").isNotNull()).select(

@@ -16,12 +16,12 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmirror.functions.dates import day_range_predicate
 from sparkmirror.operators import reconcile
-from sparkmirror.sources import fs
+from sparkmirror.sources import fs, workspace
 from sparkmirror.sources.schemas import EVENT_COLUMNS, PARTITION_COLUMN
 from sparkmirror.sources.tables import Table
 
@@ -154,12 +154,15 @@ def refresh_partitions(
     ``rows_before``, ``rows_after`` and ``status`` (``refreshed`` or ``unchanged``).
     """
     spark = dst.spark
+    workspace.shared_root(spark)
     clear_staging(dst, complete_too=True)
-    cmp = reconcile.verify_consistency(src, dst.read(), (PARTITION_COLUMN,), columns).cache()
     if partitions is None:
+        cmp = reconcile.verify_consistency(src, dst.read(), (PARTITION_COLUMN,), columns).cache()
         wanted = sorted(int(r[0]) for r in cmp.filter(F.col("status") != "match").select(PARTITION_COLUMN).collect())
     else:
+        # Only the named days are fingerprinted; the others are neither read nor hashed.
         wanted = sorted({int(p) for p in partitions})
+        cmp = reconcile.verify_consistency(_partition_rows(src, wanted, ts), dst.read(wanted), (PARTITION_COLUMN,), columns).cache()
     plan = spark.createDataFrame([(p,) for p in wanted], f"{PARTITION_COLUMN} int")
     before = plan.join(cmp, PARTITION_COLUMN, "left").select(
         PARTITION_COLUMN,
@@ -168,7 +171,7 @@ def refresh_partitions(
     )
     # One row per partition, fixed before anything changes: a recomputation after the attach
     # would count the new contents.
-    before = spark.createDataFrame(before.collect(), before.schema)
+    before = before.checkpoint(eager=True)
     cmp.unpersist()
     todo = sorted(int(r[0]) for r in before.filter(F.col("_status") != "match").select(PARTITION_COLUMN).collect())
     if todo:
@@ -190,6 +193,23 @@ def refresh_partitions(
     return out
 
 
+def _fingerprints_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per-partition ``rows`` and ``hash_sum`` of ``df``, materialised (one row per partition)."""
+    return reconcile.fingerprint_sums(df, (PARTITION_COLUMN,), columns).checkpoint(eager=True)
+
+
+def _refingerprint(fp: DataFrame, dst: Table, days: Sequence[int], columns: Sequence[str]) -> DataFrame:
+    """``fp`` with the partitions in ``days`` hashed again from ``dst``; other days are reused."""
+    if not days:
+        return fp
+    fresh = reconcile.fingerprint_sums(dst.read(days), (PARTITION_COLUMN,), columns)
+    return fp.filter(~F.col(PARTITION_COLUMN).isin(list(days))).unionByName(fresh).checkpoint(eager=True)
+
+
+def _days(cmp: DataFrame, condition: Column) -> list[int]:
+    return sorted(int(r[0]) for r in cmp.filter(condition).select(PARTITION_COLUMN).collect())
+
+
 def repair(
     src: DataFrame,
     dst: Table,
@@ -204,14 +224,19 @@ def repair(
     that (more rows, or other contents) are replaced from the source by fetch and attach.
     Partitions only on ``dst`` stay. Returns ``p``, ``status_before``, ``status_after`` and
     ``rows_after`` for every partition on either side.
+
+    Each copy is hashed once in full. The source does not change during the repair, and the
+    destination only changes on the days the repair wrote, so the later verifications hash only
+    those days again and reuse the stored per-partition sums for the rest.
     """
     spark = dst.spark
-    before = reconcile.verify_consistency(src, dst.read(), (PARTITION_COLUMN,), columns)
-    before = spark.createDataFrame(before.collect(), before.schema)
-    short = before.filter(
-        (F.col("status") == "only_a") | ((F.col("status") == "count_diff") & (F.col("rows_b") < F.col("rows_a")))
+    workspace.shared_root(spark)
+    fp_src = _fingerprints_once(src, columns)
+    fp_dst = _fingerprints_once(dst.read(), columns)
+    before = reconcile.compare_fingerprints(fp_src, fp_dst)
+    short_days = _days(
+        before, (F.col("status") == "only_a") | ((F.col("status") == "count_diff") & (F.col("rows_b") < F.col("rows_a")))
     )
-    short_days = sorted(int(r[0]) for r in short.select(PARTITION_COLUMN).collect())
     if short_days:
         s = _partition_rows(src, short_days, ts)
         d = dst.read(short_days)
@@ -219,14 +244,14 @@ def repair(
         dst._write(gap, delivery_dir, "errorifexists", True)
         if any(n.startswith(f"{dst.partition_col}=") for n in fs.list_names(spark, delivery_dir, True)):
             dst.append(spark.read.schema(dst.schema).parquet(delivery_dir))
-    mid = reconcile.verify_consistency(src, dst.read(), (PARTITION_COLUMN,), columns)
-    damaged = sorted(
-        int(r[0])
-        for r in mid.filter(F.col("status").isin("only_a", "count_diff", "content_diff")).select(PARTITION_COLUMN).collect()
-    )
+    fp_mid = _refingerprint(fp_dst, dst, short_days, columns)
+    damaged = _days(reconcile.compare_fingerprints(fp_src, fp_mid), F.col("status").isin("only_a", "count_diff", "content_diff"))
     if damaged:
-        refresh_partitions(src, dst, damaged, columns, ts)
-    after = reconcile.verify_consistency(src, dst.read(), (PARTITION_COLUMN,), columns)
+        clear_staging(dst, complete_too=True)
+        fetch_partitions(src, dst, damaged, ts, columns)
+        attach_partitions(dst, damaged, columns)
+    fp_after = _refingerprint(fp_mid, dst, damaged, columns)
+    after = reconcile.compare_fingerprints(fp_src, fp_after)
     j = before.select(PARTITION_COLUMN, F.col("status").alias("status_before")).join(
         after.select(PARTITION_COLUMN, F.col("status").alias("status_after"), F.col("rows_b").alias("rows_after")),
         PARTITION_COLUMN,
