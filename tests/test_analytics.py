@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same
+from sparkmirror.operators import analytics as ops
 from sparkmirror.plans import analytics as A
 
 CASES = [
@@ -110,3 +111,47 @@ def test_profile_country_history_periods(spark, sf_dir):
         for a, b in zip(periods, periods[1:]):
             assert a.to_version <= b.from_version
             assert a.country != b.country
+
+
+def _periods_by_pandas(rows, key, order, value, version):
+    """Brute-force gaps-and-islands: walk each key's rows in order."""
+    import pandas as pd
+
+    pdf = pd.DataFrame(rows, columns=[*key, *order, value, version] if version not in order else [*key, *order, value])
+    out = []
+    for k, g in pdf.sort_values([*key, *order]).groupby(key, sort=False, dropna=False):
+        g = g.reset_index(drop=True)
+        k = k if isinstance(k, tuple) else (k,)
+        start = 0
+        for i in range(1, len(g) + 1):
+            if i == len(g) or not (g[value][i] == g[value][i - 1] or (pd.isna(g[value][i]) and pd.isna(g[value][i - 1]))):
+                out.append((*k, None if pd.isna(g[value][start]) else g[value][start], int(g[version][start]), int(g[version][i - 1]), i - start, i == len(g)))
+                start = i
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("slices", [1, 3, 17])
+def test_value_periods_match_brute_force_across_slices(spark, slices):
+    import random
+
+    rnd = random.Random(slices)
+    rows = []
+    # A hot key with a long, changing history (made up for the test), plus small and odd keys.
+    for v in range(600):
+        rows.append(("game1", 1000, v, rnd.choice(["US", "US", "US", "CA", None])))
+    for u in range(40):
+        for v in range(rnd.randint(1, 6)):
+            rows.append(("game2", u, v, rnd.choice(["DE", "FR"])))
+    rows.append(("game3", 5, 0, None))
+    rows.append(("game3", 5, 1, None))
+    df = spark.createDataFrame(rows, "app_id string, user_id bigint, version bigint, country string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", str(slices))
+    try:
+        got = ops.value_periods(df, ["app_id", "user_id"], ["version"], "country", "version")
+        got = sorted((tuple(r) for r in got.select("app_id", "user_id", "country", "from_version", "to_version", "versions", "is_current").collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = _periods_by_pandas(rows, ["app_id", "user_id"], ["version"], "country", "version")
+    assert got == want
