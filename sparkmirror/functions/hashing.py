@@ -62,7 +62,14 @@ def _encode_value(c: Column, dtype: T.DataType) -> Column:
             F.map_entries(c),
             lambda e: F.concat(_enc(_as_text(e["key"], kt)), _enc(_as_text(e["value"], vt))),
         )
-        return _enc(F.array_join(F.array_sort(pairs), ""))
+        joined = F.array_join(F.sort_array(pairs), "")
+        # The encoding reads the joined text twice (length and text). Binding it once through a
+        # one-element transform keeps the sort and join of the pairs to a single evaluation,
+        # which common-subexpression elimination does not do for lambda expressions.
+        encoded = F.transform(
+            F.array(joined), lambda t: F.concat(F.lit("V"), F.octet_length(t).cast("string"), F.lit(":"), t)
+        )[0]
+        return F.when(c.isNull(), F.lit("N")).otherwise(encoded)
     return _enc(_as_text(c, dtype))
 
 
