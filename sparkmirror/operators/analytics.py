@@ -195,6 +195,7 @@ def with_positions(sorted_df: DataFrame, name: str = "pos") -> DataFrame:
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    # ``offsets`` has one row per task, so its size is bounded by the partition count.
     return (
         ids.join(F.broadcast(offsets), "_pid")
         .withColumn(name, (F.col("_offset") + local + 1).cast("bigint"))

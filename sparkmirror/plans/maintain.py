@@ -151,6 +151,7 @@ def expire_ttl(spark: SparkSession, base_dir: str) -> DataFrame:
         [(p, n) for p, n in result["expired"].items()], "p int, rows_expired bigint"
     )
     kept = t.read().groupBy("p").agg(F.count(F.lit(1)).alias("rows"))
+    # ``expired`` has one row per expired day partition, a size bounded by the number of days.
     return kept.join(F.broadcast(expired), "p", "left").select(
         "p", "rows", F.coalesce("rows_expired", F.lit(0)).cast("bigint").alias("rows_expired")
     )

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparkmirror.functions.dates import day_partition
 from sparkmirror.operators import analytics, reports
 from sparkmirror.operators.ingest import new_keys_only
+from sparkmirror.sources import fs
 from sparkmirror.sources.tables import Table
 
 ARRIVAL_BATCH = "_arrival_batch"
@@ -70,7 +71,7 @@ def upsert_batch(
         ARRIVAL_INDEX, F.monotonically_increasing_id()
     )
     bucketed = ordered.withColumn(table.partition_col, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(BUCKETS)).cast("int"))
-    table.append_once(bucketed, f"b{batch_id}")
+    table.append_once(bucketed, f"{APPEND_TOKEN}{batch_id}")
     if compact_every and (batch_id + 1) % compact_every == 0:
         compact_versions(table, key, version)
 
@@ -83,9 +84,33 @@ def latest_view(table: Table, key: Sequence[str], version: str) -> DataFrame:
     return analytics.latest_version(table.read(), key, version, [ARRIVAL_BATCH, ARRIVAL_INDEX])
 
 
+APPEND_TOKEN = "b"
+
+
+def _appended_buckets(table: Table) -> list[int]:
+    """Buckets holding files appended by a batch since their last rewrite (listing only).
+
+    Batch appends name their files after the batch token; a rewrite publishes files under
+    Spark's own names, so a bucket left untouched since its last compaction carries none.
+    """
+    out = []
+    for b in table.partitions():
+        names = [f.rsplit("/", 1)[1] for f in fs.list_files(table.spark, table.partition_path(b), ".parquet")]
+        if any(n.startswith(APPEND_TOKEN) and n[1:2].isdigit() for n in names):
+            out.append(b)
+    return out
+
+
 def compact_versions(table: Table, key: Sequence[str], version: str) -> None:
-    """Rewrite the delivery table to hold only each key's newest row (arrival order kept)."""
-    table.replace_partitions(latest_view(table, key, version), None)
+    """Collapse the buckets that received deliveries since their last rewrite to each key's newest row.
+
+    A key always falls in the same bucket, so collapsing bucket by bucket gives the same view as
+    collapsing the whole table; buckets without new deliveries keep their files.
+    """
+    buckets = _appended_buckets(table)
+    if buckets:
+        latest = analytics.latest_version(table.read(buckets), key, version, [ARRIVAL_BATCH, ARRIVAL_INDEX])
+        table.replace_partitions(latest, buckets)
 
 
 def start_upsert(

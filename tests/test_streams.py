@@ -137,3 +137,29 @@ def test_upsert_compaction_keeps_the_view(spark, small_dir):
     view = landing.latest_view(table, PROFILE_KEY, "version").select(*PROFILE_COLUMNS)
     assert table.read().count() == view.count()
     assert view.count() == src.select(*PROFILE_KEY).distinct().count()
+
+
+def test_upsert_compaction_rewrites_only_touched_buckets(spark, small_dir):
+    root = workspace.new_folder(spark, "t-upsert-buckets")
+    from sparkmirror.sources import fs
+    from sparkmirror.sources.schemas import PROFILE_KEY, PROFILE_SCHEMA
+
+    src = read_source(spark, small_dir, "profile_versions")
+    table = landing.upsert_table(spark, f"{root}/t", PROFILE_SCHEMA)
+    landing.upsert_batch(src, table, PROFILE_KEY, "version", 0, 1)
+
+    def files():
+        return {b: sorted(fs.list_files(spark, table.partition_path(b), ".parquet")) for b in table.partitions()}
+
+    before = files()
+    one = src.orderBy("app_id", "user_id", "version").limit(1)
+    newer = one.withColumn("version", F.lit(2**62).cast("bigint")).withColumn("level", F.lit(999).cast("bigint"))
+    landing.upsert_batch(newer, table, PROFILE_KEY, "version", 1, 1)
+    after = files()
+    changed = [b for b in before if before[b] != after.get(b)]
+    assert len(changed) == 1
+    key = one.select(*PROFILE_KEY).first()
+    view = landing.latest_view(table, PROFILE_KEY, "version")
+    got = view.filter((F.col("app_id") == key.app_id) & (F.col("user_id") == key.user_id)).select("level").collect()
+    assert [r.level for r in got] == [999]
+    assert view.count() == src.select(*PROFILE_KEY).distinct().count()
