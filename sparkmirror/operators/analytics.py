@@ -207,13 +207,17 @@ def hash_sort(df: DataFrame, col: str) -> DataFrame:
     """All rows sorted by a 64-bit hash ``h`` of ``col``, numbered by ``pos`` from 1.
 
     The range-partitioned sort is checkpointed (reliably, in the shared checkpoint folder) so the
-    numbering pass reads exactly the order that was produced, even after an executor loss.
+    numbering pass reads exactly the order that was produced, even after an executor loss. Rows
+    with equal ``h`` (one busy or empty value of ``col``) are ordered by a hash of the whole row,
+    so the range partitioner can split them over several tasks.
     """
     spark = df.sparkSession
+    from sparkmirror.functions.hashing import row_hash_signed
     from sparkmirror.sources.workspace import shared_root
 
     shared_root(spark)
-    sorted_df = df.withColumn("h", F.xxhash64(F.col(col))).orderBy("h").checkpoint(eager=True)
+    keyed = df.withColumn("h", F.xxhash64(F.col(col))).withColumn("_tie", row_hash_signed(df))
+    sorted_df = keyed.orderBy("h", "_tie").drop("_tie").checkpoint(eager=True)
     numbered = with_positions(sorted_df)
     return numbered.select("pos", "h", *df.columns)
 
