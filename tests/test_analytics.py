@@ -162,7 +162,7 @@ def test_hash_sort_with_a_hot_value_keeps_every_row_in_order(spark):
     rows = [(f"s{i % 50}" if i % 3 else "", i) for i in range(3000)]
     df = spark.createDataFrame(rows, "session_id string, n bigint")
     out = ops.hash_sort(df, "session_id").collect()
-    assert [r.pos for r in out] == list(range(1, 3001)) or sorted(r.pos for r in out) == list(range(1, 3001))
+    assert sorted(r.pos for r in out) == list(range(1, 3001))
     ordered = sorted(out, key=lambda r: r.pos)
     assert all(a.h <= b.h for a, b in zip(ordered, ordered[1:]))
     assert sorted((r.session_id, r.n) for r in out) == sorted(rows)
