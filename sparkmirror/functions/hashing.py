@@ -76,7 +76,7 @@ def _encode_value(c: Column, dtype: T.DataType) -> Column:
 def _native_value(c: Column, dtype: T.DataType) -> Column:
     """Value form fed to xxhash64: null flag plus a canonical, order-free value."""
     if isinstance(dtype, T.MapType):
-        value = F.array_sort(F.map_entries(c))
+        value = F.sort_array(F.map_entries(c))
     elif isinstance(dtype, T.TimestampType | T.TimestampNTZType):
         value = F.unix_micros(c.cast("timestamp") if isinstance(dtype, T.TimestampNTZType) else c)
     else:

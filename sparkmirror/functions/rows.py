@@ -23,7 +23,7 @@ def groupable(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     out = []
     for f in df.schema.fields:
         if f.name in names and isinstance(f.dataType, T.MapType):
-            out.append(F.array_sort(F.map_entries(F.col(f.name))).alias(f.name))
+            out.append(F.sort_array(F.map_entries(F.col(f.name))).alias(f.name))
         else:
             out.append(F.col(f.name))
     return df.select(*out)

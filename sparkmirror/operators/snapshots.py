@@ -110,6 +110,31 @@ def _finish(spark: SparkSession, root: str, backup_id: str, manifest: DataFrame,
     return read_manifest(spark, root, backup_id)
 
 
+SOURCES_DIR = "_sources"
+
+
+def _signatures_before_read(t: Table | DataFrame) -> dict[int, str] | None:
+    """File signatures of a partitioned table source, taken before its rows are read.
+
+    Listing first means a write racing the backup can only make a later increment hash a
+    partition again, never skip a change.
+    """
+    if isinstance(t, Table) and t.partition_col is not None:
+        return t.file_signatures()
+    return None
+
+
+def _save_signatures(spark: SparkSession, path: str, name: str, sigs: dict[int, str]) -> None:
+    fs.write_text(spark, f"{path}/{SOURCES_DIR}/{name}.json", json.dumps({str(k): v for k, v in sorted(sigs.items())}))
+
+
+def _load_signatures(spark: SparkSession, root: str, backup_id: str, name: str) -> dict[int, str]:
+    f = f"{backup_path(root, backup_id)}/{SOURCES_DIR}/{name}.json"
+    if not fs.exists(spark, f):
+        return {}
+    return {int(k): v for k, v in json.loads(fs.read_text(spark, f)).items()}
+
+
 def _source(t: Table | DataFrame) -> tuple[DataFrame, T.StructType, str | None, tuple[str, ...]]:
     if isinstance(t, Table):
         return t.read(), t.schema, t.partition_col, t.sort_key
@@ -140,9 +165,12 @@ def backup_full(
         raise FileExistsError(f"backup {backup_id} already exists under {root}")
     parts = []
     for name, t in tables.items():
+        sigs = _signatures_before_read(t)
         df, schema, pcol, sort_key = _source(t)
         if sort_keys and name in sort_keys:
             sort_key = tuple(sort_keys[name])
+        if sigs is not None:
+            _save_signatures(spark, path, name, sigs)
         stored = write_table(df, f"{path}/{name}", pcol, sort_key, schema=schema)
         columns = stored.data_columns
         fp = _fingerprints(stored.read(), pcol, columns)
@@ -190,11 +218,28 @@ def backup_incremental(
         raise FileExistsError(f"backup {backup_id} already exists under {root}")
     parts = []
     for name, t in tables.items():
+        sigs = _signatures_before_read(t)
         df, schema, pcol, sort_key = _source(t)
         if sort_keys and name in sort_keys:
             sort_key = tuple(sort_keys[name])
         columns = [c for c in schema.fieldNames() if c != pcol]
-        now = _fingerprints(df, pcol, columns).alias("n")
+        if sigs is None:
+            now = _fingerprints(df, pcol, columns).alias("n")
+        else:
+            # Partitions whose files are exactly those the base saw keep the base's fingerprints;
+            # only the others are read and hashed.
+            base_sigs = _load_signatures(spark, root, base_id, name)
+            same = sorted(p for p, sig in sigs.items() if base_sigs.get(p) == sig)
+            fresh_ps = sorted(set(sigs) - set(same))
+            reused = (
+                read_manifest(spark, root, base_id)
+                .filter((F.col("table_name") == name) & (F.col("status") == "live") & F.col("p").isin(same))
+                .select(F.col("p").cast("int").alias("p"), "row_count", "hash_sum")
+            )
+            if fresh_ps:
+                reused = reused.unionByName(_fingerprints(t.read(fresh_ps), pcol, columns))
+            now = reused.alias("n")
+            _save_signatures(spark, path, name, sigs)
         prev = base.filter((F.col("table_name") == name) & (F.col("status") == "live")).select(
             F.col("p").alias("bp"), F.col("row_count").alias("b_rows"), F.col("hash_sum").alias("b_sum"), F.col("stored_in").alias("b_in")
         )

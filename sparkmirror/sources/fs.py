@@ -86,6 +86,28 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     )
 
 
+def file_signature(spark: SparkSession, path: str, suffix: str = "") -> str | None:
+    """Digest of the names, sizes and modification times of the files directly under ``path``.
+
+    Equal signatures mean the folder holds the same files, unchanged; None when there are none.
+    Listing only, no file is opened.
+    """
+    import hashlib
+
+    fs = _fs(spark, path)
+    p = _path(spark, path)
+    if not fs.exists(p):
+        return None
+    entries = sorted(
+        f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}"
+        for st in fs.listStatus(p)
+        if st.isFile() and str(st.getPath().getName()).endswith(suffix)
+    )
+    if not entries:
+        return None
+    return hashlib.md5("\n".join(entries).encode()).hexdigest()
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
     fs = _fs(spark, path)
     out = fs.create(_path(spark, path), overwrite)

@@ -35,7 +35,7 @@ CSV_OPTIONS = {
 
 def json_object(m: Column) -> Column:
     """A string map as a JSON object with keys in ascending order (``{}`` when empty)."""
-    return F.to_json(F.map_from_entries(F.array_sort(F.map_entries(m))))
+    return F.to_json(F.map_from_entries(F.sort_array(F.map_entries(m))))
 
 
 def _timestamp_text(c: Column, zone: str) -> Column:

@@ -165,6 +165,15 @@ class Table:
                 out.append(int(name[len(prefix):]))
         return sorted(out)
 
+    def file_signatures(self) -> dict[int, str]:
+        """Per partition holding data files, a signature of its files (see ``fs.file_signature``)."""
+        out = {}
+        for p in self.partitions():
+            sig = fs.file_signature(self.spark, self.partition_path(p), ".parquet")
+            if sig is not None:
+                out[p] = sig
+        return out
+
     def partition_path(self, p: int) -> str:
         return f"{self.location}/{self.partition_col}={int(p)}"
 

@@ -109,3 +109,33 @@ def test_profile_table_round_trip(spark, small_dir):
     snapshots.backup_full({"users_profile": prof}, root, "b0")
     t = snapshots.restore(spark, root, "b0", "users_profile", f"{root}/restored")
     assert t.read().exceptAll(prof).count() == 0 and prof.exceptAll(t.read()).count() == 0
+
+
+def test_increment_of_a_live_table_hashes_only_days_whose_files_changed(spark, small_dir, monkeypatch):
+    from sparkmirror.sources.tables import write_table
+
+    root = workspace.new_folder(spark, "t-incr-files")
+    events = read_events(spark, small_dir)
+    live = write_table(events, f"{root}/live", "p", EVENT_SORT_KEY)
+    snapshots.backup_full({"events": live}, root, "base")
+    days = live.partitions()
+    day = live.read().groupBy("p").count().orderBy(F.col("count").desc(), "p").first()["p"]
+    # Remove the rows at one day's earliest event time; every other day keeps its files.
+    rows = live.read([day])
+    first = rows.agg(F.min("event_time")).first()[0]
+    live.replace_partitions(rows.filter(F.col("event_time") != F.lit(first)), [day])
+
+    read_paths = []
+    real = snapshots._fingerprints
+
+    def recording(df, pcol, columns):
+        read_paths.extend(df.inputFiles())
+        return real(df, pcol, columns)
+
+    monkeypatch.setattr(snapshots, "_fingerprints", recording)
+    manifest = snapshots.backup_incremental({"events": live}, root, "base", "incr")
+    assert read_paths and all(f"/p={day}/" in p for p in read_paths)
+    written = {r.p: r.written for r in manifest.filter("status = 'live'").collect()}
+    assert written == {p: p == day for p in days}
+    counts = {r.p: r.row_count for r in manifest.filter("status = 'live'").collect()}
+    assert counts == {r.p: r["count"] for r in live.read().groupBy("p").count().collect()}
