@@ -70,8 +70,15 @@ def day_range_predicate(ts: Column, partitions: Iterable[int]) -> Column:
     Written as timestamp ranges so that Parquet row-group statistics on ``ts`` can skip data,
     which a filter on a derived partition id cannot do.
     """
-    pred = F.lit(False)
+    # Consecutive days merge into one range, so a long run of days stays a single comparison.
+    ranges: list[list] = []
     for p in sorted({int(x) for x in partitions}):
         lo, hi = partition_bounds(p)
+        if ranges and ranges[-1][1] == lo:
+            ranges[-1][1] = hi
+        else:
+            ranges.append([lo, hi])
+    pred = F.lit(False)
+    for lo, hi in ranges:
         pred = pred | ((ts >= F.lit(lo)) & (ts < F.lit(hi)))
     return pred

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmirror.operators.common import spread
+from sparkmirror.functions.dates import day_range_predicate
 from sparkmirror.functions.hashing import checksum_hex, checksum_sum, row_hash
 from sparkmirror.functions.rows import groupable, replicate, ungroupable
 from sparkmirror.sources.schemas import EVENT_COLUMNS, PARTITION_COLUMN
@@ -173,6 +174,11 @@ def fill_gaps(
         return [], src.select(*columns, by).limit(0)
     s = src.filter(F.col(by).isin(flagged))
     d = dst.filter(F.col(by).isin(flagged))
+    if by == PARTITION_COLUMN and "event_time" in columns:
+        # The day is derived from event_time; a range on event_time lets the scans skip row
+        # groups of other days, which a filter on the derived id cannot.
+        s = s.filter(day_range_predicate(F.col("event_time"), flagged))
+        d = d.filter(day_range_predicate(F.col("event_time"), flagged))
     return flagged, multiset_minus(s, d, (by,), columns)
 
 
