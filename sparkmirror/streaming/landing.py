@@ -26,6 +26,7 @@ from sparkmirror.operators import analytics, reports
 from sparkmirror.operators.ingest import new_keys_only
 from sparkmirror.sources import fs
 from sparkmirror.sources.tables import Table
+from sparkmirror.streaming import run_prefix
 
 ARRIVAL_BATCH = "_arrival_batch"
 ARRIVAL_INDEX = "_arrival_index"
@@ -33,12 +34,14 @@ DAY_SECONDS = 86_400
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Run ``handler(batch, batch_id, run)`` per micro-batch; ``run`` names this stream's batches."""
+    run = run_prefix(stream.sparkSession, checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda df, bid: handler(df, bid, run)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def land_new(batch: DataFrame, target: Table, key: Sequence[str], batch_id: int) -> list[int]:
+def land_new(batch: DataFrame, target: Table, key: Sequence[str], batch_id: int, run: str = "b") -> list[int]:
     """Append the rows of ``batch`` whose ``key`` ``target`` does not hold; returns partitions touched.
 
     Copies of a key carry the same partition value, so only the partitions the batch touches are
@@ -46,32 +49,32 @@ def land_new(batch: DataFrame, target: Table, key: Sequence[str], batch_id: int)
     """
     once = batch.dropDuplicates(list(key))
     fresh = new_keys_only(once, target, key)
-    target.append_once(fresh, f"b{batch_id}")
+    target.append_once(fresh, f"{run}{batch_id}")
     if target.partition_col is None:
         return []
     return sorted(int(r[0]) for r in once.select(target.partition_col).distinct().collect())
 
 
 # ----------------------------------------------------------------------------- ingest once
-def ingest_once_batch(batch: DataFrame, target: Table, batch_id: int, ts: str = "event_time") -> None:
-    land_new(batch.withColumn(target.partition_col, day_partition(F.col(ts))), target, ("batch_id", "row_no"), batch_id)
+def ingest_once_batch(batch: DataFrame, target: Table, batch_id: int, ts: str = "event_time", run: str = "b") -> None:
+    land_new(batch.withColumn(target.partition_col, day_partition(F.col(ts))), target, ("batch_id", "row_no"), batch_id, run)
 
 
 def start_ingest_once(stream: DataFrame, target: Table, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Land producer rows in ``target`` exactly once per ``(batch_id, row_no)``."""
-    return _start(stream, lambda df, bid: ingest_once_batch(df, target, bid), checkpoint, available_now)
+    return _start(stream, lambda df, bid, run: ingest_once_batch(df, target, bid, run=run), checkpoint, available_now)
 
 
 # ----------------------------------------------------------------------------- versioned upserts
 def upsert_batch(
-    batch: DataFrame, table: Table, key: Sequence[str], version: str, batch_id: int, compact_every: int
+    batch: DataFrame, table: Table, key: Sequence[str], version: str, batch_id: int, compact_every: int, run: str = "b"
 ) -> None:
     """Append a batch of deliveries with their arrival order; collapse the table every few batches."""
     ordered = batch.withColumn(ARRIVAL_BATCH, F.lit(int(batch_id)).cast("bigint")).withColumn(
         ARRIVAL_INDEX, F.monotonically_increasing_id()
     )
     bucketed = ordered.withColumn(table.partition_col, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(BUCKETS)).cast("int"))
-    table.append_once(bucketed, f"{APPEND_TOKEN}{batch_id}")
+    table.append_once(bucketed, f"{run}{batch_id}")
     if compact_every and (batch_id + 1) % compact_every == 0:
         compact_versions(table, key, version)
 
@@ -84,19 +87,16 @@ def latest_view(table: Table, key: Sequence[str], version: str) -> DataFrame:
     return analytics.latest_version(table.read(), key, version, [ARRIVAL_BATCH, ARRIVAL_INDEX])
 
 
-APPEND_TOKEN = "b"
-
-
 def _appended_buckets(table: Table) -> list[int]:
     """Buckets holding files appended by a batch since their last rewrite (listing only).
 
     Batch appends name their files after the batch token; a rewrite publishes files under
-    Spark's own names, so a bucket left untouched since its last compaction carries none.
+    Spark's own ``part-`` names, so a bucket left untouched since its last compaction has no other.
     """
     out = []
     for b in table.partitions():
         names = [f.rsplit("/", 1)[1] for f in fs.list_files(table.spark, table.partition_path(b), ".parquet")]
-        if any(n.startswith(APPEND_TOKEN) and n[1:2].isdigit() for n in names):
+        if any(not n.startswith("part-") for n in names):
             out.append(b)
     return out
 
@@ -123,7 +123,7 @@ def start_upsert(
     available_now: bool = True,
 ) -> StreamingQuery:
     return _start(
-        stream, lambda df, bid: upsert_batch(df, table, key, version, bid, compact_every), checkpoint, available_now
+        stream, lambda df, bid, run: upsert_batch(df, table, key, version, bid, compact_every, run), checkpoint, available_now
     )
 
 
@@ -146,9 +146,9 @@ def _check_windows(rules: DataFrame) -> None:
         raise ValueError(f"window lengths {bad} do not divide a day; windows must not cross days")
 
 
-def quota_batch(batch: DataFrame, rules: DataFrame, landed: Table, usage: Table, batch_id: int) -> None:
+def quota_batch(batch: DataFrame, rules: DataFrame, landed: Table, usage: Table, batch_id: int, run: str = "b") -> None:
     """Land new query ids, then recompute usage of every window on the days the batch touched."""
-    days = land_new(batch.withColumn("p", day_partition(F.col("ts"))), landed, ("query_id",), batch_id)
+    days = land_new(batch.withColumn("p", day_partition(F.col("ts"))), landed, ("query_id",), batch_id, run)
     if not days:
         return
     measured = reports.quota_usage(landed.read(days), rules)
@@ -160,7 +160,7 @@ def start_quota_watch(
 ) -> StreamingQuery:
     """Keep per-window quota usage current as queries are logged; see :func:`quota_breaches_now`."""
     _check_windows(rules)
-    return _start(stream, lambda df, bid: quota_batch(df, rules, landed, usage, bid), checkpoint, available_now)
+    return _start(stream, lambda df, bid, run: quota_batch(df, rules, landed, usage, bid, run), checkpoint, available_now)
 
 
 def quota_breaches_now(usage: Table) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkmirror.functions.dates import day_partition
 from sparkmirror.sources.tables import Table
+from sparkmirror.streaming import run_prefix
 
 
 class TargetUnavailable(RuntimeError):
@@ -35,11 +36,12 @@ def push_batch(
     since: dt.datetime,
     columns: Sequence[str],
     available: Callable[[], bool] | None = None,
+    run: str = "b",
 ) -> None:
     if available is not None and not available():
         raise TargetUnavailable(f"push target {ext.location} is unreachable; batch {batch_id} stays queued")
     rows = batch.filter(F.col("ingested_at") >= F.lit(since)).select(*columns)
-    ext.append_once(rows.withColumn(ext.partition_col, day_partition(F.col("event_time"))), f"b{batch_id}")
+    ext.append_once(rows.withColumn(ext.partition_col, day_partition(F.col("event_time"))), f"{run}{batch_id}")
 
 
 def start_push(
@@ -53,8 +55,9 @@ def start_push(
 ) -> StreamingQuery:
     """Forward rows ingested at or after ``since`` to ``ext``, exactly once, surviving outages."""
     filtered = stream.filter(F.col("ingested_at") >= F.lit(since))
+    run = run_prefix(stream.sparkSession, checkpoint)
     writer = filtered.writeStream.foreachBatch(
-        lambda df, bid: push_batch(df, ext, bid, since, columns, available)
+        lambda df, bid: push_batch(df, ext, bid, since, columns, available, run)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()

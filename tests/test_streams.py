@@ -163,3 +163,22 @@ def test_upsert_compaction_rewrites_only_touched_buckets(spark, small_dir):
     got = view.filter((F.col("app_id") == key.app_id) & (F.col("user_id") == key.user_id)).select("level").collect()
     assert [r.level for r in got] == [999]
     assert view.count() == src.select(*PROFILE_KEY).distinct().count()
+
+
+def test_ingest_restarted_with_a_new_checkpoint_lands_new_files(spark, small_dir):
+    root = workspace.new_folder(spark, "t-ingest-new-ck")
+    src = read_source(spark, small_dir, "telemetry")
+    early = F.col("batch_id") % 2 == 0
+    target = Table.create(spark, f"{root}/events", with_partition(TELEMETRY_SCHEMA), "p", ("batch_id", "row_no"))
+    folder = f"{root}/landing"
+    src.filter(early).coalesce(1).write.parquet(f"{folder}/part0")
+    stream = spark.readStream.schema(TELEMETRY_SCHEMA).parquet(f"{folder}/*")
+    landing.start_ingest_once(stream, target, f"{root}/ck1").awaitTermination()
+    # More files arrive, and the stream is started again from a fresh checkpoint: its batch ids
+    # start at 0 again, yet its batches must still land.
+    src.filter(~early).coalesce(1).write.parquet(f"{folder}/part1")
+    stream = spark.readStream.schema(TELEMETRY_SCHEMA).parquet(f"{folder}/*")
+    landing.start_ingest_once(stream, target, f"{root}/ck2").awaitTermination()
+    got = target.read()
+    assert got.count() == src.select("batch_id", "row_no").distinct().count()
+    assert got.select("batch_id", "row_no").distinct().count() == got.count()
