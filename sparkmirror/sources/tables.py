@@ -259,9 +259,8 @@ class Table:
         if self.partition_col is None:
             staging = self._new_staging()
             self._write(df, f"{staging}/data", "overwrite", True)
-            fs.delete(self.spark, self._data_root())
-            fs.rename(self.spark, f"{staging}/data", self._data_root())
-            fs.delete(self.spark, staging)
+            fs.write_text(self.spark, f"{staging}/{READY_MARKER}", json.dumps({"data": True}))
+            self._publish(staging)
             return
         self.replace_partitions(df, None)
 
@@ -297,10 +296,12 @@ class Table:
             wanted = sorted({int(x) for x in partitions})
             df = df.filter(F.col(self.partition_col).isin(wanted)) if wanted else df.limit(0)
         self._write(df, staging, "overwrite", True)
+        staged = [int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, staging, True) if "=" in n]
         if partitions is None:
-            staged = [int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, staging, True) if "=" in n]
             wanted = sorted(set(staged) | set(self.partitions()))
-        fs.write_text(self.spark, ready, json.dumps(wanted))
+        # The marker names the partitions to replace and those that have staged rows, so a
+        # publish interrupted after some folder moves can be finished without losing them.
+        fs.write_text(self.spark, ready, json.dumps({"partitions": wanted, "staged": sorted(staged)}))
         return staging
 
     def read_staged(self, staging: str) -> DataFrame:
@@ -310,7 +311,7 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(staging)
 
     def staged_partitions(self, staging: str) -> list[int]:
-        return [int(p) for p in json.loads(fs.read_text(self.spark, f"{staging}/{READY_MARKER}"))]
+        return [int(p) for p in json.loads(fs.read_text(self.spark, f"{staging}/{READY_MARKER}"))["partitions"]]
 
     def discard(self, staging: str) -> None:
         """Remove a staging folder this table created."""
@@ -323,15 +324,28 @@ class Table:
         return self._publish(staging)
 
     def _publish(self, staging: str) -> list[int]:
-        wanted = json.loads(fs.read_text(self.spark, f"{staging}/{READY_MARKER}"))
+        """Swap a completed staging in; safe to repeat after a crash part-way through."""
+        marker = json.loads(fs.read_text(self.spark, f"{staging}/{READY_MARKER}"))
+        if marker.get("data"):
+            # Unpartitioned: one folder swap. Once the staged folder has moved, nothing is left to do.
+            if fs.exists(self.spark, f"{staging}/data"):
+                fs.delete(self.spark, self._data_root())
+                fs.rename(self.spark, f"{staging}/data", self._data_root())
+            fs.delete(self.spark, staging)
+            return []
+        wanted = [int(p) for p in marker["partitions"]]
+        has_rows = {int(p) for p in marker["staged"]}
         for p in wanted:
             live = self.partition_path(p)
             staged = f"{staging}/{self.partition_col}={int(p)}"
-            fs.delete(self.spark, live)
-            if fs.exists(self.spark, staged):
+            if p not in has_rows:
+                fs.delete(self.spark, live)
+            elif fs.exists(self.spark, staged):
+                fs.delete(self.spark, live)
                 fs.rename(self.spark, staged, live)
+            # else: moved in by an earlier, interrupted publish
         fs.delete(self.spark, staging)
-        return [int(p) for p in wanted]
+        return wanted
 
     def recover(self) -> list[str]:
         """Finish rewrites a crash interrupted: publish complete stagings, discard the rest."""
@@ -339,6 +353,9 @@ class Table:
         root = f"{self.location}/{STAGING_DIR}"
         for name in fs.list_names(self.spark, root, dirs_only=True):
             staging = f"{root}/{name}"
+            if name.startswith("append-"):
+                # An exactly-once append finishes when it is called again with its token.
+                continue
             if fs.exists(self.spark, f"{staging}/{READY_MARKER}"):
                 self._publish(staging)
                 done.append(name)

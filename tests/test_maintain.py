@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import os
 
 import pytest
@@ -90,7 +92,7 @@ def test_staged_rewrite_resumes_without_recompute(spark, small_dir):
     t._write(rows, staging, "overwrite", True)
     from sparkmirror.sources import fs
 
-    fs.write_text(spark, f"{staging}/_READY", f"[{p}]")
+    fs.write_text(spark, f"{staging}/_READY", json.dumps({"partitions": [p], "staged": [p]}))
     # A rerun with the same operation id publishes the staged result instead of adding 1 again.
     t.replace_partitions(t.read([p]).withColumn("user_id", F.col("user_id") + 1), [p], op_id="bump")
     assert t.read([p]).count() == n
@@ -103,3 +105,18 @@ def test_file_inventory_totals(spark, small_dir):
     n = spark.read.parquet(f"{small_dir}/telemetry.parquet").count()
     assert sum(r.rows for r in out) == n
     assert all(r.files > 0 and r.bytes > 0 for r in out)
+
+
+def test_publish_interrupted_after_some_moves_recovers_without_loss(spark, small_dir):
+    from sparkmirror.sources import fs
+
+    t = M.events_table(spark, small_dir, workspace.new_folder(spark, "t-half-publish"))
+    p1, p2 = t.partitions()[:2]
+    new = t.read([p1, p2]).withColumn("user_id", F.col("user_id") + 1)
+    want = sorted(r.user_id for r in new.collect())
+    staging = t.stage(new, [p1, p2])
+    # The crash came after the first day's folder was swapped in and before the second's.
+    fs.delete(spark, t.partition_path(p1))
+    fs.rename(spark, f"{staging}/p={p1}", t.partition_path(p1))
+    assert t.recover()
+    assert sorted(r.user_id for r in t.read([p1, p2]).collect()) == want
