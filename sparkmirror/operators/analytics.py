@@ -228,6 +228,13 @@ def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(na | nb, na & nb, a == b).astype(bool)
 
 
+def _same_value(x, y) -> bool:
+    """Scalar equality that treats two nulls as equal."""
+    if pd.isna(x) or pd.isna(y):
+        return bool(pd.isna(x) and pd.isna(y))
+    return bool(x == y)
+
+
 def _runs_in_slices(key: Sequence[str], value: str, version: str, out_cols: Sequence[str]):
     """Per range slice (sorted by key and order), its runs of equal key and value.
 
@@ -256,8 +263,8 @@ def _runs_in_slices(key: Sequence[str], value: str, version: str, out_cols: Sequ
             if carry is None:
                 new_key[0] = True
             else:
-                new_key[0] = any(not _same(np.array([k[0]], dtype=object), np.array([c], dtype=object))[0] for k, c in zip(ks, carry["key"]))
-                new_val[0] = not _same(np.array([vs[0]], dtype=object), np.array([carry["value"]], dtype=object))[0]
+                new_key[0] = not all(_same_value(k[0], c) for k, c in zip(ks, carry["key"]))
+                new_val[0] = not _same_value(vs[0], carry["value"])
             start = new_key | new_val
             starts = np.flatnonzero(start)
             seg_start = starts if start[0] else np.r_[0, starts]

@@ -130,8 +130,8 @@ def _periods_by_pandas(rows, key, order, value, version):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("slices", [1, 3, 17])
-def test_value_periods_match_brute_force_across_slices(spark, slices):
+@pytest.mark.parametrize("slices,batch_rows", [(1, 10000), (3, 10000), (17, 10000), (3, 7), (1, 1)])
+def test_value_periods_match_brute_force_across_slices(spark, slices, batch_rows):
     import random
 
     rnd = random.Random(slices)
@@ -147,12 +147,15 @@ def test_value_periods_match_brute_force_across_slices(spark, slices):
     df = spark.createDataFrame(rows, "app_id string, user_id bigint, version bigint, country string")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     spark.conf.set("spark.sql.shuffle.partitions", str(slices))
+    # Small Arrow batches make runs continue across batch edges inside a slice.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     try:
         got = ops.value_periods(df, ["app_id", "user_id"], ["version"], "country", "version")
         got = sorted((tuple(r) for r in got.select("app_id", "user_id", "country", "from_version", "to_version", "versions", "is_current").collect()), key=repr)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     want = _periods_by_pandas(rows, ["app_id", "user_id"], ["version"], "country", "version")
     assert got == want
 
