@@ -151,6 +151,62 @@ def multiset_minus(
     return ungroupable(rows, schema).select(*columns, *by)
 
 
+def multiset_diff(
+    a: DataFrame,
+    b: DataFrame,
+    by: Sequence[str] = (PARTITION_COLUMN,),
+    columns: Sequence[str] = EVENT_COLUMNS,
+) -> DataFrame:
+    """Distinct rows whose number of copies differs between ``a`` and ``b``.
+
+    Returns ``by``, ``side`` (``a`` when ``a`` holds more copies, else ``b``), ``surplus`` (how
+    many more) and ``columns``. Like :func:`multiset_minus`, both sides meet in one null-safe
+    aggregation, combined map-side, so a row repeated many times is still one partial row per task.
+    """
+    keys = [*by, *columns]
+    tagged = groupable(a.select(*keys), columns).withColumn("_side", F.lit(1)).unionByName(
+        groupable(b.select(*keys), columns).withColumn("_side", F.lit(-1))
+    )
+    diff = tagged.groupBy(*keys).agg(F.sum("_side").cast("bigint").alias("_d")).filter(F.col("_d") != 0)
+    rows = ungroupable(diff, a.select(*keys).schema)
+    return rows.select(
+        *by,
+        F.when(F.col("_d") > 0, F.lit("a")).otherwise(F.lit("b")).alias("side"),
+        F.abs(F.col("_d")).cast("bigint").alias("surplus"),
+        *columns,
+    )
+
+
+def flagged_partitions(statuses: DataFrame, by: str = PARTITION_COLUMN) -> list[int]:
+    """Partitions a :func:`verify_consistency` result does not call a match (one int each)."""
+    return sorted(int(r[0]) for r in statuses.filter(F.col("status") != "match").select(by).collect())
+
+
+def _only_partitions(df: DataFrame, partitions: Sequence[int], by: str) -> DataFrame:
+    """``df`` restricted to ``partitions``; a range on event_time lets the scan skip other days."""
+    out = df.filter(F.col(by).isin(list(partitions)))
+    if by == PARTITION_COLUMN and "event_time" in df.columns:
+        out = out.filter(day_range_predicate(F.col("event_time"), partitions))
+    return out
+
+
+def row_diff(
+    a: DataFrame,
+    b: DataFrame,
+    by: str = PARTITION_COLUMN,
+    columns: Sequence[str] = EVENT_COLUMNS,
+) -> DataFrame:
+    """Per partition that does not match, the rows whose copy counts differ (see :func:`multiset_diff`).
+
+    The copies are fingerprinted first, which costs no shuffle of rows; only the partitions that
+    differ are then read again and compared row by row.
+    """
+    flagged = flagged_partitions(verify_consistency(a, b, (by,), columns), by)
+    if not flagged:
+        return multiset_diff(a.limit(0), b.limit(0), (by,), columns)
+    return multiset_diff(_only_partitions(a, flagged, by), _only_partitions(b, flagged, by), (by,), columns)
+
+
 def fill_gaps(
     src: DataFrame,
     dst: DataFrame,
@@ -172,14 +228,7 @@ def fill_gaps(
     )
     if not flagged:
         return [], src.select(*columns, by).limit(0)
-    s = src.filter(F.col(by).isin(flagged))
-    d = dst.filter(F.col(by).isin(flagged))
-    if by == PARTITION_COLUMN and "event_time" in columns:
-        # The day is derived from event_time; a range on event_time lets the scans skip row
-        # groups of other days, which a filter on the derived id cannot.
-        s = s.filter(day_range_predicate(F.col("event_time"), flagged))
-        d = d.filter(day_range_predicate(F.col("event_time"), flagged))
-    return flagged, multiset_minus(s, d, (by,), columns)
+    return flagged, multiset_minus(_only_partitions(src, flagged, by), _only_partitions(dst, flagged, by), (by,), columns)
 
 
 def duplicate_audit(

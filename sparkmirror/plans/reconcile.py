@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkmirror.operators import reconcile
 from sparkmirror.plans import duckdb_sql as dq
@@ -105,3 +106,30 @@ def deliver_missing(spark: SparkSession, src: DataFrame, dst: Table, delivery_di
     dst.append(delivery.read())
     return delivery.read()
 
+
+
+# Per day, the distinct rows whose copy counts differ between main and ext.
+REPLICA_ROW_DIFF_SQL = f"""
+WITH t AS (
+  SELECT {dq.day('event_time')} AS p, 1 AS s, app_id, event_type, user_id, event_time, session_id, device_os, country,
+    revenue_usd, list_sort(map_entries(props)) AS pe, ingested_at FROM telemetry
+  UNION ALL
+  SELECT {dq.day('event_time')} AS p, -1 AS s, app_id, event_type, user_id, event_time, session_id, device_os, country,
+    revenue_usd, list_sort(map_entries(props)) AS pe, ingested_at FROM telemetry_replica),
+d AS (
+  SELECT p, app_id, event_type, user_id, event_time, session_id, device_os, country, revenue_usd, pe, ingested_at,
+    sum(s) AS d FROM t GROUP BY ALL HAVING sum(s) <> 0)
+SELECT p, CASE WHEN d > 0 THEN 'main' ELSE 'ext' END AS side, abs(d)::BIGINT AS surplus,
+  app_id, event_type, user_id, event_time, session_id, device_os, country, revenue_usd, map_from_entries(pe) AS props,
+  ingested_at
+FROM d
+"""
+
+
+def replica_row_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For the days where ext's copy differs from main's, the rows that differ and by how many copies."""
+    a = read_events(spark, base_dir, "telemetry")
+    b = read_events(spark, base_dir, "telemetry_replica")
+    diff = reconcile.row_diff(a, b)
+    side = F.when(F.col("side") == "a", F.lit("main")).otherwise(F.lit("ext"))
+    return diff.select(F.col("p").cast("int"), side.alias("side"), "surplus", *EVENT_COLUMNS)

@@ -81,3 +81,16 @@ def test_fill_replica_gaps_then_rerun_is_empty(spark, sf_dir):
     after = reconcile.verify_consistency(src, dst.read())
     bad = after.filter(F.col("status").isin("only_a")).count()
     assert bad == 0
+
+
+def test_replica_row_diff_matches_sql(spark, sf_dir, con):
+    assert_same(R.replica_row_diff(spark, sf_dir), con, R.REPLICA_ROW_DIFF_SQL)
+
+
+def test_multiset_diff_counts_copies_and_sides(spark):
+    # Made-up rows: x twice on a and once on b, y only on b, z equal on both, a null row once on a.
+    cols = "p int, v string, m map<string,string>"
+    a = spark.createDataFrame([(1, "x", {"k": "1"}), (1, "x", {"k": "1"}), (1, "z", {}), (1, None, None)], cols)
+    b = spark.createDataFrame([(1, "x", {"k": "1"}), (1, "y", {"a": "1", "b": "2"}), (1, "z", {})], cols)
+    got = {(r.side, r.v, r.surplus) for r in reconcile.multiset_diff(a, b, ("p",), ["v", "m"]).collect()}
+    assert got == {("a", "x", 1), ("b", "y", 1), ("a", None, 1)}
