@@ -86,6 +86,12 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     )
 
 
+def partition_folder(spark: SparkSession, column: str, value) -> str:
+    """Folder name ``column=value`` as Spark's partitioned writer spells it (special characters escaped)."""
+    utils = _jvm(spark).org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return f"{column}={utils.escapePathName(str(value))}"
+
+
 def file_signature(spark: SparkSession, path: str, suffix: str = "") -> str | None:
     """Digest of the names, sizes and modification times of the files directly under ``path``.
 
