@@ -9,8 +9,8 @@ state store, so it survives executor loss and grows only as the tables do.
 * :func:`start_ingest_once` lands producer rows once per ``(batch_id, row_no)``.
 * :func:`start_upsert` lands versioned deliveries; readers see the newest version per key, and
   the table is collapsed to that view every few batches.
-* :func:`start_quota_watch` lands query-log rows once per ``query_id`` and keeps per-window usage
-  current for the days a batch touched, so late rows update their window.
+* :func:`start_quota_watch` lands query-log rows once per ``query_id`` and adds each batch's
+  usage per window, so late rows update their window without re-reading the day.
 """
 
 from __future__ import annotations
@@ -146,13 +146,47 @@ def _check_windows(rules: DataFrame) -> None:
         raise ValueError(f"window lengths {bad} do not divide a day; windows must not cross days")
 
 
+USAGE_FOLD_FILES = 32
+
+
+def _landed_by(table: Table, days: Sequence[int], token: str) -> list[str]:
+    """Files that the batch ``token`` appended to ``days`` of ``table`` (listing only)."""
+    out = []
+    for p in days:
+        for f in fs.list_files(table.spark, table.partition_path(p), ".parquet"):
+            if f.rsplit("/", 1)[1].startswith(f"{token}-"):
+                out.append(f)
+    return out
+
+
+def combine_usage(deltas: DataFrame) -> DataFrame:
+    """Usage deltas summed per user, window length and window (limits are the rule's own)."""
+    measures = {m for m, _ in reports.QUOTA_MEASURES}
+    limits = {lim for _, lim in reports.QUOTA_MEASURES}
+    keys = [c for c in deltas.columns if c not in measures | limits]
+    types = {f.name: f.dataType for f in deltas.schema.fields}
+    aggs = [F.sum(m).cast(types[m]).alias(m) for m in deltas.columns if m in measures]
+    aggs += [F.max(lim).alias(lim) for lim in deltas.columns if lim in limits]
+    return deltas.groupBy(*keys).agg(*aggs).select(*deltas.columns)
+
+
 def quota_batch(batch: DataFrame, rules: DataFrame, landed: Table, usage: Table, batch_id: int, run: str = "b") -> None:
-    """Land new query ids, then recompute usage of every window on the days the batch touched."""
+    """Land new query ids, then add the usage of exactly the queries this batch landed.
+
+    The landed files carry the batch token, so a retried batch finds the same rows and its usage
+    delta (appended once under the same token) is never counted twice. Usage per window is the sum
+    of its deltas; a day's deltas are folded into one file once there are many.
+    """
+    token = f"{run}{batch_id}"
     days = land_new(batch.withColumn("p", day_partition(F.col("ts"))), landed, ("query_id",), batch_id, run)
-    if not days:
-        return
-    measured = reports.quota_usage(landed.read(days), rules)
-    usage.replace_partitions(measured.withColumn("p", day_partition(F.col("window_start"))), days)
+    files = _landed_by(landed, days, token)
+    if files:
+        rows = landed.spark.read.schema(landed.schema).option("basePath", landed.location).parquet(*files)
+        delta = reports.quota_usage(rows, rules)
+        usage.append_once(delta.withColumn("p", day_partition(F.col("window_start"))), token)
+    crowded = [p for p in days if len(fs.list_files(usage.spark, usage.partition_path(p), ".parquet")) > USAGE_FOLD_FILES]
+    if crowded:
+        usage.replace_partitions(combine_usage(usage.read(crowded)), crowded)
 
 
 def start_quota_watch(
@@ -165,4 +199,4 @@ def start_quota_watch(
 
 def quota_breaches_now(usage: Table) -> DataFrame:
     """Windows breaching their quota according to the usage kept so far."""
-    return reports.quota_breaches(usage.read())
+    return reports.quota_breaches(combine_usage(usage.read()))

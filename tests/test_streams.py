@@ -182,3 +182,20 @@ def test_ingest_restarted_with_a_new_checkpoint_lands_new_files(spark, small_dir
     got = target.read()
     assert got.count() == src.select("batch_id", "row_no").distinct().count()
     assert got.select("batch_id", "row_no").distinct().count() == got.count()
+
+
+def test_quota_stream_folds_usage_and_keeps_the_audit(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(landing, "USAGE_FOLD_FILES", 1)
+    root = workspace.new_folder(spark, "t-quota-fold")
+    log = read_source(spark, small_dir, "query_log")
+    rules = read_source(spark, small_dir, "quota_rules")
+    parts = lambda d: [d.filter(F.col("user") == u) for u in sorted(r.user for r in d.select("user").distinct().collect())] + [d.limit(30)]
+    folder = _landing(spark, log, root, parts)
+    landed = Table.create(spark, f"{root}/q", with_partition(QUERY_LOG_SCHEMA), "p", ("query_id",))
+    schema = with_partition(reports.quota_usage(spark.createDataFrame([], QUERY_LOG_SCHEMA), rules).schema)
+    usage = Table.create(spark, f"{root}/u", schema, "p", ())
+    stream = spark.readStream.schema(QUERY_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")
+    landing.start_quota_watch(stream, rules, landed, usage, f"{root}/ck").awaitTermination()
+    got = landing.quota_breaches_now(usage)
+    want = reports.quota_audit(log, rules)
+    assert normalized(got.collect()) == normalized(want.collect())
