@@ -55,9 +55,26 @@ def land_new(batch: DataFrame, target: Table, key: Sequence[str], batch_id: int,
     return sorted(int(r[0]) for r in once.select(target.partition_col).distinct().collect())
 
 
+LANDED_FOLD_FILES = 32
+
+
+def compact_crowded(table: Table, days: Sequence[int], max_files: int | None = None) -> list[int]:
+    """Rewrite the given days that hold more than ``max_files`` files into few sorted files.
+
+    Each batch appends its own files, and every later batch reads a touched day's keys, so a
+    busy day is folded before its file count makes those reads slow. Contents are unchanged.
+    """
+    limit = LANDED_FOLD_FILES if max_files is None else max_files
+    crowded = [p for p in days if len(fs.list_files(table.spark, table.partition_path(p), ".parquet")) > limit]
+    if crowded:
+        table.replace_partitions(table.read(crowded), crowded)
+    return crowded
+
+
 # ----------------------------------------------------------------------------- ingest once
 def ingest_once_batch(batch: DataFrame, target: Table, batch_id: int, ts: str = "event_time", run: str = "b") -> None:
-    land_new(batch.withColumn(target.partition_col, day_partition(F.col(ts))), target, ("batch_id", "row_no"), batch_id, run)
+    days = land_new(batch.withColumn(target.partition_col, day_partition(F.col(ts))), target, ("batch_id", "row_no"), batch_id, run)
+    compact_crowded(target, days)
 
 
 def start_ingest_once(stream: DataFrame, target: Table, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -187,6 +204,8 @@ def quota_batch(batch: DataFrame, rules: DataFrame, landed: Table, usage: Table,
     crowded = [p for p in days if len(fs.list_files(usage.spark, usage.partition_path(p), ".parquet")) > USAGE_FOLD_FILES]
     if crowded:
         usage.replace_partitions(combine_usage(usage.read(crowded)), crowded)
+    # Only now, with this batch's usage recorded, may its landed files lose their token names.
+    compact_crowded(landed, days)
 
 
 def start_quota_watch(

@@ -199,3 +199,24 @@ def test_quota_stream_folds_usage_and_keeps_the_audit(spark, small_dir, monkeypa
     got = landing.quota_breaches_now(usage)
     want = reports.quota_audit(log, rules)
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_landing_compacts_crowded_days_without_changing_rows(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(landing, "LANDED_FOLD_FILES", 2)
+    monkeypatch.setattr(landing, "USAGE_FOLD_FILES", 2)
+    root = workspace.new_folder(spark, "t-land-fold")
+    log = read_source(spark, small_dir, "query_log")
+    rules = read_source(spark, small_dir, "quota_rules")
+    users = sorted(r.user for r in log.select("user").distinct().collect())
+    folder = _landing(spark, log, root, lambda d: [d.filter(F.col("user") == u) for u in users] + [d.limit(40)])
+    landed = Table.create(spark, f"{root}/q", with_partition(QUERY_LOG_SCHEMA), "p", ("query_id",))
+    schema = with_partition(reports.quota_usage(spark.createDataFrame([], QUERY_LOG_SCHEMA), rules).schema)
+    usage = Table.create(spark, f"{root}/u", schema, "p", ())
+    stream = spark.readStream.schema(QUERY_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")
+    landing.start_quota_watch(stream, rules, landed, usage, f"{root}/ck").awaitTermination()
+    from sparkmirror.sources import fs
+
+    assert all(len(fs.list_files(spark, landed.partition_path(p), ".parquet")) <= 3 for p in landed.partitions())
+    assert landed.read().count() == log.select("query_id").distinct().count()
+    got = landing.quota_breaches_now(usage)
+    assert normalized(got.collect()) == normalized(reports.quota_audit(log, rules).collect())
