@@ -90,7 +90,8 @@ def upsert_batch(
     ordered = batch.withColumn(ARRIVAL_BATCH, F.lit(int(batch_id)).cast("bigint")).withColumn(
         ARRIVAL_INDEX, F.monotonically_increasing_id()
     )
-    bucketed = ordered.withColumn(table.partition_col, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(BUCKETS)).cast("int"))
+    buckets = int(table.properties.get("buckets", BUCKETS))
+    bucketed = ordered.withColumn(table.partition_col, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int"))
     table.append_once(bucketed, f"{run}{batch_id}")
     if compact_every and (batch_id + 1) % compact_every == 0:
         compact_versions(table, key, version)
@@ -144,8 +145,12 @@ def start_upsert(
     )
 
 
-def upsert_table(spark: SparkSession, location: str, schema) -> Table:
-    """Delivery table for :func:`start_upsert`: ``schema`` plus arrival order, bucketed by key hash."""
+def upsert_table(spark: SparkSession, location: str, schema, buckets: int = BUCKETS) -> Table:
+    """Delivery table for :func:`start_upsert`: ``schema`` plus arrival order, bucketed by key hash.
+
+    A bucket is the unit compaction rewrites, so size ``buckets`` with the table (a few GB each).
+    The count is stored in the table's definition and fixed for its life.
+    """
     from pyspark.sql import types as T
 
     fields = list(schema.fields) + [
@@ -153,7 +158,7 @@ def upsert_table(spark: SparkSession, location: str, schema) -> Table:
         T.StructField(ARRIVAL_INDEX, T.LongType()),
         T.StructField("bucket", T.IntegerType()),
     ]
-    return Table.create(spark, location, T.StructType(fields), "bucket", ())
+    return Table.create(spark, location, T.StructType(fields), "bucket", (), {"buckets": int(buckets)})
 
 
 # ----------------------------------------------------------------------------- quota watch
