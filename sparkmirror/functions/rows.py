@@ -1,10 +1,10 @@
-"""Whole-row helpers: grouping rows that hold maps, and replicating rows by a count."""
+"""Whole-row helpers: grouping rows that hold maps, replicating rows by a count, numbering rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,3 +59,25 @@ def replicate(df: DataFrame, count_col: str, chunk: int = REPLICATE_CHUNK) -> Da
     both = small.unionByName(needs_spread)
     out = both.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_len"))))
     return out.drop("_chunk", "_len", "_copy", count_col)
+
+
+def with_positions(sorted_df: DataFrame, name: str = "pos") -> DataFrame:
+    """Number the rows of an ordered frame 1, 2, ... in that order.
+
+    The frame must give the same rows per task on a rerun: a checkpointed sort, or a file read
+    (whose splits follow the file's order).
+
+    Each task's rows keep their order; a tiny table of per-task row counts (one row per task)
+    gives every task its starting offset, so no single task ever sees all rows.
+    """
+    ids = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    counts = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    # ``offsets`` has one row per task, so its size is bounded by the partition count.
+    return (
+        ids.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, (F.col("_offset") + local + 1).cast("bigint"))
+        .drop("_pid", "_mid", "_offset")
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmirror.functions.dates import utc_date
+from sparkmirror.functions.rows import with_positions
 from sparkmirror.functions.text import lower_clean
 
 ROW_FILE = "_row_file"
@@ -184,25 +185,6 @@ def late_arrival_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def with_positions(sorted_df: DataFrame, name: str = "pos") -> DataFrame:
-    """Number the rows of an already ordered, checkpointed frame 1, 2, ... in that order.
-
-    Each task's rows keep their order; a tiny table of per-task row counts (one row per task)
-    gives every task its starting offset, so no single task ever sees all rows.
-    """
-    ids = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    counts = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    # ``offsets`` has one row per task, so its size is bounded by the partition count.
-    return (
-        ids.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_offset") + local + 1).cast("bigint"))
-        .drop("_pid", "_mid", "_offset")
-    )
-
-
 def hash_sort(df: DataFrame, col: str) -> DataFrame:
     """All rows sorted by a 64-bit hash ``h`` of ``col``, numbered by ``pos`` from 1.
 

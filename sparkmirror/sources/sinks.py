@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from sparkmirror.functions.dates import utc_text
 from sparkmirror.functions.hashing import row_hash_signed
+from sparkmirror.functions.rows import with_positions
 from sparkmirror.sources import fs
 from sparkmirror.sources.tables import Table
 
@@ -116,11 +117,13 @@ def export_tsv(df: DataFrame, path: str, order_by: Sequence[str]) -> str:
 
 
 def read_lines(spark, path: str) -> DataFrame:
-    """Lines of a small text file with their 1-based ``line_no`` (file order)."""
-    lines = spark.read.text(path).withColumn("_i", F.monotonically_increasing_id())
-    from pyspark.sql import Window
+    """Lines of a text file with their 1-based ``line_no`` (file order).
 
-    return lines.select(F.row_number().over(Window.orderBy("_i")).cast("int").alias("line_no"), F.col("value"))
+    The file's splits are numbered from per-split line counts, so a large file is never pulled
+    into one task.
+    """
+    numbered = with_positions(spark.read.text(path), "line_no")
+    return numbered.select(F.col("line_no").cast("int").alias("line_no"), F.col("value"))
 
 
 def shard_of(df: DataFrame, n: int, columns: Sequence[str]) -> Column:

@@ -90,3 +90,21 @@ def test_sharded_write_is_complete_and_repeatable(spark, small_dir):
     assert a == b
     assert sum(a.values()) == read_source(spark, small_dir, "telemetry").count()
     assert set(a) <= {0, 1, 2, 3}
+
+
+def test_read_lines_numbers_a_multi_split_file_in_order(spark, tmp_path):
+    from sparkmirror.sources import sinks
+
+    path = tmp_path / "lines.txt"
+    # Lines of uneven length, including empty ones, so split edges fall mid-line.
+    lines = [("x" * (i % 37)) + str(i) if i % 11 else "" for i in range(20_000)]
+    path.write_text("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        got = sinks.read_lines(spark, str(path))
+        assert got.rdd.getNumPartitions() > 4
+        rows = sorted((r["line_no"], r["value"]) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert rows == [(i + 1, v) for i, v in enumerate(lines)]
