@@ -139,3 +139,24 @@ def test_increment_of_a_live_table_hashes_only_days_whose_files_changed(spark, s
     assert written == {p: p == day for p in days}
     counts = {r.p: r.row_count for r in manifest.filter("status = 'live'").collect()}
     assert counts == {r.p: r["count"] for r in live.read().groupBy("p").count().collect()}
+
+
+def test_increment_after_compaction_stores_no_partition(spark, small_dir):
+    from sparkmirror.operators import maintain
+    from sparkmirror.sources.tables import write_table
+
+    root = workspace.new_folder(spark, "t-incr-compact")
+    events = read_events(spark, small_dir)
+    live = write_table(events, f"{root}/live", "p", EVENT_SORT_KEY)
+    # Append the rows a second time in small pieces so compaction has files to merge.
+    for piece in events.randomSplit([1.0, 1.0, 1.0], seed=7):
+        live.append(piece)
+    snapshots.backup_full({"events": live}, root, "base")
+    before = {r.p: r["count"] for r in live.read().groupBy("p").count().collect()}
+    compacted = maintain.compact(live)
+    assert compacted
+    manifest = snapshots.backup_incremental({"events": live}, root, "base", "after-compact")
+    assert manifest.filter("written").count() == 0
+    assert fs.list_names(spark, f"{root}/after-compact/events", dirs_only=True) == []
+    counts = {r.p: r.row_count for r in manifest.filter("status = 'live'").collect()}
+    assert counts == before
