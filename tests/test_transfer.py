@@ -93,3 +93,24 @@ def test_drifted_union_rejects_type_clash(spark, small_dir):
     two.add_column("is_test", "string", "no")
     with pytest.raises(TypeError):
         union_drifted({1: one, 2: two}, exclude=("p",))
+
+
+def test_refresh_of_explicit_days_leaves_matches_and_empties_days_the_source_lacks(spark, small_dir):
+    src, dst = _setup(spark, small_dir, "t-refresh-explicit")
+    status = {r.p: r.status for r in reconcile.verify_consistency(src, dst.read()).collect()}
+    matching = sorted(p for p, s in status.items() if s == "match")
+    keep, gone = matching[0], matching[-1]
+    nowhere = max(status) + 1000
+    held = {r.p: r["count"] for r in dst.read([keep, gone]).groupBy("p").count().collect()}
+    # The source no longer holds ``gone``; ``nowhere`` is on neither side.
+    source = src.filter(F.col("p") != gone)
+    out = {r.p: (r.rows_before, r.rows_after, r.status) for r in transfer.refresh_partitions(source, dst, [keep, gone, nowhere]).collect()}
+    assert out == {
+        keep: (held[keep], held[keep], "unchanged"),
+        gone: (held[gone], 0, "refreshed"),
+        nowhere: (0, 0, "unchanged"),
+    }
+    assert dst.read([gone]).count() == 0
+    assert gone not in dst.partitions()
+    rest = reconcile.verify_consistency(source, dst.read()).filter("status != 'match'")
+    assert {r.p for r in rest.collect()} <= {p for p, s in status.items() if s != "match"}
