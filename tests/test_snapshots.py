@@ -160,3 +160,19 @@ def test_increment_after_compaction_stores_no_partition(spark, small_dir):
     assert fs.list_names(spark, f"{root}/after-compact/events", dirs_only=True) == []
     counts = {r.p: r.row_count for r in manifest.filter("status = 'live'").collect()}
     assert counts == before
+
+
+def test_restore_of_a_chain_keeps_a_day_dropped_between_backups_absent(spark, small_dir):
+    root = workspace.new_folder(spark, "t-chain-drop")
+    events = read_events(spark, small_dir)
+    days = sorted(r.p for r in events.select("p").distinct().collect())
+    gone = days[len(days) // 2]
+    early = events.filter(F.col("ingested_at") < F.lit(P.INCREMENT_BASE_CUT))
+    snapshots.backup_full({"events": early}, root, "full", {"events": EVENT_SORT_KEY})
+    snapshots.backup_incremental({"events": events}, root, "full", "incr1")
+    kept = events.filter(F.col("p") != gone)
+    snapshots.backup_incremental({"events": kept}, root, "incr1", "incr2")
+    restored = snapshots.restore(spark, root, "incr2", "events", f"{root}/restored")
+    assert gone not in restored.partitions()
+    assert restored.read().count() == kept.count()
+    assert reconcile.verify_consistency(kept, restored.read()).filter("status != 'match'").count() == 0
