@@ -36,6 +36,10 @@ def retried_batches(df: DataFrame) -> DataFrame:
     )
 
 
+# Gap-long buckets per block when searching for the previous non-empty bucket.
+BUCKETS_PER_BLOCK = 1024
+
+
 def outage_windows(deliveries: DataFrame, gap_s: int = 3600, burst_s: int = 600) -> DataFrame:
     """Gaps of more than ``gap_s`` seconds between consecutive delivery times.
 
@@ -50,9 +54,20 @@ def outage_windows(deliveries: DataFrame, gap_s: int = 3600, burst_s: int = 600)
     buckets = per_time.groupBy(F.floor(F.col("_t") / gap_us).alias("_b")).agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last")
     )
-    w = Window.orderBy("_b")
-    gaps = buckets.select(F.lag("_last").over(w).alias("_start"), F.col("_first").alias("_end")).filter(
-        (F.col("_end") - F.col("_start")) > gap_us
+    # The previous non-empty bucket is found inside blocks of buckets (one window partition per
+    # block); a block's first bucket takes the last time of the nearest earlier block, from a
+    # table with one row per block.
+    buckets = buckets.withColumn("_blk", F.floor(F.col("_b") / F.lit(BUCKETS_PER_BLOCK)))
+    in_block = Window.partitionBy("_blk").orderBy("_b")
+    blocks = buckets.groupBy("_blk").agg(F.max("_last").alias("_blk_last"))
+    blocks = blocks.select("_blk", F.lag("_blk_last").over(Window.orderBy("_blk")).alias("_prev_blk_last"))
+    gaps = (
+        buckets.join(blocks, "_blk")
+        .select(
+            F.coalesce(F.lag("_last").over(in_block), F.col("_prev_blk_last")).alias("_start"),
+            F.col("_first").alias("_end"),
+        )
+        .filter((F.col("_end") - F.col("_start")) > gap_us)
     )
     burst_us = burst_s * MICROS_PER_SECOND
     # Receipts within burst_us after a gap's end fall in the end's bucket or the next one.

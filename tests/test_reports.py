@@ -44,3 +44,30 @@ def test_queue_caps_at_larger_scale_delay_some_inserts(spark, data_root_dir):
     out = P.push_queue_byte_caps(spark, big)
     assert_same(out, duck(big), P.PUSH_QUEUE_BYTE_CAPS_SQL)
     assert out.filter("action = 'delay'").count() > 0
+
+
+def test_outage_windows_across_bucket_blocks_match_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from sparkmirror.operators import reports as ops
+
+    rnd = random.Random(3)
+    base = dt.datetime(2024, 1, 1)
+    # Made-up receipt times: dense stretches with repeats, broken by quiet spells, some of which
+    # span many gap-long buckets and so cross block edges.
+    secs, t = [], 0
+    while t < 200_000:
+        t += rnd.choice([1, 2, 3, 5, 9, 10, 11, 40, 9_000, 25_000])
+        secs.extend([t] * rnd.choice([1, 1, 2]))
+    df = spark.createDataFrame([(base + dt.timedelta(seconds=s),) for s in secs], "delivered_at timestamp")
+    gap_s, burst_s = 10, 4
+    got = sorted(tuple(r) for r in ops.outage_windows(df, gap_s, burst_s).select("gap_s", "deliveries_at_end").collect())
+    times = sorted(set(secs))
+    want = sorted(
+        (float(b - a), sum(1 for s in secs if b <= s <= b + burst_s))
+        for a, b in zip(times, times[1:])
+        if b - a > gap_s
+    )
+    assert len(want) > 20
+    assert got == want
