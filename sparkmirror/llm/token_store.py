@@ -14,6 +14,7 @@ import pyarrow as pa
 import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkmirror.llm.corpus import documents, running_offsets, shuffle_partitions, slice_bounds, texts, with_slice
 from sparkmirror.llm.tokens import LEADING, text_encoder, tokenizer_file
@@ -72,7 +73,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     return placed.select("doc_id", (F.col("before") + F.col("start_in_slice")).alias("start"), "n_tokens", "ids")
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(T.LongType())
 def ids_crc32(ids: pa.Array) -> pa.Array:
     """Unsigned CRC-32 of each list of ids as little-endian 32-bit integers."""
     values, offsets = ids.values.to_numpy(zero_copy_only=False).astype("<i4", copy=False), ids.offsets.to_numpy()
