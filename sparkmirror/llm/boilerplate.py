@@ -65,18 +65,23 @@ def without_boilerplate(
     # Repeated rows of one document name the same positions; the set holds them once.
     of_doc = found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("position", "chars")).alias("found"))
     removed = of_doc.select(
-        F.col("doc_id").alias("_doc"),
-        F.col("text_hash").alias("_hash"),
-        F.col("found.position").alias("_positions"),
-        F.aggregate("found", F.lit(0), lambda total, line: total + line["chars"]).alias("_chars"),
+        F.col("doc_id").alias("of_doc"),
+        F.col("text_hash").alias("of_text"),
+        F.col("found.position").alias("positions"),
+        F.aggregate("found", F.lit(0), lambda total, line: total + line["chars"]).alias("chars"),
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash"))
-    joined = docs.join(removed, same, "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_positions", at))
-    cut = F.col("_positions").isNotNull() & (F.col("_chars") <= most_removed * F.length("text"))
-    text = F.when(cut, F.array_join(kept, "\n")).otherwise(F.col("text"))
-    columns = {"text": text, "n_chars": F.when(cut, F.length(text).cast("bigint")).otherwise(F.col("n_chars")) if "n_chars" in docs.columns else None}
-    return joined.select(*[columns[c].alias(c) if columns.get(c) is not None else F.col(c) for c in docs.columns])
+    # The whole row is one column, so none of its columns can clash with the joined ones.
+    rows = docs.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("row.text") == F.col("of_text"))
+    joined = rows.join(removed, same, "left")
+    whole = F.col("row.text")
+    kept = F.filter(F.split(whole, "\n"), lambda line, at: ~F.array_contains("positions", at))
+    cut = F.col("positions").isNotNull() & (F.col("chars") <= most_removed * F.length(whole))
+    joined = joined.withColumn("cut", cut).withColumn("kept", F.when(cut, F.array_join(kept, "\n")).otherwise(whole))
+    changed = {"text": F.col("kept")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("cut"), F.length("kept")).otherwise(F.col("row.n_chars"))
+    return joined.select(*[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 One permutation of the shingle hashes fills all bins of a signature; empty bins copy a filled one chosen
 by a fixed hash, which keeps bins comparable between documents. Documents that agree on a whole
-band of bins share a bucket. Within a bucket only pairs with one centre are compared, so a bucket of n
-documents costs n comparisons rather than n squared.
+band of bins share a bucket. Within a bucket documents are only compared with a few centres, so the
+comparisons grow with the number of documents in it and not with its square. Documents that still
+share a bucket with another group are then joined on their rarest shingles, which finds every link left.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmirror.llm.components import components, saved
@@ -30,6 +31,12 @@ _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0
 TRIES = 64
 _LOOKUP = np.random.default_rng(1).integers(0, BINS, (64 * TRIES, BINS))
 
+#: Documents of a bucket that all its others are compared with.
+CENTRES = 2
+
+#: Shingle frequencies are told apart by this many leading bits of their hashes.
+COUNT_BITS = 18
+
 ROWS_PER_BATCH = 500
 
 
@@ -122,18 +129,21 @@ def signed(docs: DataFrame, length: int, percent: int) -> DataFrame:
     return texts(docs).mapInArrow(run, SIGNED_SCHEMA)
 
 
-def star_pairs(live: DataFrame) -> DataFrame:
+def star_pairs(live: DataFrame, centres: int = CENTRES) -> DataFrame:
     """Pairs (centre, node) for the buckets of ``live`` (bucket, node, others).
 
-    A bucket's centre is the document that meets most others over all its buckets: of a text and its
-    edited copies that is the text, to which the copies are closest.
+    A bucket's centres are the documents that meet most others over all their buckets: of a text and
+    its edited copies that is the text, to which the copies are closest. The further centres find
+    links between copies that share edits.
     """
     met = live.groupBy("node").agg(F.sum("others").alias("met")).withColumnRenamed("node", "met_node")
     ranked = live.join(met, F.col("node") == F.col("met_node"))
-    centres = ranked.groupBy("bucket").agg(F.max(F.struct("met", (-F.col("node")).alias("id"))).alias("top"))
-    centres = centres.select(F.col("bucket").alias("of_bucket"), (-F.col("top.id")).alias("centre"))
-    pairs = live.join(centres, F.col("bucket") == F.col("of_bucket")).filter(F.col("node") != F.col("centre"))
-    return pairs.select("centre", "node").distinct()
+    ranked = ranked.select("bucket", F.struct("met", (-F.col("node")).alias("id")).alias("rank"))
+    best = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("rank")))
+    stars = ranked.withColumn("place", best).filter(F.col("place") <= centres)
+    stars = stars.select(F.col("bucket").alias("of_bucket"), F.col("rank").alias("top"))
+    pairs = ranked.join(stars, (F.col("bucket") == F.col("of_bucket")) & (F.col("top") > F.col("rank")))
+    return pairs.select((-F.col("top.id")).alias("centre"), (-F.col("rank.id")).alias("node")).distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -159,6 +169,71 @@ def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> D
     return with_texts.select("centre", "node", "centre_text", "node_text").mapInArrow(run, "a bigint, b bigint")
 
 
+def unsettled(live: DataFrame, found: DataFrame) -> DataFrame:
+    """node and group of the documents that share a bucket with a document of another group."""
+    known = found.select(F.col("node").alias("known"), "component")
+    grouped = live.join(known, F.col("node") == F.col("known"), "left")
+    grouped = grouped.select("bucket", "node", F.coalesce("component", "node").alias("group"))
+    mixed_buckets = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    mixed_buckets = mixed_buckets.filter("low < high").select(F.col("bucket").alias("mixed"))
+    return grouped.join(mixed_buckets, F.col("bucket") == F.col("mixed")).select("node", "group").distinct()
+
+
+def rare_shingle_pairs(nodes: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """All pairs (centre, node) of ``nodes`` (node, group) in different groups that can be similar enough.
+
+    With shingles in one common order, two sets that overlap by ``percent`` share one among the first
+    few of each. The order puts rare shingles first, so few documents meet. It comes from counts of
+    hash ranges: their number is fixed, and only the order's quality depends on them, never the result.
+    """
+    own = texts(docs).withColumnRenamed("doc_id", "own_id")
+    placed = saved(nodes.join(own, F.col("node") == F.col("own_id")).select("node", "group", "text"), "unsettled")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo, total = WordMemo(_word_hash), np.zeros(2**COUNT_BITS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                hashes = shingle_hashes(words_of(text.as_py()), length, memo)
+                np.add.at(total, hashes >> np.uint64(64 - COUNT_BITS), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["range", "n"])
+
+    counted = placed.select("text").mapInArrow(count, "range bigint, n bigint").groupBy("range").agg(F.sum("n").alias("n"))
+    table = counted.toPandas()  # at most 2**18 rows
+    totals = np.zeros(2**COUNT_BITS, np.int64)
+    totals[table["range"]] = table["n"]
+    frequency = docs.sparkSession.sparkContext.broadcast(totals)
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo = WordMemo(_word_hash)
+        for batch in batches:
+            for node, group, text in zip(batch["node"].to_pylist(), batch["group"].to_pylist(), batch["text"]):
+                hashes = shingle_hashes(words_of(text.as_py()), length, memo)
+                size = len(hashes)
+                first = size - -(-percent * size // 100) + 1
+                order = np.lexsort((hashes, frequency.value[hashes >> np.uint64(64 - COUNT_BITS)]))[:first]
+                columns = [hashes[order].view(np.int64), np.full(len(order), node), np.full(len(order), group)]
+                columns += [np.full(len(order), size), size - np.arange(len(order))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "node", "group", "size", "rest"])
+
+    schema = "shingle bigint, node bigint, group bigint, size bigint, rest bigint"
+    firsts = saved(placed.mapInArrow(first_shingles, schema), "first-shingles")
+    # Of a shingle's documents, those outside its largest group meet all others; one group alone meets nobody.
+    groups = firsts.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = groups.groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("top"), F.count(F.lit(1)).alias("groups"))
+    largest = largest.filter("groups > 1").select(F.col("shingle").alias("met"), F.col("top.group").alias("largest"))
+    shared = firsts.join(largest, F.col("shingle") == F.col("met")).drop("met")
+    outside = shared.filter(F.col("group") != F.col("largest")).select(*[F.col(c).alias(f"o_{c}") for c in firsts.columns])
+    needed = F.lit(percent) * (F.col("size") + F.col("o_size"))
+    can_link = (
+        (F.col("shingle") == F.col("o_shingle"))
+        & (F.col("group") != F.col("o_group"))
+        & (F.least("rest", "o_rest") * (100 + percent) >= needed)
+    )
+    pairs = shared.join(outside, can_link)
+    return pairs.select(F.least("node", "o_node").alias("centre"), F.greatest("node", "o_node").alias("node")).distinct()
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents of ``docs`` (doc_id, text) linked by nearly equal sets of word shingles.
 
@@ -174,8 +249,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     sizes = rows.groupBy("bucket").agg((F.count(F.lit(1)) - 1).alias("others")).filter("others > 0")
     live = rows.join(sizes.withColumnRenamed("bucket", "full"), F.col("bucket") == F.col("full"))
     live = saved(live.select("bucket", "node", "others"), "buckets")
-    links = confirmed(star_pairs(live), docs, length, percent)
-    found = components(links)
+    links = saved(confirmed(star_pairs(live), docs, length, percent), "links")
+    nodes = unsettled(live, components(links))
+    further = confirmed(rare_shingle_pairs(nodes, docs, length, percent), docs, length, percent)
+    found = components(links.unionByName(further))
     grouped = classes.join(found, F.col("class_id") == F.col("node"), "left")
     grouped = grouped.select("class_set", F.coalesce("component", "class_id").alias("group_id"))
     joined = documents_signed.join(grouped, F.col("set_id") == F.col("class_set"), "left")
@@ -186,3 +263,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents of ``folder``: three-word shingles, 85 % alike."""
     return near_duplicates(documents(spark, folder), length=3, percent=85)
+
+
+def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` but for those whose group has a document of smaller doc_id."""
+    groups = near_duplicates(docs, length, percent)
+    copies = groups.filter(~F.col("kept")).select(F.col("doc_id").alias("copy_id"))
+    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
