@@ -26,8 +26,8 @@ DROPPED = "dropped"
 LEADING_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DROPPED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
 
-#: Words remembered per Python worker (about 100 MB), and the longest of them.
-MEMO_WORDS = 400_000
+#: Words remembered per Python worker (about 200 MB), and the longest of them.
+MEMO_WORDS = 800_000
 MEMO_CHARS = 40
 
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -63,23 +63,37 @@ class TextEncoder:
         self.leading = spaces == LEADING
         self.split = regex.compile(LEADING_PATTERN if self.leading else DROPPED_PATTERN).findall
         self.bytes_as_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.words = WordMemo(lambda word: self.encode(f" {word}" if self.leading else word))
-        self.pieces = WordMemo(self.merge)
+        self.words = WordMemo(self.word)
+        self.others = WordMemo(self.merge)
 
     def merge(self, piece: str) -> bytes:
         """The library's merges of one piece of the split pattern."""
         letters = self.bytes_as_letters.pre_tokenize_str(piece)[0][0]
         return b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(letters)])
 
-    def encode(self, text: str) -> bytes:
-        if self.tokenizer.normalizer:
-            text = text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+    def word(self, word: str) -> bytes:
+        """Ids of a word, with the space before it where spaces are kept."""
+        text = f" {word}" if self.leading else self.normal(word)
+        return self.merge(text) if text[self.leading :].isalpha() else self.pieces(text)
+
+    def normal(self, text: str) -> str:
+        return text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
+
+    def pieces(self, text: str) -> bytes:
+        """Ids of normal text; the letters of ``word,`` are looked up as ``word``."""
+        out = []
+        for piece in self.split(text):
+            word = piece[self.leading :]
+            known = word.isalpha() and (not self.leading or piece[0] == " ")
+            out.append(self.words[word] if known else self.others[piece])
+        return b"".join(out)
 
     def __call__(self, text: str) -> bytes:
         if self.leading:
             first, *rest = words_with_space(text)
-            return self.encode(first) + b"".join(map(self.words.__getitem__, rest))
+            return self.pieces(first) + b"".join(map(self.words.__getitem__, rest))
+        if text.isascii():
+            text = text.lower()
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
