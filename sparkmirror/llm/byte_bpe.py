@@ -16,13 +16,12 @@ from functools import cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmirror.llm.corpus import documents, texts
-from sparkmirror.llm.tokens import LEADING_PATTERN, WordMemo, tokenizer_file, words_with_space
+from sparkmirror.llm.tokens import LEADING, LEADING_PATTERN, WordwiseEncoder, tokenizer_file
 
 #: Neighbour checks remembered per Python worker.
 MEMO_PAIRS = 500_000
@@ -46,12 +45,12 @@ class Edges(dict):
         return self[token]
 
 
-class ByteBpe:
+class ByteBpe(WordwiseEncoder):
     """Encoder and decoder for one vocabulary of byte strings with merge ranks as ids."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = LEADING_PATTERN):
+        super().__init__(LEADING, pattern)
         self.ranks = ranks
-        self.split = regex.compile(pattern).findall
         self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         self.found = ahocorasick.Automaton()
         for token, rank in ranks.items():
@@ -60,8 +59,9 @@ class ByteBpe:
         self.found.make_automaton()
         self.around = Edges(self.edges)
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.words = WordMemo(lambda word: self.encode(f" {word}"))
-        self.pieces = WordMemo(lambda match: np.array(self.piece(match.encode()), "<u4").tobytes())
+
+    def merge(self, piece: str) -> bytes:
+        return b"".join([i.to_bytes(4, "little") for i in self.piece(piece.encode())])
 
     def edges(self, token: int) -> tuple[list[tuple[bytes, float]], list[tuple[bytes, float]]]:
         """The first and the last parts that ``token`` passes through while its bytes are merged.
@@ -122,14 +122,6 @@ class ByteBpe:
                 at -= len(self.tokens[ids.pop()])
         return ids
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
-
-    def __call__(self, text: str) -> bytes:
-        """Ids of a whole text, as little-endian unsigned 32-bit integers."""
-        first, *rest = words_with_space(text)
-        return self.encode(first) + b"".join(map(self.words.__getitem__, rest))
-
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
@@ -174,11 +166,20 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.withColumn("decoded", run("ids"))
 
 
+class Decimals(dict):
+    """Ids as decimal text."""
+
+    def __missing__(self, number: int) -> str:
+        self[number] = str(number)
+        return self[number]
+
+
 @F.arrow_udf(T.StringType())
 def decimal_ids_sha256(ids: pa.Array) -> pa.Array:
     """SHA-256 of the ids written as decimal numbers with commas between."""
+    decimal = Decimals()
     numbers = (np.frombuffer(x, "<u4").tolist() for x in ids.to_pylist())
-    return pa.array([hashlib.sha256(",".join(map(str, x)).encode()).hexdigest() for x in numbers])
+    return pa.array([hashlib.sha256(",".join(map(decimal.__getitem__, x)).encode()).hexdigest() for x in numbers])
 
 
 def round_trip(spark: SparkSession, folder: str) -> DataFrame:

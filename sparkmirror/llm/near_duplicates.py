@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,8 +60,10 @@ def shingles(words: list[bytes], length: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[i:] for i in range(length))))
 
 
-def _word_hash(word: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+@cache
+def word_hashes() -> WordMemo:
+    """64-bit hashes of words, remembered per Python worker."""
+    return WordMemo(xxhash.xxh3_64_intdigest)
 
 
 def shingle_hashes(words: list[bytes], length: int, memo: WordMemo) -> np.ndarray:
@@ -113,7 +117,7 @@ def signed(docs: DataFrame, length: int, percent: int) -> DataFrame:
     smallest = -(-percent // (100 - percent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordMemo(_word_hash)
+        memo = word_hashes()
         types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_PER_BATCH):
@@ -190,7 +194,7 @@ def rare_shingle_pairs(nodes: DataFrame, docs: DataFrame, length: int, percent:
     placed = saved(nodes.join(own, F.col("node") == F.col("own_id")).select("node", "group", "text"), "unsettled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, total = WordMemo(_word_hash), np.zeros(2**COUNT_BITS, np.int64)
+        memo, total = word_hashes(), np.zeros(2**COUNT_BITS, np.int64)
         for batch in batches:
             for text in batch["text"]:
                 hashes = shingle_hashes(words_of(text.as_py()), length, memo)
@@ -205,7 +209,7 @@ def rare_shingle_pairs(nodes: DataFrame, docs: DataFrame, length: int, percent:
     frequency = docs.sparkSession.sparkContext.broadcast(totals)
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordMemo(_word_hash)
+        memo = word_hashes()
         for batch in batches:
             for node, group, text in zip(batch["node"].to_pylist(), batch["group"].to_pylist(), batch["text"]):
                 hashes = shingle_hashes(words_of(text.as_py()), length, memo)

@@ -53,32 +53,27 @@ def words_with_space(text: str) -> list[str]:
     return _WORD_SPACE.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
 
 
-class TextEncoder:
-    """Text to token ids, as little-endian unsigned 32-bit integers."""
+class WordwiseEncoder:
+    """Text to token ids, as little-endian unsigned 32-bit integers. Subclasses encode single pieces."""
 
-    def __init__(self, path: str, spaces: str):
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, spaces: str, pattern: str):
         self.leading = spaces == LEADING
-        self.split = regex.compile(LEADING_PATTERN if self.leading else DROPPED_PATTERN).findall
-        self.bytes_as_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.split = regex.compile(pattern).findall
         self.words = WordMemo(self.word)
         self.others = WordMemo(self.merge)
 
     def merge(self, piece: str) -> bytes:
-        """The library's merges of one piece of the split pattern."""
-        letters = self.bytes_as_letters.pre_tokenize_str(piece)[0][0]
-        return b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(letters)])
+        """Ids of one piece of the split pattern."""
+        raise NotImplementedError
+
+    def normal(self, text: str) -> str:
+        return text
 
     def word(self, word: str) -> bytes:
         """Ids of a word, with the space before it where spaces are kept."""
         text = f" {word}" if self.leading else self.normal(word)
         return self.merge(text) if text[self.leading :].isalpha() else self.pieces(text)
 
-    def normal(self, text: str) -> str:
-        return text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
-
     def pieces(self, text: str) -> bytes:
         """Ids of normal text; the letters of ``word,`` are looked up as ``word``."""
         out = []
@@ -97,6 +92,24 @@ class TextEncoder:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+class TextEncoder(WordwiseEncoder):
+    """A vocabulary of the ``tokenizers`` library."""
+
+    def __init__(self, path: str, spaces: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        super().__init__(spaces, LEADING_PATTERN if spaces == LEADING else DROPPED_PATTERN)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.bytes_as_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def merge(self, piece: str) -> bytes:
+        letters = self.bytes_as_letters.pre_tokenize_str(piece)[0][0]
+        return b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(letters)])
+
+    def normal(self, text: str) -> str:
+        return text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
+
+
 @cache
 def text_encoder(path: str, spaces: str) -> TextEncoder:
     """One encoder per Python worker, shared by the tasks that run in it."""
