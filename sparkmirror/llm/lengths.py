@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmirror.llm.components import saved
 from sparkmirror.llm.corpus import documents
 from sparkmirror.llm.tokens import LEADING, token_ids, tokenizer_file
 
@@ -73,7 +74,9 @@ def tokens_within(limits: DataFrame, context: int) -> DataFrame:
 
 def token_length_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Exact length distribution of all documents, and the tokens each context limit would keep."""
-    return context_limits(length_histogram(documents(spark, folder), tokenizer_file("byte_bpe_50k.json")))
+    # Written once, since the sums read the histogram twice.
+    histogram = saved(length_histogram(documents(spark, folder), tokenizer_file("byte_bpe_50k.json")), "lengths")
+    return context_limits(histogram)
 
 
 #: The same sums over a table ``lengths`` of one row per document (n_tokens).
