@@ -1,23 +1,8 @@
-"""Join helpers with explicit size checks."""
+"""Spreading scans of few splits over the cores."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count a side may have to be broadcast on the strength of a count check.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, unchanged otherwise.
-
-    The count is taken on ``df`` itself (one cheap action), so the hint never applies to a side
-    whose size grows past the bound; larger sides take the shuffle join Spark plans by itself.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread round-robin over the session's cores when it arrives in fewer splits.

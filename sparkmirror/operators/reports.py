@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmirror.functions.dates import MICROS_PER_SECOND, epoch_window_start, utc_hour
-from sparkmirror.operators.common import broadcast_if_small
 from sparkmirror.sources.workspace import shared_root
 
 
@@ -295,7 +294,7 @@ def replication_lag(log: DataFrame, state: DataFrame) -> DataFrame:
     """Per replica: entries of its shard's log past its applied seq, the oldest one's age, caught up."""
     entries = log.groupBy("shard", "seq").agg(F.min("committed_at").alias("committed_at"))
     reports = latest_reports(state).withColumn("applied_seq", F.coalesce("applied_seq", F.lit(0)).cast("bigint"))
-    small = broadcast_if_small(reports)
+    small = reports
     behind = entries.join(small, (entries.shard == small.shard) & (entries.seq > small.applied_seq)).groupBy(
         small.replica
     ).agg(F.count(F.lit(1)).alias("_queue"), F.min(entries.committed_at).alias("_oldest"))
@@ -394,7 +393,7 @@ def quota_usage(queries: DataFrame, rules: DataFrame) -> DataFrame:
     Each query is matched to every rule of its user (one per window length), so a user with
     several windows is measured on each.
     """
-    small_rules = broadcast_if_small(rules.dropDuplicates(["user", "duration_s"]))
+    small_rules = rules.dropDuplicates(["user", "duration_s"])
     j = queries.withColumnRenamed("duration_s", "duration_s_q").join(small_rules, "user")
     start = epoch_window_start(F.col("ts"), F.col("duration_s"))
     return j.groupBy("user", "duration_s", start.alias("window_start")).agg(

@@ -315,7 +315,7 @@ def read_backup(spark: SparkSession, root: str, backup_id: str, table_name: str,
 
 
 def mismatches(restored: DataFrame, manifest: DataFrame, table_name: str, partition_col: str | None, columns: Sequence[str], partitions: Iterable[int] | None = None) -> list:
-    """Partitions whose restored count or checksum differ from the manifest (empty when all agree)."""
+    """All partitions whose restored count or checksum differ from the manifest (empty when all agree)."""
     want = manifest.filter((F.col("table_name") == table_name) & (F.col("status") == "live"))
     if partitions is not None:
         want = want.filter(F.col("p").isin(sorted({int(p) for p in partitions})))
@@ -328,7 +328,7 @@ def mismatches(restored: DataFrame, manifest: DataFrame, table_name: str, partit
         ~F.coalesce(F.col("row_count"), F.lit(0)).eqNullSafe(F.coalesce(F.col("w_rows"), F.lit(0)))
         | ~F.col("checksum").eqNullSafe(F.col("w_sum"))
     )
-    return bad.select(F.coalesce("p", "wp").alias("p"), "row_count", "w_rows").limit(100).collect()
+    return bad.select(F.coalesce("p", "wp").alias("p"), "row_count", "w_rows").collect()
 
 
 def restore(spark: SparkSession, root: str, backup_id: str, table_name: str, location: str) -> Table:
@@ -352,7 +352,7 @@ def restore(spark: SparkSession, root: str, backup_id: str, table_name: str, loc
     bad = mismatches(dst.read_staged(staging), read_manifest(spark, root, backup_id), table_name, dst.partition_col, dst.data_columns)
     if bad:
         dst.discard(staging)
-        raise ValueError(f"restored {table_name} differs from the manifest in partitions {bad}")
+        raise ValueError(f"restored {table_name} differs from the manifest in {len(bad)} partitions, such as {bad[:20]}")
     dst.publish(staging)
     return dst
 
@@ -441,12 +441,12 @@ def restore_resharded(
     manifest = read_manifest(spark, root, backup_id)
     bad = mismatches(rows, manifest, table_name, definition.partition_col, definition.data_columns)
     if bad:
-        raise ValueError(f"backup {backup_id} does not match its manifest in partitions {bad}")
+        raise ValueError(f"backup {backup_id} does not match its manifest in {len(bad)} partitions, such as {bad[:20]}")
     tables = sharded_write(rows, locations, shard_columns, definition.sort_key)
     union = tables[0].read()
     for t in tables[1:]:
         union = union.unionByName(t.read())
     bad = mismatches(union, manifest, table_name, definition.partition_col, definition.data_columns)
     if bad:
-        raise ValueError(f"shards at {list(locations)} differ from backup {backup_id} in partitions {bad}")
+        raise ValueError(f"shards at {list(locations)} differ from backup {backup_id} in {len(bad)} partitions, such as {bad[:20]}")
     return tables

@@ -113,7 +113,7 @@ def attach_partitions(dst: Table, partitions: Iterable[int] | None = None, colum
 
     Each fetch folder's files are fingerprinted again and must equal its record; a mismatch raises
     and leaves both the staging and the live partitions untouched. ``partitions=None`` attaches
-    everything staged. A partition the source had no rows for is removed from ``dst``.
+    everything staged; others of the same fetch stay staged. A partition the source had no rows for is removed from ``dst``.
     """
     columns = list(columns or dst.data_columns)
     waiting = staged(dst)
@@ -129,13 +129,18 @@ def attach_partitions(dst: Table, partitions: Iterable[int] | None = None, colum
             raise ValueError(f"staged files in {folder} no longer match their fetch record")
     for folder in folders:
         record = json.loads(fs.read_text(dst.spark, f"{folder}/{FETCH_RECORD}"))
-        for p in record["partitions"]:
+        for p in (p for p in record["partitions"] if int(p) in wanted):
             live = dst.partition_path(p)
             part = f"{folder}/{dst.partition_col}={int(p)}"
             fs.delete(dst.spark, live)
             if fs.exists(dst.spark, part):
                 fs.rename(dst.spark, part, live)
-        fs.delete(dst.spark, folder)
+        waiting_still = [p for p in record["partitions"] if int(p) not in wanted]
+        if waiting_still:
+            left = {k: v for k, v in record["fingerprints"].items() if int(k) not in wanted}
+            fs.write_text(dst.spark, f"{folder}/{FETCH_RECORD}", json.dumps({"partitions": waiting_still, "fingerprints": left}))
+        else:
+            fs.delete(dst.spark, folder)
     return wanted
 
 

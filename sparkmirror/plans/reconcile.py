@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkmirror.operators import reconcile
 from sparkmirror.plans import duckdb_sql as dq
 from sparkmirror.sources import workspace
-from sparkmirror.sources.catalog import read_events, read_source
+from sparkmirror.sources.catalog import read_events, read_source, stored_columns
 from sparkmirror.sources.schemas import EVENT_COLUMNS, EVENT_SORT_KEY
 from sparkmirror.sources.tables import Table, write_table
 
@@ -65,7 +65,12 @@ def cross_engine_checksum_match(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def verify_partition_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Compare main (a) and ext (b) per day partition by count and checksum."""
+    """Compare main (a) and ext (b) per day partition by count and checksum.
+
+    Raises if the files of one side lack a column of the other or hold it with another type.
+    """
+    sides = [stored_columns(spark, base_dir, name, EVENT_COLUMNS) for name in ("telemetry", "telemetry_replica")]
+    reconcile.require_same_schema(*sides)
     a = read_events(spark, base_dir, "telemetry")
     b = read_events(spark, base_dir, "telemetry_replica")
     return reconcile.verify_consistency(a, b)

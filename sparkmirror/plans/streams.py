@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sparkmirror.operators import reports
+from sparkmirror.operators.analytics import with_row_order
 from sparkmirror.plans import duckdb_sql as dq
 from sparkmirror.plans.reports import QUOTA_AUDIT_SQL
 from sparkmirror.sources import workspace
@@ -97,7 +98,7 @@ def upsert_profiles_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     root = workspace.new_folder(spark, "upsert_profiles_stream")
     table = landing.upsert_table(spark, f"{root}/profiles", PROFILE_SCHEMA)
     q = landing.start_upsert(
-        stream_source(spark, base_dir, "profile_versions"), table, PROFILE_KEY, "version", f"{root}/_checkpoint"
+        with_row_order(stream_source(spark, base_dir, "profile_versions")), table, PROFILE_KEY, "version", f"{root}/_checkpoint"
     )
     q.awaitTermination()
     return landing.latest_view(table, PROFILE_KEY, "version").select(*PROFILE_COLUMNS)

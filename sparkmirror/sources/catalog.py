@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(base_dir, name))
 
 
+def stored_columns(spark: SparkSession, base_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
+    """Those of ``columns`` that the files of table ``name`` really hold, with the types they have there."""
+    stored = spark.read.parquet(source_path(base_dir, name))
+    return stored.select(*[c for c in columns if c in stored.columns])
+
+
 def with_day(df: DataFrame, ts: str = "event_time", name: str = PARTITION_COLUMN) -> DataFrame:
     """``df`` plus its day partition column."""
     return df.withColumn(name, day_partition(F.col(ts)))

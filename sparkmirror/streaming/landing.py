@@ -86,10 +86,20 @@ def start_ingest_once(stream: DataFrame, target: Table, checkpoint: str, availab
 def upsert_batch(
     batch: DataFrame, table: Table, key: Sequence[str], version: str, batch_id: int, compact_every: int, run: str = "b"
 ) -> None:
-    """Append a batch of deliveries with their arrival order; collapse the table every few batches."""
-    ordered = batch.withColumn(ARRIVAL_BATCH, F.lit(int(batch_id)).cast("bigint")).withColumn(
-        ARRIVAL_INDEX, F.monotonically_increasing_id()
-    )
+    """Append a batch of deliveries with their arrival order; collapse the table every few batches.
+
+    Rows that carry their place in storage (:func:`analytics.with_row_order`) arrive in the order of
+    file paths and rows, whatever order the files are scanned in.
+    """
+    if analytics.ROW_FILE in batch.columns:
+        paths = sorted(r[0] for r in batch.select(analytics.ROW_FILE).distinct().collect())  # the batch's files
+        files = batch.sparkSession.createDataFrame(list(zip(paths, range(len(paths)))), "path string, file_no bigint")
+        arrival = F.shiftleft("file_no", 40) + F.col(analytics.ROW_INDEX)
+        batch = batch.join(F.broadcast(files), F.col(analytics.ROW_FILE) == F.col("path")).withColumn(ARRIVAL_INDEX, arrival)
+        batch = batch.drop("path", "file_no", analytics.ROW_FILE, analytics.ROW_INDEX)
+    else:
+        batch = batch.withColumn(ARRIVAL_INDEX, F.monotonically_increasing_id())
+    ordered = batch.withColumn(ARRIVAL_BATCH, F.lit(int(batch_id)).cast("bigint"))
     buckets = int(table.properties.get("buckets", BUCKETS))
     bucketed = ordered.withColumn(table.partition_col, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int"))
     table.append_once(bucketed, f"{run}{batch_id}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from comparing import assert_same
 from sparkmirror.operators import analytics as ops
 from sparkmirror.plans import analytics as A
 

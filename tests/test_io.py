@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from comparing import assert_same, duck
 from sparkmirror.operators import ingest
 from sparkmirror.plans import io as P
 from sparkmirror.sources import workspace

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from comparing import assert_same
 from sparkmirror.operators import maintain
 from sparkmirror.plans import maintain as M
 from sparkmirror.sources import workspace

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from comparing import assert_same
 from sparkmirror.operators import reconcile
 from sparkmirror.plans import reconcile as R
 from sparkmirror.sources.schemas import EVENT_SCHEMA, with_partition
@@ -94,3 +95,12 @@ def test_multiset_diff_counts_copies_and_sides(spark):
     b = spark.createDataFrame([(1, "x", {"k": "1"}), (1, "y", {"a": "1", "b": "2"}), (1, "z", {})], cols)
     got = {(r.side, r.v, r.surplus) for r in reconcile.multiset_diff(a, b, ("p",), ["v", "m"]).collect()}
     assert got == {("a", "x", 1), ("b", "y", 1), ("a", None, 1)}
+
+
+def test_copy_that_lacks_a_column_is_refused(spark, small_dir, tmp_path):
+    for name in ("telemetry", "telemetry_replica"):
+        rows = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        rows = rows.drop("country") if name == "telemetry_replica" else rows
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(ValueError, match="schema"):
+        R.verify_partition_consistency(spark, str(tmp_path))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same
+from comparing import assert_same
 from sparkmirror.plans import reports as P
 
 CASES = [
@@ -32,13 +32,13 @@ def test_matches_reference_sql(spark, sf_dir, con, job, sql):
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_rows_match_reference_sql(spark, odd_dir, job, sql):
-    from conftest import duck
+    from comparing import duck
 
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
 
 
 def test_queue_caps_at_larger_scale_delay_some_inserts(spark, data_root_dir):
-    from conftest import duck
+    from comparing import duck
 
     big = f"{data_root_dir}/sf0.1"
     out = P.push_queue_byte_caps(spark, big)

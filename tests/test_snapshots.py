@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, normalized
+from comparing import assert_same, normalized
 from sparkmirror.operators import reconcile, snapshots
 from sparkmirror.plans import snapshots as P
 from sparkmirror.sources import fs, workspace

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from conftest import assert_same, normalized
+from comparing import assert_same, normalized
 from sparkmirror.operators import reports
 from sparkmirror.plans import streams as P
 from sparkmirror.sources import workspace
@@ -220,3 +220,18 @@ def test_landing_compacts_crowded_days_without_changing_rows(spark, small_dir, m
     assert landed.read().count() == log.select("query_id").distinct().count()
     got = landing.quota_breaches_now(usage)
     assert normalized(got.collect()) == normalized(reports.quota_audit(log, rules).collect())
+
+
+def test_equal_versions_go_to_the_later_file_whatever_its_size(spark, tmp_path):
+    from sparkmirror.operators.analytics import latest_version, with_row_order
+
+    # Made-up profiles: the second file is larger, so a scan takes it first.
+    spark.range(1).selectExpr("id", "1 AS version", "'first' AS seen", "'' AS filler").coalesce(1).write.parquet(f"{tmp_path}/in/a")
+    wide = "repeat(uuid(), 1000) AS filler"
+    spark.range(500).selectExpr("id", "1 AS version", "'second' AS seen", wide).coalesce(1).write.parquet(f"{tmp_path}/in/b")
+    schema = spark.read.parquet(f"{tmp_path}/in/*").schema
+    table = landing.upsert_table(spark, f"{tmp_path}/profiles", schema)
+    stream = with_row_order(spark.readStream.schema(schema).parquet(f"{tmp_path}/in/*"))
+    landing.start_upsert(stream, table, ["id"], "version", f"{tmp_path}/ck").awaitTermination()
+    newest = landing.latest_view(table, ["id"], "version")
+    assert newest.filter("id = 0").first()["seen"] == "second"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, normalized
+from comparing import assert_same, normalized
 from sparkmirror.operators import reconcile, transfer
 from sparkmirror.plans import io as IO
 from sparkmirror.plans import reconcile as R
@@ -114,3 +114,15 @@ def test_refresh_of_explicit_days_leaves_matches_and_empties_days_the_source_lac
     assert gone not in dst.partitions()
     rest = reconcile.verify_consistency(source, dst.read()).filter("status != 'match'")
     assert {r.p for r in rest.collect()} <= {p for p, s in status.items() if s != "match"}
+
+
+def test_attaching_one_day_leaves_the_others_of_the_fetch_staged(spark, small_dir):
+    src, dst = _setup(spark, small_dir, "t-attach-one")
+    one, other = sorted(r.p for r in src.select("p").distinct().collect())[3:5]
+    kept = normalized(dst.read([other]).collect())
+    folder = transfer.fetch_partitions(src, dst, [one, other])
+    assert transfer.attach_partitions(dst, [one]) == [one]
+    assert transfer.staged(dst) == {other: folder}
+    assert normalized(dst.read([other]).collect()) == kept
+    assert transfer.attach_partitions(dst) == [other]
+    assert transfer.staged(dst) == {}
