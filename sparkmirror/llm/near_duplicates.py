@@ -63,7 +63,7 @@ def shingles(words: list[bytes], length: int) -> set[tuple[bytes, ...]]:
 @cache
 def word_hashes() -> WordMemo:
     """64-bit hashes of words, remembered per Python worker."""
-    return WordMemo(xxhash.xxh3_64_intdigest)
+    return WordMemo(xxhash.xxh3_64_intdigest, 100_000)
 
 
 def shingle_hashes(words: list[bytes], length: int, memo: WordMemo) -> np.ndarray:

@@ -26,8 +26,8 @@ DROPPED = "dropped"
 LEADING_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DROPPED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
 
-#: Words remembered per Python worker (about 200 MB), and the longest of them.
-MEMO_WORDS = 800_000
+#: Words remembered per Python worker (about 100 MB), and the longest of them.
+MEMO_WORDS = 400_000
 MEMO_CHARS = 40
 
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -37,13 +37,13 @@ _WORD_SPACE = re.compile(r" (?=\S)")
 class WordMemo(dict):
     """Encoded words. It keeps those met first, which include the frequent ones."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], most: int = MEMO_WORDS):
         super().__init__()
-        self.encode = encode
+        self.encode, self.most = encode, most
 
     def __missing__(self, word: str):
         out = self.encode(word)
-        if len(self) < MEMO_WORDS and len(word) <= MEMO_CHARS:
+        if len(self) < self.most and len(word) <= MEMO_CHARS:
             self[word] = out
         return out
 
