@@ -124,10 +124,3 @@ def partition_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     q = push.start_partition_counts(stream_source(spark, base_dir, "telemetry"), target, f"{root}/_checkpoint")
     q.awaitTermination()
     return target.read()
-
-
-BENCH_JOBS = {
-    "push_new_events": push_new_events,
-    "ingest_once": ingest_once,
-    "partition_counts_stream": partition_counts_stream,
-}

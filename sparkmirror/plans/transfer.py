@@ -70,9 +70,3 @@ def repair_and_verify(spark: SparkSession, base_dir: str) -> DataFrame:
     root = workspace.new_folder(spark, "repair_and_verify")
     dst = replica_table(spark, base_dir, root)
     return transfer.repair(read_events(spark, base_dir), dst, f"{root}/delivery")
-
-
-BENCH_JOBS = {
-    "refresh_partitions": refresh_partitions,
-    "repair_and_verify": repair_and_verify,
-}
