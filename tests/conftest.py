@@ -13,6 +13,7 @@ import pytest
 from comparing import duck
 from pyspark.sql import SparkSession
 
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
