@@ -81,3 +81,20 @@ def with_positions(sorted_df: DataFrame, name: str = "pos") -> DataFrame:
         .withColumn(name, (F.col("_offset") + local + 1).cast("bigint"))
         .drop("_pid", "_mid", "_offset")
     )
+
+
+def with_running_total(
+    df: DataFrame, at: str, ties: Sequence[str], value: str, name: str, block: int = 60_000_000
+) -> DataFrame:
+    """``df`` plus the total of ``value`` over all rows up to and including each row.
+
+    Rows are ordered by the integer ``at`` (such as microseconds), then ``ties``. Totals are formed
+    within blocks of ``at`` and across one row per block, so no task sees the whole timeline.
+    """
+    blocks = df.withColumn("_block", F.floor(F.col(at) / block))
+    totals = blocks.groupBy(F.col("_block").alias("_of")).agg(F.sum(value).alias("_total"))
+    earlier = Window.orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("_of", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_block").orderBy(at, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    joined = blocks.withColumn("_within", F.sum(value).over(within)).join(totals, F.col("_block") == F.col("_of"))
+    return joined.select(*df.columns, (F.col("_before") + F.col("_within")).alias(name))

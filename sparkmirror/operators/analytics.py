@@ -10,8 +10,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +17,7 @@ from pyspark.sql import types as T
 from sparkmirror.functions.dates import utc_date
 from sparkmirror.functions.rows import with_positions
 from sparkmirror.functions.text import lower_clean
+from sparkmirror.sources.workspace import saved, shared_root
 
 ROW_FILE = "_row_file"
 ROW_INDEX = "_row_index"
@@ -195,8 +194,6 @@ def hash_sort(df: DataFrame, col: str) -> DataFrame:
     """
     spark = df.sparkSession
     from sparkmirror.functions.hashing import row_hash_signed
-    from sparkmirror.sources.workspace import shared_root
-
     shared_root(spark)
     keyed = df.withColumn("h", F.xxhash64(F.col(col))).withColumn("_tie", row_hash_signed(df))
     sorted_df = keyed.orderBy("h", "_tie").drop("_tie").checkpoint(eager=True)
@@ -204,141 +201,46 @@ def hash_sort(df: DataFrame, col: str) -> DataFrame:
     return numbered.select("pos", "h", *df.columns)
 
 
-def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Element-wise equality that treats two nulls as equal."""
-    na, nb = pd.isna(a), pd.isna(b)
-    return np.where(na | nb, na & nb, a == b).astype(bool)
-
-
-def _same_value(x, y) -> bool:
-    """Scalar equality that treats two nulls as equal."""
-    if pd.isna(x) or pd.isna(y):
-        return bool(pd.isna(x) and pd.isna(y))
-    return bool(x == y)
-
-
-def _runs_in_slices(key: Sequence[str], value: str, version: str, out_cols: Sequence[str]):
-    """Per range slice (sorted by key and order), its runs of equal key and value.
-
-    Rows stream through batch by batch; only the run still open at a batch end is carried over.
-    Each run reports whether the next run of the slice has the same key (``_next_same``, null for
-    the slice's last run) and whether it is the slice's first or last run.
-    """
-
-    def fn(batches):
-        carry = None
-        seq = 0
-        pid = None
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            pid = int(pdf["_pid"].iloc[0])
-            ks = [pdf[c].to_numpy(dtype=object) for c in key]
-            vs = pdf[value].to_numpy(dtype=object)
-            ver = pdf[version].to_numpy()
-            new_key = np.zeros(n, dtype=bool)
-            for k in ks:
-                new_key[1:] |= ~_same(k[1:], k[:-1])
-            new_val = np.zeros(n, dtype=bool)
-            new_val[1:] = ~_same(vs[1:], vs[:-1])
-            if carry is None:
-                new_key[0] = True
-            else:
-                new_key[0] = not all(_same_value(k[0], c) for k, c in zip(ks, carry["key"]))
-                new_val[0] = not _same_value(vs[0], carry["value"])
-            start = new_key | new_val
-            starts = np.flatnonzero(start)
-            seg_start = starts if start[0] else np.r_[0, starts]
-            seg_end = np.r_[seg_start[1:] - 1, n - 1]
-            runs = []
-            first_is_carry = not start[0]
-            for j, (a, b) in enumerate(zip(seg_start, seg_end)):
-                if j == 0 and first_is_carry:
-                    carry["to"] = ver[b]
-                    carry["n"] += int(b - a + 1)
-                    continue
-                if carry is not None:
-                    carry["next_same"] = not bool(new_key[a])
-                    runs.append(carry)
-                carry = {"key": [k[a] for k in ks], "value": vs[a], "from": ver[a], "to": ver[b], "n": int(b - a + 1), "first": False}
-                if seq == 0 and not runs and j == 0:
-                    carry["first"] = True
-            rows = []
-            for r in runs:
-                rows.append([*r["key"], r["value"], r["from"], r["to"], r["n"], pid, seq, r["first"], False, r["next_same"]])
-                seq += 1
-            if rows:
-                yield pd.DataFrame(rows, columns=list(out_cols))
-        if carry is not None:
-            row = [*carry["key"], carry["value"], carry["from"], carry["to"], carry["n"], pid, seq, carry["first"], True, None]
-            yield pd.DataFrame([row], columns=list(out_cols))
-
-    return fn
-
-
 def value_periods(
     df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, version: str
 ) -> DataFrame:
     """Gaps-and-islands: per key, runs of consecutive rows (by ``order``) with the same ``value``.
 
-    One row per run: ``value``, ``from_version``, ``to_version``, ``versions`` and ``is_current``.
+    One row per run: ``period_no`` (from 1 within the key), ``value``, ``from_version``,
+    ``to_version``, ``versions`` and ``is_current`` (the key's last run).
 
-    ``order`` must make the order of a key's rows total. Rows are range-partitioned on key and
-    order, so a key with a large share of the rows spreads over several tasks instead of one
-    window partition. Each task finds the runs of its sorted slice; a run can continue across a
-    slice edge, so the first and last run of every slice (at most two rows per task) are joined
-    up in a final small pass.
+    ``order`` starts with ``version``; rows equal in all of it must agree in ``value``. Rows are cut
+    into ranges of key and order first, so a key with a large share of the rows spreads over several
+    tasks. Runs are numbered within each range, then shifted by the runs of the key's earlier ranges.
     """
     key, order = list(key), list(order)
-    fields = {f.name: f for f in df.schema.fields}
-    cols = list(dict.fromkeys([*key, *order, value, version]))
-    tagged = (
-        df.select(*cols)
-        .repartitionByRange(*key, *order)
-        .sortWithinPartitions(*key, *order)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    schema = T.StructType(
-        [fields[c] for c in key]
-        + [
-            fields[value],
-            T.StructField("from_version", fields[version].dataType),
-            T.StructField("to_version", fields[version].dataType),
-            T.StructField("versions", T.LongType()),
-            T.StructField("_pid", T.IntegerType()),
-            T.StructField("_seq", T.LongType()),
-            T.StructField("_first", T.BooleanType()),
-            T.StructField("_last", T.BooleanType()),
-            T.StructField("_next_same", T.BooleanType()),
-        ]
-    )
-    from sparkmirror.sources.workspace import shared_root
-
-    shared_root(df.sparkSession)
-    runs = tagged.mapInPandas(_runs_in_slices(key, value, version, schema.fieldNames()), schema).checkpoint(eager=True)
-    out = [*key, value, "from_version", "to_version", "versions", "is_current"]
-    inner = runs.filter(~F.col("_first") & ~F.col("_last")).withColumn("is_current", ~F.col("_next_same"))
-    # Slice-edge runs: at most two per task, ordered along the global (slice, run) order.
-    edge = runs.filter(F.col("_first") | F.col("_last"))
-    w = Window.orderBy("_pid", "_seq")
-    same_prev = F.lit(True)
-    for c in [*key, value]:
-        same_prev = same_prev & F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
-    next_key_same = F.lit(True)
-    for c in key:
-        next_key_same = next_key_same & F.lead(F.col(c)).over(w).eqNullSafe(F.col(c))
-    edge = edge.select(
-        "*",
-        (F.col("_first") & F.coalesce(same_prev, F.lit(False))).alias("_merge"),
-        F.when(F.col("_last"), ~F.coalesce(next_key_same, F.lit(False))).otherwise(~F.col("_next_same")).alias("_current"),
+    ranges = df.select(*dict.fromkeys([*key, *order, value, version])).repartitionByRange(*key, *order)
+    rows = saved(ranges.withColumn("_range", F.spark_partition_id()), "period-ranges")
+
+    in_range = Window.partitionBy(*key, "_range").orderBy(*order)
+    changed = (F.row_number().over(in_range) > 1) & ~F.lag(value).over(in_range).eqNullSafe(F.col(value))
+    rows = rows.withColumn("_changed", changed.cast("bigint"))
+    rows = rows.withColumn("_run", F.sum("_changed").over(in_range.rowsBetween(Window.unboundedPreceding, 0)))
+
+    place = F.struct(*order)
+    edges = rows.groupBy(*[F.col(k).alias(f"_of_{k}") for k in key], F.col("_range").alias("_of_range")).agg(
+        F.min_by(value, place).alias("_first"), F.max_by(value, place).alias("_last"), F.sum("_changed").alias("_changes")
     )
-    edge = edge.withColumn("_g", F.sum(F.when(F.col("_merge"), 0).otherwise(1)).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pos = F.struct("_pid", "_seq")
-    joined = edge.groupBy("_g").agg(
-        *[F.min_by(c, pos).alias(c) for c in [*key, value, "from_version"]],
-        F.max_by("to_version", pos).alias("to_version"),
-        F.sum("versions").cast("bigint").alias("versions"),
-        F.max_by("_current", pos).alias("is_current"),
+    of_key = Window.partitionBy(*[f"_of_{k}" for k in key])
+    by_range = of_key.orderBy("_of_range")
+    opens = (F.row_number().over(by_range) == 1) | ~F.lag("_last").over(by_range).eqNullSafe(F.col("_first"))
+    edges = edges.withColumn("_runs", F.col("_changes") + opens.cast("bigint"))
+    so_far = F.sum("_runs").over(by_range.rowsBetween(Window.unboundedPreceding, 0))
+    edges = edges.withColumn("_start", so_far - F.col("_changes")).withColumn("_all", F.sum("_runs").over(of_key))
+
+    same = F.col("_range") == F.col("_of_range")
+    for k in key:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    numbered = rows.join(edges, same).withColumn("period_no", F.col("_start") + F.col("_run"))
+    return numbered.groupBy(*key, "period_no").agg(
+        F.min(value).alias(value),
+        F.min(version).alias("from_version"),
+        F.max(version).alias("to_version"),
+        F.count(F.lit(1)).alias("versions"),
+        F.max(F.col("period_no") == F.col("_all")).alias("is_current"),
     )
-    return inner.select(*out).unionByName(joined.select(*out))

@@ -8,12 +8,14 @@ join input is tiny compared with the tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmirror.operators.common import spread
-from sparkmirror.functions.dates import day_range_predicate
+from sparkmirror.functions.dates import day_partition, day_range_predicate
 from sparkmirror.functions.hashing import checksum_hex, checksum_sum, row_hash
 from sparkmirror.functions.rows import groupable, replicate, ungroupable
 from sparkmirror.sources.schemas import EVENT_COLUMNS, PARTITION_COLUMN
@@ -274,3 +276,47 @@ def verify_final(
         F.col("rows_b").alias("keys_b"),
         F.when(F.col("status").isin("only_a", "only_b"), F.lit("count_diff")).otherwise(F.col("status")).alias("status"),
     )
+
+
+def column_drift(a: DataFrame, b: DataFrame, ts: str = "event_time") -> DataFrame:
+    """Columns that only one side has or that differ in type, and the days on which a column's values differ.
+
+    Returns column_name, p, rows_a, rows_b and status (``only_a``, ``only_b``, ``type_diff``,
+    ``value_diff``). Values are compared per UTC day of ``ts`` as multisets, by the sum of their
+    hashes, so each side is read once and reduced to one row per day.
+    """
+    types = [{f.name: f.dataType.simpleString() for f in side.schema.fields} for side in (a, b)]
+    shared = [c for c in types[0] if types[0][c] == types[1].get(c)]
+    structure = [(c, "only_a" if c not in types[1] else "type_diff") for c in types[0] if c not in shared]
+    structure += [(c, "only_b") for c in types[1] if c not in types[0]]
+
+    def per_day(df: DataFrame, side: str) -> DataFrame:
+        sums = [checksum_sum(row_hash(df, [c], "xxhash64")) for c in shared]
+        days = df.groupBy(day_partition(F.col(ts)).alias("p")).agg(F.count(F.lit(1)).alias("rows"), F.array(*sums).alias("sums"))
+        return days.select("p", F.struct("rows", "sums").alias(side))
+
+    days = per_day(a, "a").unionByName(per_day(b, "b"), allowMissingColumns=True)
+    days = days.groupBy("p").agg(F.max("a").alias("a"), F.max("b").alias("b"))
+    differ = [F.when(~F.col("a.sums")[i].eqNullSafe(F.col("b.sums")[i]), F.lit(c)) for i, c in enumerate(shared)]
+    rows = [F.coalesce(F.col(f"{side}.rows"), F.lit(0)).alias(f"rows_{side}") for side in "ab"]
+    values = days.select(F.explode(F.array_compact(F.array(*differ))).alias("column_name"), "p", *rows)
+    columns = a.sparkSession.createDataFrame(structure, "column_name string, status string")
+    return values.withColumn("status", F.lit("value_diff")).unionByName(columns, allowMissingColumns=True)
+
+
+def newer_rows(a: DataFrame, b: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """The newest rows per key of ``a`` that ``b`` lacks, unless ``b`` has a higher version of the key.
+
+    Equal rows count once; different rows may tie for the newest. ``reason`` says whether ``b`` had
+    no row of the key (``missing``), only lower versions (``stale``) or other contents (``content``).
+    Joins include the version, so the many versions of a hot key spread over tasks.
+    """
+    top = a.groupBy(*key).agg(F.max(version).alias(version))
+    newest = a.join(top, [*key, version], "left_semi").distinct()
+    held = b.select(*[F.col(c).alias(f"held_{c}") for c in a.columns])
+    equal = [F.col(c).eqNullSafe(F.col(f"held_{c}")) for c in a.columns]
+    absent = newest.join(held, reduce(and_, equal), "left_anti")
+    reached = absent.join(b.groupBy(*key).agg(F.max(version).alias("reached")), list(key), "left")
+    reason = F.when(F.col("reached").isNull(), "missing").when(F.col("reached") < F.col(version), "stale").otherwise("content")
+    due = reached.filter(F.col("reached").isNull() | (F.col("reached") <= F.col(version)))
+    return due.select(*a.columns, reason.alias("reason"))

@@ -7,11 +7,14 @@ backlog, replica lag, backup growth and chain health, schema drift and per-user
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmirror.functions.dates import MICROS_PER_SECOND, epoch_window_start, utc_hour
+from sparkmirror.functions.rows import with_running_total
 from sparkmirror.sources.workspace import shared_root
 
 
@@ -422,64 +425,113 @@ def quota_audit(queries: DataFrame, rules: DataFrame) -> DataFrame:
     return quota_breaches(quota_usage(once, rules))
 
 
-QUEUE_ACTIONS = ("accept", "delay", "reject")
+def pending_mutations(log: DataFrame, state: DataFrame) -> DataFrame:
+    """Per replica, the log entries other than appends past its latest applied seq, and how long they wait.
 
+    A shard has a few replicas, so each entry meets only those.
+    """
+    entries = log.filter(F.col("op") != "append").groupBy("shard", "seq").agg(
+        F.min("op").alias("op"),
+        F.min("p").alias("p"),
+        F.min("column_def").alias("column_def"),
+        F.min("committed_at").alias("committed_at"),
+    )
+    reports = latest_reports(state).withColumnRenamed("shard", "of_shard")
+    behind = (F.col("shard") == F.col("of_shard")) & (F.col("seq") > F.coalesce("applied_seq", F.lit(0)))
+    return entries.join(reports, behind).select(
+        "replica",
+        "shard",
+        "seq",
+        "op",
+        "p",
+        "column_def",
+        "committed_at",
+        seconds_between(F.col("committed_at"), F.col("reported_at")).alias("waiting_s"),
+    )
 
-def push_queue_caps(events: DataFrame, deliveries: DataFrame, delay_bytes: int, throw_bytes: int) -> DataFrame:
-    """Replay the sender-side push queue and the caps that would act on each insert.
 
-    A producer batch joins the queue when it is first ingested (``min(ingested_at)``) and leaves it
-    at its first delivery receipt; never-delivered batches stay queued. A batch's size is its
-    receipt's ``bytes``, or, while undelivered, its rows times the bytes per row of all delivered
-    batches. Each insert is judged by the bytes queued just before it (deliveries at the same
-    instant leave first): at or above ``throw_bytes`` it is rejected, at or above ``delay_bytes``
-    delayed, else accepted. Rejected rows stay in main and are still counted as queued, since
-    nothing is dropped here.
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end``; 0 when ``end`` comes first."""
+    return F.greatest((F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND, F.lit(0.0))
 
-    The running total is a two-level prefix sum: per hour, a window over that hour's events; across
-    hours, a window over one row per hour. No task ever sees the whole timeline.
+
+#: Log positions handled together when looking for the oldest entry a replica lacks.
+SEQS_PER_BLOCK = 100_000
+
+
+def replica_staleness(log: DataFrame, state: DataFrame, replica_suffix: str = "-ext-1") -> DataFrame:
+    """``age_s`` per progress report: the age of the oldest entry committed by then and not applied.
+
+    That entry is the least ``committed_at`` past the applied seq, or none if even that lies after
+    the report. It is found by running minima within blocks of seqs and across one row per block.
     """
-    batches = events.groupBy("batch_id").agg(
-        F.min("ingested_at").alias("inserted_at"), F.count_distinct("row_no").alias("rows")
-    )
-    first = deliveries.groupBy("batch_id").agg(
-        F.min_by("bytes", F.struct("delivered_at", "attempt")).alias("receipt_bytes"),
-        F.min("delivered_at").alias("delivered_at"),
-    )
-    sized = batches.join(first, "batch_id", "left")
-    ratio = sized.filter(F.col("receipt_bytes").isNotNull()).agg(
-        (F.sum("receipt_bytes") / F.sum("rows")).alias("bytes_per_row")
-    )
-    sized = sized.withColumn(
-        "bytes",
-        F.coalesce(F.col("receipt_bytes"), F.round(F.col("rows") * ratio.scalar())).cast("bigint"),
-    )
-    ins = sized.select("batch_id", F.col("inserted_at").alias("t"), F.lit(1).alias("k"), F.col("bytes").alias("delta"))
-    outs = sized.filter(F.col("delivered_at").isNotNull()).select(
-        "batch_id", F.col("delivered_at").alias("t"), F.lit(0).alias("k"), (-F.col("bytes")).alias("delta")
-    )
-    ev = ins.unionByName(outs).withColumn("hour", F.date_trunc("hour", F.col("t")))
-    within = Window.partitionBy("hour").orderBy("t", "k", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("before_in_hour", F.coalesce(F.sum("delta").over(within), F.lit(0)))
-    hours = ev.groupBy("hour").agg(F.sum("delta").alias("hour_delta"))
-    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.withColumn("offset", F.coalesce(F.sum("hour_delta").over(earlier), F.lit(0)))
-    level = ev.filter(F.col("k") == 1).join(hours.select("hour", "offset"), "hour").select(
-        "batch_id", (F.col("offset") + F.col("before_in_hour")).cast("bigint").alias("queued_bytes")
-    )
-    action = (
-        F.when(F.col("queued_bytes") >= throw_bytes, F.lit("reject"))
-        .when(F.col("queued_bytes") >= delay_bytes, F.lit("delay"))
-        .otherwise(F.lit("accept"))
-    )
-    out = sized.join(level, "batch_id")
-    return out.select(
-        "batch_id",
-        "inserted_at",
-        "rows",
-        "bytes",
-        "queued_bytes",
-        action.alias("action"),
-        "delivered_at",
-        (F.unix_seconds("delivered_at") - F.unix_seconds("inserted_at")).cast("bigint").alias("wait_s"),
+    entries = log.groupBy("shard", "seq").agg(F.min("committed_at").alias("committed_at"))
+    reports = state.filter(F.col("replica").endswith(replica_suffix) & F.col("applied_seq").isNotNull()).distinct()
+    points = entries.withColumn("reported_at", F.lit(None).cast("timestamp")).unionByName(
+        reports.select("shard", F.col("applied_seq").alias("seq"), F.lit(None).cast("timestamp").alias("committed_at"), "reported_at")
+    )
+    points = points.withColumn("block", F.floor(F.col("seq") / SEQS_PER_BLOCK))
+    past = Window.partitionBy("shard", "block").orderBy(F.desc("seq")).rangeBetween(Window.unboundedPreceding, -1)
+    blocks = points.groupBy(F.col("shard").alias("of_shard"), F.col("block").alias("of_block")).agg(
+        F.min("committed_at").alias("oldest")
+    )
+    later = Window.partitionBy("of_shard").orderBy(F.desc("of_block")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("later", F.min("oldest").over(later))
+    found = points.withColumn("in_block", F.min("committed_at").over(past)).filter(F.col("reported_at").isNotNull())
+    found = found.join(blocks, (F.col("shard") == F.col("of_shard")) & (F.col("block") == F.col("of_block")))
+    oldest = F.least("in_block", "later")
+    return found.select(F.coalesce(seconds_between(oldest, F.col("reported_at")), F.lit(0.0)).alias("age_s"))
+
+
+def push_staleness(events: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``age_s`` per delivered batch: from its first ingestion on main to its first delivery."""
+    sent = events.groupBy("batch_id").agg(F.min("ingested_at").alias("sent_at"))
+    received = deliveries.groupBy("batch_id").agg(F.min("delivered_at").alias("received_at"))
+    return sent.join(received, "batch_id").select(seconds_between(F.col("sent_at"), F.col("received_at")).alias("age_s"))
+
+
+def backup_staleness(log: DataFrame) -> DataFrame:
+    """``age_s`` per good backup but a shard's first: the time since the good backup before it."""
+    before = F.lag("created_at").over(Window.partitionBy("shard").orderBy("created_at", "backup_id"))
+    gaps = _backups(log).filter("ok").withColumn("before", before).filter(F.col("before").isNotNull())
+    return gaps.select(seconds_between(F.col("before"), F.col("created_at")).alias("age_s"))
+
+
+def freshness(samples: Mapping[str, DataFrame]) -> DataFrame:
+    """Per mechanism: number, mean and maximum of its samples (``age_s``); one row even without samples."""
+    rows = [
+        df.agg(
+            F.lit(name).alias("mechanism"),
+            F.count(F.lit(1)).alias("samples"),
+            F.avg("age_s").alias("avg_s"),
+            F.max("age_s").alias("max_s"),
+        )
+        for name, df in samples.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def latency_by_concurrency(queries: DataFrame) -> DataFrame:
+    """Query durations by the number of other queries running when each one started.
+
+    Repeated query ids count once and queries without a duration not at all. A query runs from its
+    start up to, not including, its end. ``slowdown`` relates the mean duration to that of queries
+    that started alone.
+    """
+    once = queries.dropDuplicates(["query_id"]).filter(F.col("duration_s").isNotNull())
+    length = F.round(F.col("duration_s") * MICROS_PER_SECOND).cast("bigint")
+    once = once.select(F.unix_micros("ts").alias("start"), length.alias("length"), "duration_s")
+    runs = (F.col("length") > 0).cast("bigint")
+    starts = once.select(F.col("start").alias("at"), runs.alias("change"))
+    ends = once.filter("length > 0").select((F.col("start") + F.col("length")).alias("at"), F.lit(-1).cast("bigint").alias("change"))
+    changes = starts.unionByName(ends).groupBy("at").agg(F.sum("change").alias("change"))
+    running = with_running_total(changes, "at", [], "change", "running").select("at", "running")
+    measured = once.join(running, F.col("start") == F.col("at")).withColumn("concurrent", F.col("running") - runs)
+    levels = measured.groupBy("concurrent").agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.avg("duration_s").alias("avg_duration_s"),
+        F.max("duration_s").alias("max_duration_s"),
     )
+    # One row per level of concurrency is left.
+    alone = F.max(F.when(F.col("concurrent") == 0, F.col("avg_duration_s"))).over(Window.partitionBy())
+    return levels.withColumn("slowdown", F.try_divide("avg_duration_s", alone))

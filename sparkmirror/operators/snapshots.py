@@ -331,6 +331,12 @@ def mismatches(restored: DataFrame, manifest: DataFrame, table_name: str, partit
     return bad.select(F.coalesce("p", "wp").alias("p"), "row_count", "w_rows").collect()
 
 
+def restore_definition(spark: SparkSession, root: str, backup_id: str, table_name: str, location: str) -> Table:
+    """New empty table at ``location`` with the columns, defaults and layout of the backed-up table."""
+    stored = stored_definition(spark, root, backup_id, table_name)
+    return Table.create(spark, location, stored.schema, stored.partition_col, stored.sort_key, stored.properties)
+
+
 def restore(spark: SparkSession, root: str, backup_id: str, table_name: str, location: str) -> Table:
     """Restore ``table_name`` into a new table at ``location``, created from the stored definition.
 
@@ -338,8 +344,7 @@ def restore(spark: SparkSession, root: str, backup_id: str, table_name: str, loc
     before any partition becomes visible; on a mismatch the staging is removed, the table stays
     empty and the call raises.
     """
-    definition = stored_definition(spark, root, backup_id, table_name)
-    dst = Table.create(spark, location, definition.schema, definition.partition_col, definition.sort_key, definition.properties)
+    dst = restore_definition(spark, root, backup_id, table_name, location)
     rows = read_backup(spark, root, backup_id, table_name)
     if dst.partition_col is None:
         dst.overwrite(rows)

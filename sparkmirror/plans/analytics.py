@@ -181,3 +181,22 @@ def profile_country_history(spark: SparkSession, base_dir: str) -> DataFrame:
     once = once.select(*PROFILE_COLUMNS, F.col("_first")[analytics.ROW_FILE].alias("_f"), F.col("_first")[analytics.ROW_INDEX].alias("_i"))
     periods = analytics.value_periods(once, list(PROFILE_KEY), ["version", "_f", "_i"], "country", "version")
     return periods.select("app_id", "user_id", "from_version", "to_version", "country", "versions", "is_current")
+
+
+# Periods of one country per key; equal rows count once.
+PROFILE_COUNTRY_HISTORY_HOT_KEY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM profile_replica),
+c AS (SELECT *, row_number() OVER w AS n, lag(country) OVER w IS DISTINCT FROM country AS changed FROM r
+      WINDOW w AS (PARTITION BY app_id, user_id ORDER BY version, last_seen, country)),
+g AS (SELECT *, sum(changed::INT) OVER (PARTITION BY app_id, user_id ORDER BY n) AS period_no FROM c)
+SELECT app_id, user_id, period_no, any_value(country) AS country, min(version) AS from_version, max(version) AS to_version,
+       count(*) AS versions, period_no = max(period_no) OVER (PARTITION BY app_id, user_id) AS is_current
+FROM g GROUP BY app_id, user_id, period_no
+"""
+
+
+def profile_country_history_hot_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numbered country periods of ext's profiles, which were never merged: one key holds a third of the rows."""
+    once = read_source(spark, base_dir, "profile_replica").distinct()
+    periods = analytics.value_periods(once, PROFILE_KEY, ["version", "last_seen", "country"], "country", "version")
+    return periods.select("app_id", "user_id", "period_no", "country", "from_version", "to_version", "versions", "is_current")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sparkmirror.operators import reconcile
 from sparkmirror.plans import duckdb_sql as dq
 from sparkmirror.sources import workspace
-from sparkmirror.sources.catalog import read_events, read_source, stored_columns
-from sparkmirror.sources.schemas import EVENT_COLUMNS, EVENT_SORT_KEY
+from sparkmirror.sources.catalog import read_events, read_source, source_path, stored_columns
+from sparkmirror.sources.schemas import EVENT_COLUMNS, EVENT_SORT_KEY, PROFILE_COLUMNS, PROFILE_KEY
 from sparkmirror.sources.tables import Table, write_table
 
 # Per day partition of telemetry: row count and order-free checksum.
@@ -112,7 +112,6 @@ def deliver_missing(spark: SparkSession, src: DataFrame, dst: Table, delivery_di
     return delivery.read()
 
 
-
 # Per day, the distinct rows whose copy counts differ between main and ext.
 REPLICA_ROW_DIFF_SQL = f"""
 WITH t AS (
@@ -138,3 +137,33 @@ def replica_row_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     diff = reconcile.row_diff(a, b)
     side = F.when(F.col("side") == "a", F.lit("main")).otherwise(F.lit("ext"))
     return diff.select(F.col("p").cast("int"), side.alias("side"), "surplus", *EVENT_COLUMNS)
+
+
+def column_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns that main's and ext's files do not share, and the days on which a shared column's values differ."""
+    main, ext = (spark.read.parquet(source_path(base_dir, name)) for name in ("telemetry", "telemetry_replica"))
+    return reconcile.column_drift(main, ext)
+
+
+_PROFILE_COLUMNS = ", ".join(PROFILE_COLUMNS)
+
+# Main's newest profile rows that ext lacks, unless ext is ahead.
+REPAIR_PROFILE_COPY_SQL = f"""
+WITH m AS (SELECT DISTINCT {_PROFILE_COLUMNS} FROM profile_versions
+           QUALIFY version = max(version) OVER (PARTITION BY app_id, user_id)),
+d AS (SELECT * FROM m EXCEPT SELECT {_PROFILE_COLUMNS} FROM profile_replica),
+e AS (SELECT app_id, user_id, max(version) AS v FROM profile_replica GROUP BY ALL)
+SELECT {", ".join("d." + c for c in PROFILE_COLUMNS)},
+       CASE WHEN v IS NULL THEN 'missing' WHEN v < version THEN 'stale' ELSE 'content' END AS reason
+FROM d LEFT JOIN e ON d.app_id = e.app_id AND d.user_id = e.user_id WHERE v IS NULL OR v <= version
+"""
+
+
+def repair_profile_copy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append to ext's profiles the newest rows of main that it lacks; returns them with the reason."""
+    main = read_source(spark, base_dir, "profile_versions")
+    root = workspace.new_folder(spark, "repair-profiles")
+    ext = write_table(read_source(spark, base_dir, "profile_replica"), f"{root}/ext_profiles", None, PROFILE_KEY)
+    due = workspace.saved(reconcile.newer_rows(main, ext.read(), PROFILE_KEY, "version"), "profile-delivery")
+    ext.append(due.drop("reason"))
+    return due

@@ -237,33 +237,66 @@ def quota_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.quota_audit(read_source(spark, base_dir, "query_log"), read_source(spark, base_dir, "quota_rules"))
 
 
-# Queue caps of the sender: inserts wait above the first, fail above the second (bytes queued).
-QUEUE_DELAY_BYTES = 10_000
-QUEUE_THROW_BYTES = 100_000
-
-# Each producer batch with the bytes queued in front of it and what the caps do to it.
-PUSH_QUEUE_BYTE_CAPS_SQL = f"""
-WITH b AS (SELECT batch_id, min(ingested_at) AS inserted_at, count(DISTINCT row_no) AS rows FROM telemetry GROUP BY 1),
-d AS (SELECT batch_id, arg_min(bytes, (delivered_at, attempt)) AS receipt_bytes, min(delivered_at) AS delivered_at
-      FROM deliveries GROUP BY 1),
-s0 AS (SELECT b.*, d.receipt_bytes, d.delivered_at FROM b LEFT JOIN d USING (batch_id)),
-r AS (SELECT sum(receipt_bytes) / sum(rows) AS bpr FROM s0 WHERE receipt_bytes IS NOT NULL),
-s AS (SELECT s0.*, CAST(coalesce(receipt_bytes, round(rows * r.bpr)) AS BIGINT) AS bytes FROM s0, r),
-ev AS (SELECT batch_id, inserted_at AS t, 1 AS k, bytes AS delta FROM s
-       UNION ALL SELECT batch_id, delivered_at, 0, -bytes FROM s WHERE delivered_at IS NOT NULL),
-lv AS (SELECT batch_id, k, coalesce(sum(delta) OVER (ORDER BY t, k, batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS q FROM ev)
-SELECT s.batch_id, s.inserted_at, s.rows, s.bytes, CAST(lv.q AS BIGINT) AS queued_bytes,
-       CASE WHEN lv.q >= {QUEUE_THROW_BYTES} THEN 'reject' WHEN lv.q >= {QUEUE_DELAY_BYTES} THEN 'delay' ELSE 'accept' END AS action,
-       s.delivered_at, CAST(floor(epoch(s.delivered_at)) - floor(epoch(s.inserted_at)) AS BIGINT) AS wait_s
-FROM s JOIN lv ON lv.batch_id = s.batch_id AND lv.k = 1
+# Changes other than appends that a replica's latest report does not cover.
+PENDING_MUTATIONS_SQL = """
+WITH e AS (SELECT shard, seq, min(op) AS op, min(p) AS p, min(column_def) AS column_def, min(committed_at) AS committed_at
+           FROM change_log WHERE op <> 'append' GROUP BY ALL),
+r AS (SELECT * FROM replica_state QUALIFY row_number() OVER (
+        PARTITION BY replica ORDER BY reported_at DESC, coalesce(applied_seq, -1) DESC) = 1)
+SELECT replica, e.shard, seq, op, p, column_def, committed_at,
+       greatest((epoch_us(reported_at) - epoch_us(committed_at)) / 1e6, 0) AS waiting_s
+FROM e JOIN r ON e.shard = r.shard AND e.seq > coalesce(r.applied_seq, 0)
 """
 
 
-def push_queue_byte_caps(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The push queue in front of each producer batch and whether the byte caps delay or reject it."""
-    return reports.push_queue_caps(
-        read_source(spark, base_dir, "telemetry"),
-        read_source(spark, base_dir, "deliveries"),
-        QUEUE_DELAY_BYTES,
-        QUEUE_THROW_BYTES,
+def pending_mutations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewritten or dropped days and added columns that each replica has yet to apply."""
+    return reports.pending_mutations(read_source(spark, base_dir, "change_log"), read_source(spark, base_dir, "replica_state"))
+
+
+# Age of ext's data in seconds under each way of copying it.
+FRESHNESS_BY_MECHANISM_SQL = """
+WITH e AS (SELECT DISTINCT shard, seq, committed_at FROM change_log),
+replica AS (
+  SELECT coalesce((SELECT epoch_us(r.reported_at) - epoch_us(min(committed_at)) FROM e
+                   WHERE e.shard = r.shard AND e.seq > r.applied_seq AND committed_at <= r.reported_at), 0) / 1e6 AS s
+  FROM (SELECT DISTINCT * FROM replica_state) r WHERE replica LIKE '%-ext-1' AND applied_seq IS NOT NULL),
+push AS (
+  SELECT greatest(epoch_us(d.t) - epoch_us(b.t), 0) / 1e6 AS s
+  FROM (SELECT batch_id, min(ingested_at) AS t FROM telemetry GROUP BY 1) b
+  JOIN (SELECT batch_id, min(delivered_at) AS t FROM deliveries GROUP BY 1) d USING (batch_id)),
+good AS (SELECT backup_id, min(shard) AS shard, min(created_at) AS t FROM backup_log GROUP BY 1 HAVING bool_and(status = 'ok')),
+backup AS (
+  SELECT (epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY shard ORDER BY t, backup_id))) / 1e6 AS s FROM good)
+SELECT 'replica' AS mechanism, count(s) AS samples, avg(s) AS avg_s, max(s) AS max_s FROM replica
+UNION ALL SELECT 'push', count(s), avg(s), max(s) FROM push
+UNION ALL SELECT 'backup', count(s), avg(s), max(s) FROM backup
+"""
+
+
+def freshness_by_mechanism(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How old ext's data is when it comes by replica, push or backup: samples, mean and maximum seconds."""
+    source = {n: read_source(spark, base_dir, n) for n in ("change_log", "replica_state", "telemetry", "deliveries", "backup_log")}
+    return reports.freshness(
+        {
+            "replica": reports.replica_staleness(source["change_log"], source["replica_state"]),
+            "push": reports.push_staleness(source["telemetry"], source["deliveries"]),
+            "backup": reports.backup_staleness(source["backup_log"]),
+        }
     )
+
+
+# Durations by the number of other queries that run when a query starts.
+LATENCY_BY_CONCURRENCY_SQL = """
+WITH q AS (SELECT DISTINCT ON (query_id) query_id, epoch_us(ts) AS a, CAST(round(duration_s * 1000000) AS BIGINT) AS n, duration_s
+           FROM query_log WHERE duration_s IS NOT NULL),
+c AS (SELECT q.query_id, any_value(q.duration_s) AS d, count(o.query_id) AS concurrent
+      FROM q LEFT JOIN q o ON o.a <= q.a AND o.a + o.n > q.a AND o.query_id <> q.query_id GROUP BY 1),
+l AS (SELECT concurrent, count(*) AS queries, avg(d) AS avg_duration_s, max(d) AS max_duration_s FROM c GROUP BY 1)
+SELECT *, avg_duration_s / nullif((SELECT avg_duration_s FROM l WHERE concurrent = 0), 0) AS slowdown FROM l
+"""
+
+
+def latency_by_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much longer queries on ext take the more others run at the same time."""
+    return reports.latency_by_concurrency(read_source(spark, base_dir, "query_log"))

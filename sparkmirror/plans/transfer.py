@@ -6,7 +6,10 @@ partitions onto it from main by fetch and attach.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkmirror.operators import transfer
 from sparkmirror.plans import duckdb_sql as dq
@@ -70,3 +73,31 @@ def repair_and_verify(spark: SparkSession, base_dir: str) -> DataFrame:
     root = workspace.new_folder(spark, "repair_and_verify")
     dst = replica_table(spark, base_dir, root)
     return transfer.repair(read_events(spark, base_dir), dst, f"{root}/delivery")
+
+
+# Days to refresh by name: six weeks, a day after main's span and one that never was.
+NAMED_DAYS = (
+    *(int((dt.date(2024, 1, 5) + dt.timedelta(days=i)).strftime("%Y%m%d")) for i in range(42)),
+    20240302,
+    19990101,
+)
+
+# Named days take main's rows unless they match already; the others keep theirs.
+REFRESH_PARTITIONS_EXPLICIT_SQL = f"""
+WITH v AS ({VERIFY_PARTITION_CONSISTENCY_SQL}),
+n AS (SELECT unnest({list(NAMED_DAYS)}) AS p)
+SELECT coalesce(v.p, n.p) AS p, coalesce(rows_b, 0) AS rows_before,
+       CASE WHEN n.p IS NULL THEN rows_b ELSE coalesce(rows_a, 0) END AS rows_after,
+       CASE WHEN n.p IS NULL THEN 'not_listed' WHEN coalesce(status, 'match') = 'match' THEN 'unchanged' ELSE 'refreshed' END AS status
+FROM v FULL JOIN n ON v.p = n.p
+"""
+
+
+def refresh_partitions_explicit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh named days of ext's copy from main; reports these and, as not listed, all other days."""
+    dst = replica_table(spark, base_dir, workspace.new_folder(spark, "refresh_partitions_explicit"))
+    src = read_events(spark, base_dir)
+    refreshed = transfer.refresh_partitions(src, dst, NAMED_DAYS)
+    present = src.select("p", F.lit(0).alias("n")).unionByName(dst.read().select("p", F.lit(1).alias("n")))
+    others = present.filter(~F.col("p").isin(*NAMED_DAYS)).groupBy("p").agg(F.sum("n").alias("rows_before"))
+    return refreshed.unionByName(others.select("p", "rows_before", F.col("rows_before").alias("rows_after"), F.lit("not_listed").alias("status")))

@@ -156,6 +156,7 @@ SOURCE_SCHEMAS = {
     "telemetry_replica": EVENT_SCHEMA,
     "deliveries": DELIVERY_SCHEMA,
     "profile_versions": PROFILE_SCHEMA,
+    "profile_replica": PROFILE_SCHEMA,
     "change_log": CHANGE_LOG_SCHEMA,
     "replica_state": REPLICA_STATE_SCHEMA,
     "backup_log": BACKUP_LOG_SCHEMA,

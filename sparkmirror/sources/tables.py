@@ -66,6 +66,11 @@ def with_default(f: T.StructField, value) -> T.StructField:
     return T.StructField(f.name, f.dataType, f.nullable, meta)
 
 
+def with_computed_default(f: T.StructField, expression: str) -> T.StructField:
+    """Copy of ``f`` whose default is an SQL expression, evaluated once per insert (``current_timestamp()``)."""
+    return T.StructField(f.name, f.dataType, f.nullable, {**(f.metadata or {}), "CURRENT_DEFAULT": expression})
+
+
 def default_column(f: T.StructField) -> Column:
     """Column holding the declared default of ``f`` (null when it declares none)."""
     lit = (f.metadata or {}).get("CURRENT_DEFAULT")

@@ -13,6 +13,7 @@ TABLES = (
     "telemetry_replica",
     "deliveries",
     "profile_versions",
+    "profile_replica",
     "change_log",
     "replica_state",
     "backup_log",

@@ -21,7 +21,9 @@ CASES = [
     (P.schema_drift_by_shard, P.SCHEMA_DRIFT_BY_SHARD_SQL),
     (P.query_usage_by_user_hour, P.QUERY_USAGE_BY_USER_HOUR_SQL),
     (P.quota_audit, P.QUOTA_AUDIT_SQL),
-    (P.push_queue_byte_caps, P.PUSH_QUEUE_BYTE_CAPS_SQL),
+    (P.pending_mutations, P.PENDING_MUTATIONS_SQL),
+    (P.freshness_by_mechanism, P.FRESHNESS_BY_MECHANISM_SQL),
+    (P.latency_by_concurrency, P.LATENCY_BY_CONCURRENCY_SQL),
 ]
 
 
@@ -37,15 +39,6 @@ def test_odd_rows_match_reference_sql(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
 
 
-def test_queue_caps_at_larger_scale_delay_some_inserts(spark, data_root_dir):
-    from comparing import duck
-
-    big = f"{data_root_dir}/sf0.1"
-    out = P.push_queue_byte_caps(spark, big)
-    assert_same(out, duck(big), P.PUSH_QUEUE_BYTE_CAPS_SQL)
-    assert out.filter("action = 'delay'").count() > 0
-
-
 def test_outage_windows_across_bucket_blocks_match_brute_force(spark):
     import datetime as dt
     import random
