@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import ahocorasick
 import numpy as np
@@ -52,14 +52,20 @@ class ByteBpe(WordwiseEncoder):
         super().__init__(LEADING, pattern)
         self.ranks = ranks
         self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
-        self.found = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self.tokens[rank] = token
-            self.found.add_word(token.decode("latin-1"), (len(token), rank))
-        self.found.make_automaton()
         self.around = Edges(self.edges)
         self.pairs: dict[tuple[int, int], bool] = {}
 
+    @cached_property
+    def found(self) -> ahocorasick.Automaton:
+        """Finds all tokens in a text. Only encoding needs it, so workers that decode never build it."""
+        automaton = ahocorasick.Automaton()
+        for token, rank in self.ranks.items():
+            automaton.add_word(token.decode("latin-1"), (len(token), rank))
+        automaton.make_automaton()
+        return automaton
+
     def merge(self, piece: str) -> bytes:
         return b"".join([i.to_bytes(4, "little") for i in self.piece(piece.encode())])
 
