@@ -3,21 +3,25 @@
 How far a line spreads is the number of distinct sites that carry it. A HyperLogLog sketch per line
 keeps that number in bounded memory and merges across tasks, however often a line occurs. Sketches
 err by a few per cent, so lines estimated near the threshold are counted exactly before deciding.
+
+The lines of a document that many sites copied spread as far, but they are its text. They always have the
+same neighbours, while a notice stands between ever other ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmirror.llm.components import saved
 from sparkmirror.llm.corpus import documents
 
 #: A line on this many sites is boilerplate.
 SITES = 10
 #: Shorter lines are too common by chance to tell.
 LEAST_CHARS = 20
-#: A document that is mostly repeated lines is a copy, which duplicate removal handles as a whole.
-MOST_REMOVED = 0.5
+#: Neighbouring lines are told apart by so many words next to the line, which edits elsewhere leave alone.
+NEIGHBOUR_WORDS = 3
 
 #: Sketches of 2**12 registers have a standard error of 1.6 %; five of them are checked exactly.
 SKETCH_BITS = 12
@@ -29,13 +33,23 @@ def line_hash(line: Column) -> Column:
 
 
 def lines_of(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """doc_id, text_hash, site, position, chars and line (a hash) of each long enough line of ``docs``."""
-    split = F.posexplode(F.split("text", "\n")).alias("position", "content")
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("source").alias("site"), split)
-    lines = lines.filter(F.length(F.trim("content")) >= least_chars)
-    return lines.select(
-        "doc_id", "text_hash", "site", "position", F.length("content").alias("chars"), line_hash(F.col("content")).alias("line")
-    )
+    """doc_id, text_hash, site, place, position, line (a hash), before and after of each long enough line of ``docs``.
+
+    ``position`` counts all lines, ``place`` those that are not blank. ``before`` and ``after`` are hashes of
+    the words next to the line, null at the ends of the text.
+    """
+    split = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("position"), F.trim(line).alias("content")))
+    filled = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("source").alias("site"), split.alias("own"))
+    filled = filled.withColumn("own", F.filter("own", lambda line: line["content"] != ""))
+    last = F.concat(F.array(F.lit(None).cast("string")), F.col("own.content")).alias("last")
+    following = F.slice("own.content", 2, F.size("own")).alias("next")
+    # The longest array, last, has one entry more than there are lines; the filter drops it.
+    lines = filled.select("doc_id", "text_hash", "site", F.posexplode(F.arrays_zip("own", last, following)).alias("place", "at"))
+    lines = lines.filter(F.length("at.own.content") >= least_chars)
+    before = F.when(F.col("at.last").isNotNull(), F.xxhash64(F.substring_index("at.last", " ", -NEIGHBOUR_WORDS)))
+    after = F.when(F.col("at.next").isNotNull(), F.xxhash64(F.substring_index("at.next", " ", NEIGHBOUR_WORDS)))
+    line = line_hash(F.col("at.own.content")).alias("line")
+    return lines.select("doc_id", "text_hash", "site", "place", "at.own.position", line, before.alias("before"), after.alias("after"))
 
 
 def widespread_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
@@ -49,38 +63,66 @@ def widespread_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
     return certain.unionByName(exact.select("spread_line"))
 
 
-def without_boilerplate(
-    docs: DataFrame, sites: int = SITES, least_chars: int = LEAST_CHARS, most_removed: float = MOST_REMOVED
-) -> DataFrame:
+def varied_neighbours(found: DataFrame, sites: int = SITES) -> DataFrame:
+    """For each line of ``found``, whether the lines before it and those after it vary: of_line, varies_before, varies_after.
+
+    They vary if there are at least half as many as ``sites`` (a notice may stand first in some texts and
+    last in others) and none of them has half of the texts. Equal texts count once.
+    """
+    sides = F.explode(F.create_map(F.lit("before"), F.col("before"), F.lit("after"), F.col("after"))).alias("side", "words")
+    texts = found.select("line", "text_hash", sides).distinct().groupBy("line", "side", "words").agg(F.count(F.lit(1)).alias("n"))
+
+    def varies(side: str) -> Column:
+        known = F.when((F.col("side") == side) & F.col("words").isNotNull(), F.col("n"))
+        return F.coalesce((2 * F.count(known) >= sites) & (2 * F.max(known) < F.sum(known)), F.lit(False)).alias(f"varies_{side}")
+
+    return texts.groupBy(F.col("line").alias("of_line")).agg(varies("before"), varies("after"))
+
+
+def notice_lines(found: DataFrame, sites: int = SITES) -> DataFrame:
+    """Hashes (``notice``) of the widespread lines ``found`` that are no part of a copied document.
+
+    Inner lines of a notice have the same neighbours everywhere, too. Lines that always follow each other are
+    therefore one block, and a block is a notice if what stands before or after any of its lines varies.
+    """
+    lines = found.join(varied_neighbours(found, sites), F.col("line") == F.col("of_line"))
+    # Ranges of places, not of rows: a document's repeated rows have the same places.
+    in_text = Window.partitionBy("doc_id", "text_hash").orderBy("place")
+    open_end = F.bool_or("varies_after").over(in_text.rangeBetween(-1, -1))
+    first = F.when(F.col("varies_before") | F.coalesce(open_end, F.lit(True)), 1).otherwise(0)
+    lines = lines.withColumn("first", first).withColumn("block", F.sum("first").over(in_text))
+    of_block = Window.partitionBy("doc_id", "text_hash", "block")
+    lines = lines.withColumn("varies", F.bool_or(F.col("varies_before") | F.col("varies_after")).over(of_block))
+    return lines.filter("varies").select(F.col("line").alias("notice")).distinct()
+
+
+def without_boilerplate(docs: DataFrame, sites: int = SITES, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``docs`` (with doc_id, text, source) without the lines that ``sites`` distinct sources repeat.
 
-    Columns and rows stay as they are, but for the text, and n_chars if there is one. A text of which
-    more than ``most_removed`` would go stays whole. Null and empty texts stay. Lines are compared
-    without blanks around them, by a 64-bit hash.
+    Columns and rows stay as they are, but for the text, and n_chars if there is one. Lines of copied
+    documents stay; notices go whatever share of a text they are, so a text of nothing else becomes empty.
+    Null and empty texts stay. Lines are compared without blanks around them, by a 64-bit hash.
 
     Only hashes and positions of lines are shuffled to find the lines; a document's text moves once.
     """
     lines = lines_of(docs, least_chars)
     found = lines.join(widespread_lines(lines, sites), F.col("line") == F.col("spread_line"))
+    found = saved(found.drop("site", "spread_line"), "widespread-lines")
+    cut = found.join(notice_lines(found, sites), F.col("line") == F.col("notice"))
     # Repeated rows of one document name the same positions; the set holds them once.
-    of_doc = found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("position", "chars")).alias("found"))
-    removed = of_doc.select(
-        F.col("doc_id").alias("of_doc"),
-        F.col("text_hash").alias("of_text"),
-        F.col("found.position").alias("positions"),
-        F.aggregate("found", F.lit(0), lambda total, line: total + line["chars"]).alias("chars"),
+    removed = cut.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text")).agg(
+        F.collect_set("position").alias("positions")
     )
     # The whole row is one column, so none of its columns can clash with the joined ones.
     rows = docs.select(F.struct("*").alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("row.text") == F.col("of_text"))
     joined = rows.join(removed, same, "left")
-    whole = F.col("row.text")
+    whole, is_cut = F.col("row.text"), F.col("positions").isNotNull()
     kept = F.filter(F.split(whole, "\n"), lambda line, at: ~F.array_contains("positions", at))
-    cut = F.col("positions").isNotNull() & (F.col("chars") <= most_removed * F.length(whole))
-    joined = joined.withColumn("cut", cut).withColumn("kept", F.when(cut, F.array_join(kept, "\n")).otherwise(whole))
+    joined = joined.withColumn("kept", F.when(is_cut, F.array_join(kept, "\n")).otherwise(whole))
     changed = {"text": F.col("kept")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("cut"), F.length("kept")).otherwise(F.col("row.n_chars"))
+        changed["n_chars"] = F.when(is_cut, F.length("kept")).otherwise(F.col("row.n_chars"))
     return joined.select(*[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns])
 
 

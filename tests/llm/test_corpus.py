@@ -134,7 +134,22 @@ def test_lines_of_many_sites_go_and_others_stay(spark):
     texts += [notice, None, "", f" {notice} \n{prose(77, 30)}"]
     cleaned = boilerplate.without_boilerplate(frame(spark, texts)).orderBy("doc_id").collect()
     for row, text in zip(cleaned, texts, strict=True):
-        alone = text == notice  # a text of nothing else stays whole
-        expected = text if not text or alone else "\n".join(x for x in text.split("\n") if x.strip() != notice)
+        expected = text and "\n".join(x for x in text.split("\n") if x.strip() != notice)
         assert row.text == expected and row.n_chars == len(expected or "")
     assert cleaned[0].line == "y" and boilerplate.without_boilerplate(frame(spark, [])).count() == 0
+
+
+def test_long_notices_go_and_copied_documents_stay(spark):
+    notice = [f"Made-up licence, clause {i}: {prose(500 + i, 20)}" for i in range(5)]
+    copied = [prose(600 + i, 25) for i in range(4)]
+    own = [prose(i, 12) for i in range(12)]
+    texts = ["\n".join([*notice, text] if i % 2 else [text, "", *notice]) for i, text in enumerate(own)]
+    for i in range(24):  # every other copy has one word replaced, each time in another line
+        lines = list(copied)
+        if i % 2:
+            words = lines[i // 2 % 4].split()
+            words[5 + i // 2] = f"edit{i}"
+            lines[i // 2 % 4] = " ".join(words)
+        texts.append("\n".join([*lines, *(notice if i < 3 else [])]))
+    cleaned = boilerplate.without_boilerplate(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in cleaned] == ["\n".join(x for x in t.split("\n") if x not in notice) for t in texts]
