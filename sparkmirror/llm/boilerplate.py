@@ -5,7 +5,8 @@ keeps that number in bounded memory and merges across tasks, however often a lin
 err by a few per cent, so lines estimated near the threshold are counted exactly before deciding.
 
 The lines of a document that many sites copied spread as far, but they are its text. They always have the
-same neighbours, while a notice stands between ever other ones.
+same neighbours, while a notice stands between ever other ones. Short lines of common words can also meet
+on many sites by chance; how often is estimated from the frequencies of their words.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from sparkmirror.llm.corpus import documents
 
 #: A line on this many sites is boilerplate.
 SITES = 10
-#: Shorter lines are too common by chance to tell.
-LEAST_CHARS = 20
+#: Shorter lines may spread by chance.
+SHORT_CHARS = 20
+#: Chance explains up to so many times the expected number, since words keep to languages and topics.
+CHANCE = 10
 #: Neighbouring lines are told apart by so many words next to the line, which edits elsewhere leave alone.
 NEIGHBOUR_WORDS = 3
 
@@ -32,11 +35,29 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def lines_of(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """doc_id, text_hash, site, place, position, line (a hash), before and after of each long enough line of ``docs``.
+def words_in(text: Column) -> Column:
+    """Runs of letters and digits in lower case; ends of the text that are none give empty ones."""
+    return F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
+
+
+def length_key(line: Column) -> Column:
+    """Stands for all short lines of as many words among the counted words; its blank tells it from them."""
+    return F.concat(F.lit(" "), F.size(F.array_remove(words_in(line), "")).cast("string"))
+
+
+def all_parts(docs: DataFrame, short_chars: int = SHORT_CHARS) -> DataFrame:
+    """Every word of ``docs`` and the length key of every short line: any_part."""
+    words = docs.select(F.explode(words_in(F.col("text"))).alias("any_part")).filter("any_part != ''")
+    short = docs.select(F.explode(F.split("text", "\n")).alias("content")).select(F.trim("content").alias("content"))
+    short = short.filter((F.col("content") != "") & (F.length("content") < short_chars))
+    return words.unionByName(short.select(length_key(F.col("content")).alias("any_part")))
+
+
+def lines_of(docs: DataFrame, short_chars: int = SHORT_CHARS) -> DataFrame:
+    """doc_id, text_hash, site, place, position, line (a hash), short, before and after of each line of ``docs`` but blank ones.
 
     ``position`` counts all lines, ``place`` those that are not blank. ``before`` and ``after`` are hashes of
-    the words next to the line, null at the ends of the text.
+    the words next to the line, null at the ends of the text. ``short`` is the line itself if it is short, else null.
     """
     split = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("position"), F.trim(line).alias("content")))
     filled = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("source").alias("site"), split.alias("own"))
@@ -45,11 +66,13 @@ def lines_of(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     following = F.slice("own.content", 2, F.size("own")).alias("next")
     # The longest array, last, has one entry more than there are lines; the filter drops it.
     lines = filled.select("doc_id", "text_hash", "site", F.posexplode(F.arrays_zip("own", last, following)).alias("place", "at"))
-    lines = lines.filter(F.length("at.own.content") >= least_chars)
+    lines = lines.filter(F.col("at.own").isNotNull())
+    short = F.when(F.length("at.own.content") < short_chars, F.col("at.own.content")).alias("short")
     before = F.when(F.col("at.last").isNotNull(), F.xxhash64(F.substring_index("at.last", " ", -NEIGHBOUR_WORDS)))
     after = F.when(F.col("at.next").isNotNull(), F.xxhash64(F.substring_index("at.next", " ", NEIGHBOUR_WORDS)))
     line = line_hash(F.col("at.own.content")).alias("line")
-    return lines.select("doc_id", "text_hash", "site", "place", "at.own.position", line, before.alias("before"), after.alias("after"))
+    own = ["doc_id", "text_hash", "site", "place", "at.own.position", line, short]
+    return lines.select(*own, before.alias("before"), after.alias("after"))
 
 
 def widespread_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
@@ -63,6 +86,27 @@ def widespread_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
     return certain.unionByName(exact.select("spread_line"))
 
 
+def chance_lines(found: DataFrame, docs: DataFrame, short_chars: int = SHORT_CHARS) -> DataFrame:
+    """Hashes (``by_chance``) of the short lines of ``found`` that the frequencies of their words explain.
+
+    Of n short lines with as many words, n times the product of the words' shares in all words of ``docs``
+    would be equal to the line. Lines without any word, such as rulers, always count as chance.
+    """
+    lines = found.filter("short is not null").groupBy("line", "short").agg(F.count_distinct("text_hash").alias("texts"))
+    parts = F.concat(F.array_remove(words_in(F.col("short")), ""), F.array(length_key(F.col("short"))))
+    parts = saved(lines.select("line", "texts", F.explode(parts).alias("part")), "short-lines")
+    # Words of no short line are only needed for the total, so they are counted together, as null.
+    wanted = parts.select(F.col("part").alias("known")).distinct()
+    counted = all_parts(docs, short_chars).join(F.broadcast(wanted), F.col("any_part") == F.col("known"), "left")
+    is_length = F.col("any_part").startswith(" ").alias("is_length")
+    counts = saved(counted.groupBy("known", is_length).agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    total = counts.filter("not is_length").agg(F.sum("n").alias("total"))
+    factor = F.when(F.col("is_length"), F.log("n")).otherwise(F.log(F.col("n") / F.col("total")))
+    expected = parts.join(counts, F.col("part") == F.col("known")).crossJoin(F.broadcast(total))
+    expected = expected.groupBy("line", "texts").agg(F.exp(F.sum(factor)).alias("expected"))
+    return expected.filter(F.col("texts") <= CHANCE * F.col("expected")).select(F.col("line").alias("by_chance"))
+
+
 def varied_neighbours(found: DataFrame, sites: int = SITES) -> DataFrame:
     """For each line of ``found``, whether the lines before it and those after it vary: of_line, varies_before, varies_after.
 
@@ -96,18 +140,20 @@ def notice_lines(found: DataFrame, sites: int = SITES) -> DataFrame:
     return lines.filter("varies").select(F.col("line").alias("notice")).distinct()
 
 
-def without_boilerplate(docs: DataFrame, sites: int = SITES, least_chars: int = LEAST_CHARS) -> DataFrame:
+def without_boilerplate(docs: DataFrame, sites: int = SITES, short_chars: int = SHORT_CHARS) -> DataFrame:
     """``docs`` (with doc_id, text, source) without the lines that ``sites`` distinct sources repeat.
 
     Columns and rows stay as they are, but for the text, and n_chars if there is one. Lines of copied
-    documents stay; notices go whatever share of a text they are, so a text of nothing else becomes empty.
-    Null and empty texts stay. Lines are compared without blanks around them, by a 64-bit hash.
+    documents stay, and so do short lines that spread by chance. Notices go whatever share of a text they
+    are, so a text of nothing else becomes empty. Null and empty texts stay. Lines are compared without
+    blanks around them, by a 64-bit hash.
 
-    Only hashes and positions of lines are shuffled to find the lines; a document's text moves once.
+    Only hashes, positions and short lines are shuffled to find the lines; a document's text moves once.
     """
-    lines = lines_of(docs, least_chars)
+    lines = lines_of(docs, short_chars)
     found = lines.join(widespread_lines(lines, sites), F.col("line") == F.col("spread_line"))
     found = saved(found.drop("site", "spread_line"), "widespread-lines")
+    found = found.join(chance_lines(found, docs, short_chars), F.col("line") == F.col("by_chance"), "left_anti")
     cut = found.join(notice_lines(found, sites), F.col("line") == F.col("notice"))
     # Repeated rows of one document name the same positions; the set holds them once.
     removed = cut.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text")).agg(

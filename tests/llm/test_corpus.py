@@ -153,3 +153,13 @@ def test_long_notices_go_and_copied_documents_stay(spark):
         texts.append("\n".join([*lines, *(notice if i < 3 else [])]))
     cleaned = boilerplate.without_boilerplate(frame(spark, texts)).orderBy("doc_id").collect()
     assert [r.text for r in cleaned] == ["\n".join(x for x in t.split("\n") if x not in notice) for t in texts]
+
+
+def test_short_menu_lines_go_and_common_words_stay(spark):
+    menu = ["Log in now", "Imprint"]
+    texts = []
+    for i in range(48):
+        single = [w.capitalize() + "." for w in prose(700 + i, 8).replace(",", "").replace(".", "").split()]
+        texts.append("\n".join([*single[:4], prose(i, 200), *(menu if i % 5 else []), *single[4:], "---", prose(800 + i, 200)]))
+    cleaned = boilerplate.without_boilerplate(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in cleaned] == ["\n".join(x for x in t.split("\n") if x not in menu) for t in texts]
