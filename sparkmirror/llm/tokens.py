@@ -30,6 +30,12 @@ DROPPED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
 MEMO_WORDS = 400_000
 MEMO_CHARS = 40
 
+#: Byte-level vocabularies write each byte as a letter: visible Latin-1 characters stand for themselves,
+#: the other bytes, in order, for the characters from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
+BYTE_LETTERS = "".join(chr(b if b in _VISIBLE else 0x100 + _HIDDEN.index(b)) for b in range(256))
+
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_SPACE = re.compile(r" (?=\S)")
 
@@ -96,14 +102,13 @@ class TextEncoder(WordwiseEncoder):
     """A vocabulary of the ``tokenizers`` library."""
 
     def __init__(self, path: str, spaces: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         super().__init__(spaces, LEADING_PATTERN if spaces == LEADING else DROPPED_PATTERN)
         self.tokenizer = Tokenizer.from_file(path)
-        self.bytes_as_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def merge(self, piece: str) -> bytes:
-        letters = self.bytes_as_letters.pre_tokenize_str(piece)[0][0]
+        letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
         return b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(letters)])
 
     def normal(self, text: str) -> str:
