@@ -13,46 +13,49 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmirror.llm.corpus import documents, texts
-from sparkmirror.llm.tokens import BYTE_LETTERS, LEADING, WordMemo, text_encoder, tokenizer_file
+from sparkmirror.llm.tokens import BYTE_LETTERS, LEADING, WordMemo, byte_letters, text_encoder, tokenizer_file
 from sparkmirror.sources.workspace import saved
 
 #: Chunks of text remembered per Python worker.
-MEMO_CHUNKS = 150_000
+MEMO_CHUNKS = 250_000
 
 #: Documents handed to Spark at a time.
 ROWS_PER_BATCH = 500
 
 #: A group with at least one in this many of all irregular groups' occurrences is common; so at most this many are.
-COMMON_SHARE = 20_000
+COMMON_SHARE = 1000
 
-_CHUNK = re.compile(r"[ \n]+[^ \n]*")
+#: A word with the space before it, what follows a word, or all up to the next space.
+_CHUNK = regex.compile(r"[ \n]+\p{L}++(?![^ \n]*[\p{L}\p{N}'])|[ \n]+[^ \n]*|[^ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 _CHUNK_START = re.compile(r"(?<=\S)(?=[ \n])")
+#: No piece of B may cross the border between two chunks.
+_BORDER = regex.compile(r"[^ \n][ \n]|\p{L}[^\p{L}\p{N}]| \n|\n.")
 
 
 def chunks(text: str) -> list[str]:
-    """``text``, which starts with a space, cut before each space or line break that follows other text."""
+    """``text``, which starts with a space, cut where neither tokenizer joins what is on both sides."""
     return _CHUNK_START.split(text) if _OTHER_SPACE.search(text) else _CHUNK.findall(text)
 
 
 class Aligned(NamedTuple):
-    """Groups of one piece of text."""
+    """Groups of one chunk of text."""
 
     groups: str  # ids as "a1,a2|b1;a3|b2"
     n_a: int
-    n_b: int
-    n_links: int
-    same: list[int]  # A ids of the groups that are an A token and its partner
-    irregular: list[str]  # the other groups
+    same: bytes  # A ids of the groups that are an A token and its partner, as 32-bit integers
+    irregular: str  # the other groups
 
 
 def links(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, int]]:
@@ -81,38 +84,46 @@ class Aligner:
         partner = {data: i for one in (True, False) for i, data in enumerate(self.b_bytes) if single[i] == one}
         #: For each A id the B id of the same bytes, or -1.
         self.partner = [partner.get(data, -1) for data in self.a_bytes]
-        # No piece runs from other text into a space or line break, so chunks are encoded by themselves.
-        self.cut = not any(re.search(rb"[^ \n][ \n]", data) or b" \n" in data for data in self.b_bytes)
+        text_pieces = (p.replace("▁", " ") for i, p in enumerate(pieces) if not (single[i] or self.b.is_control(i) or self.b.is_unknown(i)))
+        self.cut = not any(map(_BORDER.search, text_pieces))
         self.memo = WordMemo(self.chunk, MEMO_CHUNKS)
 
-    def pieces(self, chunk: str) -> list[int]:
-        """B ids of a chunk. The library puts a space before every text but the empty one."""
+    def a_ids(self, chunk: str) -> list[int]:
+        if chunk[0] == " " and chunk[1:].isalpha():
+            return [token.id for token in self.a.tokenizer.model.tokenize(byte_letters(chunk))]
+        return np.frombuffer(self.a.pieces(chunk), "<u4").tolist()
+
+    def b_ids(self, chunk: str) -> list[int]:
+        """The library puts a space before every text but the empty one, so others get a line break to be cut off."""
         if chunk == " ":
             return [self.b.piece_to_id("▁")]
-        return self.b.encode(chunk[1:]) if chunk[0] == " " else self.b.encode(chunk)[1:]
+        return self.b.encode(chunk[1:]) if chunk[0] == " " else self.b.encode(f"\n{chunk}")[2:]
 
     def chunk(self, chunk: str) -> Aligned | None:
         """Groups of a chunk; None if the tokens of A or B do not join to its bytes."""
-        a = np.frombuffer(self.a.pieces(chunk), "<u4").tolist()
-        b = self.pieces(chunk)
-        data = chunk.encode()
-        if b"".join([self.a_bytes[i] for i in a]) != data or b"".join([self.b_bytes[i] for i in b]) != data:
+        a, b, data = self.a_ids(chunk), self.b_ids(chunk), chunk.encode()
+        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
             return None
-        a_ends = np.cumsum([len(self.a_bytes[i]) for i in a]).tolist()
-        b_ends = np.cumsum([len(self.b_bytes[i]) for i in b]).tolist()
-        found, same, irregular, i, j = [], [], [], 0, 0
-        both = set(a_ends).intersection(b_ends)
-        for x, end in enumerate(a_ends, 1):
-            if end in both:
-                y = b_ends.index(end, j) + 1
-                group = f"{','.join(map(str, a[i:x]))}|{','.join(map(str, b[j:y]))}"
-                found.append(group)
-                if x == i + 1 and y == j + 1 and self.partner[a[i]] == b[j]:
-                    same.append(a[i])
-                else:
-                    irregular.append(group)
-                i, j = x, y
-        return Aligned(";".join(found), len(a), len(b), sum(1 for _ in links(a_ends, b_ends)), same, irregular)
+        b_ends = {end: j for j, end in enumerate(accumulate(map(len, b_bytes)), 1)}
+        groups, same, irregular = [], [], []
+        first_a = first_b = 0
+        for i, end in enumerate(accumulate(map(len, a_bytes)), 1):
+            j = b_ends.get(end)
+            if j is None:
+                continue
+            one = i == first_a + 1 and j == first_b + 1
+            if one:
+                group = f"{a[first_a]}|{b[first_b]}"
+            else:
+                group = f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}"
+            groups.append(group)
+            if one and self.partner[a[first_a]] == b[first_b]:
+                same.append(a[first_a].to_bytes(4, "little"))
+            else:
+                irregular.append(group)
+            first_a, first_b = i, j
+        return Aligned(";".join(groups), len(a), b"".join(same), ";".join(irregular))
 
     def __call__(self, text: str) -> list[Aligned]:
         """Groups of each chunk of a text; none if its bytes are not kept."""
@@ -153,12 +164,16 @@ def aligned(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
                 rows, same, irregular = [], [], []
                 for text in batch["text"]:
                     found = align(text.as_py())
-                    groups = ";".join([x.groups for x in found])
+                    parts = list(zip(*found)) or [(), (), (), ()]
+                    groups = ";".join(parts[0])
+                    n_groups = groups.count(";") + 1 if found else 0
+                    # In a group, every token but the first two brings one more link.
+                    n_links, n_a = groups.count(",") + n_groups, sum(parts[1])
                     digest = hashlib.sha256(groups.encode()).hexdigest() if found else ""
-                    sums = [sum([x[k] for x in found]) for k in (1, 2, 3)]
-                    rows.append((*sums[:2], groups.count(";") + 1 if found else 0, sums[2], digest))
-                    same.append(np.sort(np.array([i for x in found for i in x.same], np.int32)))
-                    irregular.append(list(Counter([g for x in found for g in x.irregular]).items()))
+                    rows.append((n_a, n_links + n_groups - n_a, n_groups, n_links, digest))
+                    same.append(np.sort(np.frombuffer(b"".join(parts[2]), "<i4")))
+                    others = ";".join(filter(None, parts[3]))
+                    irregular.append(list(Counter(others.split(";")).items()) if others else [])
                 types = [pa.int64()] * 4 + [pa.string()]
                 columns = [batch["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*rows), types))]
                 columns += [pa.array(same, pa.list_(pa.int32())), pa.array(irregular, pa.map_(pa.string(), pa.int32()))]

@@ -40,6 +40,11 @@ _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_SPACE = re.compile(r" (?=\S)")
 
 
+def byte_letters(text: str) -> str:
+    """The UTF-8 bytes of ``text`` as a byte-level vocabulary writes them."""
+    return text.encode().decode("latin-1").translate(BYTE_LETTERS)
+
+
 class WordMemo(dict):
     """Encoded words. It keeps those met first, which include the frequent ones."""
 
@@ -108,8 +113,7 @@ class TextEncoder(WordwiseEncoder):
         self.tokenizer = Tokenizer.from_file(path)
 
     def merge(self, piece: str) -> bytes:
-        letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(letters)])
+        return b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(byte_letters(piece))])
 
     def normal(self, text: str) -> str:
         return text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
