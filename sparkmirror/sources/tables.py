@@ -288,15 +288,18 @@ class Table:
         """Write the new contents of ``partitions`` to a staging folder and mark it complete.
 
         Nothing live changes; :meth:`read_staged` shows the staged rows and :meth:`publish` makes
-        them live. A completed staging with the same ``op_id`` is reused as it is.
+        them live. A completed staging with the same ``op_id`` is reused, unless a live partition it
+        would replace has changed since.
         """
         if self.partition_col is None:
             raise ValueError("table is not partitioned")
         staging = self._new_staging(op_id)
         ready = f"{staging}/{READY_MARKER}"
-        if op_id is not None and fs.exists(self.spark, ready):
+        if op_id is not None and fs.exists(self.spark, ready) and not self._changed_since(staging):
             return staging
         fs.delete(self.spark, staging)
+        # Taken before the rows are read, so a write that comes in between counts as a later change.
+        seen = self.file_signatures()
         if partitions is not None:
             wanted = sorted({int(x) for x in partitions})
             df = df.filter(F.col(self.partition_col).isin(wanted)) if wanted else df.limit(0)
@@ -306,9 +309,21 @@ class Table:
             wanted = sorted(set(staged) | set(self.partitions()))
         # The marker names the partitions to replace and those that have staged rows, so a
         # publish interrupted after some folder moves can be finished without losing them.
-        fs.write_text(self.spark, ready, json.dumps({"partitions": wanted, "staged": sorted(staged)}))
+        live = {str(p): seen[p] for p in wanted if p in seen}
+        fs.write_text(self.spark, ready, json.dumps({"partitions": wanted, "staged": sorted(staged), "live": live}))
         return staging
 
+    def _changed_since(self, staging: str) -> set[int]:
+        """Partitions still to be replaced by a completed staging whose live files are not those it saw."""
+        marker = json.loads(fs.read_text(self.spark, f"{staging}/{READY_MARKER}"))
+        changed = set()
+        for p in map(int, marker.get("partitions", ()) if "live" in marker else ()):
+            moved_in = p in marker["staged"] and not fs.exists(self.spark, f"{staging}/{self.partition_col}={p}")
+            now = None if moved_in else fs.file_signature(self.spark, self.partition_path(p), ".parquet")
+            if now is not None and now != marker["live"].get(str(p)):
+                changed.add(p)
+        return changed
+
     def read_staged(self, staging: str) -> DataFrame:
         """Rows of a completed staging (only partitions that hold rows)."""
         if not any("=" in n for n in fs.list_names(self.spark, staging, True)):
@@ -328,8 +343,8 @@ class Table:
         """Swap the staged partitions in, one folder move each, and remove the staging."""
         return self._publish(staging)
 
-    def _publish(self, staging: str) -> list[int]:
-        """Swap a completed staging in; safe to repeat after a crash part-way through."""
+    def _publish(self, staging: str, leave: Iterable[int] = ()) -> list[int]:
+        """Swap a completed staging in, but for partitions to ``leave``; safe to repeat after a crash part-way through."""
         marker = json.loads(fs.read_text(self.spark, f"{staging}/{READY_MARKER}"))
         if marker.get("data"):
             # Unpartitioned: one folder swap. Once the staged folder has moved, nothing is left to do.
@@ -338,7 +353,7 @@ class Table:
                 fs.rename(self.spark, f"{staging}/data", self._data_root())
             fs.delete(self.spark, staging)
             return []
-        wanted = [int(p) for p in marker["partitions"]]
+        wanted = [int(p) for p in marker["partitions"] if int(p) not in set(leave)]
         has_rows = {int(p) for p in marker["staged"]}
         for p in wanted:
             live = self.partition_path(p)
@@ -353,7 +368,10 @@ class Table:
         return wanted
 
     def recover(self) -> list[str]:
-        """Finish rewrites a crash interrupted: publish complete stagings, discard the rest."""
+        """Finish rewrites a crash interrupted: publish complete stagings, discard the rest.
+
+        A partition that was written to after its rewrite was staged stays as it is.
+        """
         done = []
         root = f"{self.location}/{STAGING_DIR}"
         for name in fs.list_names(self.spark, root, dirs_only=True):
@@ -362,7 +380,7 @@ class Table:
                 # An exactly-once append finishes when it is called again with its token.
                 continue
             if fs.exists(self.spark, f"{staging}/{READY_MARKER}"):
-                self._publish(staging)
+                self._publish(staging, self._changed_since(staging))
                 done.append(name)
             else:
                 fs.delete(self.spark, staging)

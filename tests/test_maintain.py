@@ -120,3 +120,19 @@ def test_publish_interrupted_after_some_moves_recovers_without_loss(spark, small
     fs.rename(spark, f"{staging}/p={p1}", t.partition_path(p1))
     assert t.recover()
     assert sorted(r.user_id for r in t.read([p1, p2]).collect()) == want
+
+
+def test_recovery_keeps_rows_added_after_the_rewrite_was_staged(spark, small_dir):
+    t = M.events_table(spark, small_dir, workspace.new_folder(spark, "t-late-insert"))
+    p1, p2 = t.partitions()[:2]
+    t.stage(t.read([p1, p2]).withColumn("user_id", F.lit(5).cast("bigint")), [p1, p2], op_id="five")
+    before = t.read([p1]).count()
+    t.append(t.read([p1]).limit(1))
+    assert t.recover()
+    assert t.read([p1]).count() == before + 1 and t.read([p1]).filter("user_id != 5").count() > 0
+    assert t.read([p2]).filter("user_id != 5").count() == 0
+    # A rerun under the same name starts from the rows there now.
+    t.stage(t.read([p1]).withColumn("user_id", F.lit(6).cast("bigint")), [p1], op_id="six")
+    t.append(t.read([p1]).limit(1))
+    t.replace_partitions(t.read([p1]).withColumn("user_id", F.lit(6).cast("bigint")), [p1], op_id="six")
+    assert t.read([p1]).count() == before + 2 == t.read([p1]).filter("user_id = 6").count()
