@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparing import assert_same, normalized
-from sparkmirror.operators import reconcile, snapshots
+from sparkmirror.operators import backup_chain, reconcile, snapshots
 from sparkmirror.plans import snapshots as P
 from sparkmirror.sources import fs, workspace
 from sparkmirror.sources.catalog import read_events
@@ -19,6 +19,7 @@ CASES = [
     (P.restore_snapshot, P.RESTORE_SNAPSHOT_SQL),
     (P.restore_partition_replace, P.RESTORE_PARTITION_REPLACE_SQL),
     (P.restore_staged, P.RESTORE_STAGED_SQL),
+    (P.daily_backup_chain, P.DAILY_BACKUP_CHAIN_SQL),
 ]
 
 
@@ -176,3 +177,28 @@ def test_restore_of_a_chain_keeps_a_day_dropped_between_backups_absent(spark, sm
     assert gone not in restored.partitions()
     assert restored.read().count() == kept.count()
     assert reconcile.verify_consistency(kept, restored.read()).filter("status != 'match'").count() == 0
+
+
+def test_extended_chain_equals_one_pass_and_restores_any_day(spark, small_dir):
+    events = read_events(spark, small_dir)
+    whole, grown = workspace.new_folder(spark, "t-whole"), workspace.new_folder(spark, "t-grown")
+    one_pass = backup_chain.back_up_days(events, whole)
+    for cut in ("2024-01-20", "2024-02-10", "2030-01-01", "2030-01-01"):
+        steps = backup_chain.back_up_days(events.filter(F.to_date("ingested_at") < F.lit(cut)), grown)
+    assert normalized(steps.collect()) == normalized(one_pass.collect())
+    days = sorted(r[0] for r in steps.select("backup_day").distinct().collect())
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        want = events.filter(F.to_date("ingested_at") <= F.lit(day))
+        got = backup_chain.restore_day(spark, grown, day, f"{grown}/restored-{day}").read()
+        assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
+
+
+def test_restore_refuses_a_damaged_chain(spark, small_dir):
+    root = workspace.new_folder(spark, "t-damaged")
+    manifest = backup_chain.back_up_days(read_events(spark, small_dir), root)
+    last = manifest.agg(F.max("backup_day")).first()[0]
+    stored = manifest.filter(F.col("backup_day") == F.lit(last)).first()
+    folder = f"{root}/data/backup_day={stored.stored_in}/p={stored.p}"
+    spark.read.parquet(folder).limit(1).write.mode("append").parquet(folder)
+    with pytest.raises(ValueError, match=str(stored.p)):
+        backup_chain.restore_day(spark, root, last, f"{root}/restored")
