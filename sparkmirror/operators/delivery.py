@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkmirror.functions.dates import MICROS_PER_SECOND
 from sparkmirror.functions.rows import replicate, with_running_total
+from sparkmirror.sources import fs
 from sparkmirror.sources.tables import Table
 from sparkmirror.sources.workspace import saved
 
@@ -63,6 +64,24 @@ def queue_outcomes(events: DataFrame, queue: PushQueue, down: dt.datetime, up: d
     )
 
 
+def store_batches(events: DataFrame, folder: str) -> int:
+    """Store each batch of ``events`` as one file under ``folder``, each sent row once; returns their total size.
+
+    Files are dated in the order of the batches' earliest ``ingested_at`` (then by batch_id), since a file
+    stream takes the oldest first.
+    """
+    spark = events.sparkSession
+    rows = events.dropDuplicates(ROW_ID).withColumn("stored", F.col("batch_id"))
+    rows.repartition("stored").sortWithinPartitions("stored", "row_no").write.partitionBy("stored").parquet(folder)
+    stored = spark.read.schema(events.schema).parquet(f"{folder}/*")
+    file = stored.groupBy("batch_id", "_metadata.file_path", "_metadata.file_size").agg(F.min("ingested_at").alias("first"))
+    files = file.orderBy("first", "batch_id").collect()  # one row per file, as the stream lists them
+    now = int(dt.datetime.now().timestamp() * 1000)
+    for i, row in enumerate(files):
+        fs.set_modified(spark, row.file_path, now + 10 * (i - len(files)))
+    return sum(row.file_size for row in files)
+
+
 def deliver_by_outcome(events: DataFrame, outcomes: DataFrame, ext: Table) -> None:
     """Append to ``ext`` each row of the sent batches, then, as the copy returns, of those queued or delayed."""
     fate = outcomes.select(F.col("batch_id").alias("of_batch"), "outcome")

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkmirror.operators import delivery
 from sparkmirror.plans import duckdb_sql as dq
 from sparkmirror.sources import workspace
-from sparkmirror.sources.catalog import read_source, with_day
-from sparkmirror.sources.schemas import EVENT_COLUMNS, EVENT_SORT_KEY
+from sparkmirror.sources.catalog import read_source, stream_files, with_day
+from sparkmirror.sources.schemas import EVENT_COLUMNS, EVENT_SORT_KEY, TELEMETRY_SCHEMA, with_partition
 from sparkmirror.sources.tables import Table, write_table
+from sparkmirror.streaming import push
 
 QUEUE = delivery.PushQueue(delay_bytes=500_000, reject_bytes=2_000_000, longest_wait_s=5, bytes_per_row=21)
 EXT_DOWN = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
@@ -60,3 +61,13 @@ def push_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
     received = delivery.as_received(events, read_source(spark, base_dir, "deliveries"))
     ext = write_table(received, workspace.new_folder(spark, "push-recovery-ext"), "p", EVENT_SORT_KEY)
     return delivery.recover_pushed(events, ext)
+
+
+def push_in_limited_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Push the batches that piled up on main in transfers of at most a tenth of their size; report each batch."""
+    root = workspace.new_folder(spark, "push-in-limited-transfers")
+    total = delivery.store_batches(read_source(spark, base_dir, "telemetry"), f"{root}/main")
+    ext = Table.create(spark, f"{root}/ext", with_partition(TELEMETRY_SCHEMA), "p", EVENT_SORT_KEY)
+    waiting = stream_files(spark, f"{root}/main/*", TELEMETRY_SCHEMA, max_bytes=-(-total // 10))
+    push.start_transfers(waiting, ext, f"{root}/receipts", f"{root}/_checkpoint").awaitTermination()
+    return spark.read.schema(push.RECEIPTS_SCHEMA).parquet(f"{root}/receipts/*")

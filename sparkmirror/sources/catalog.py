@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkmirror.functions.dates import day_partition
 from sparkmirror.sources.schemas import EVENT_COLUMNS, PARTITION_COLUMN, SOURCE_SCHEMAS
@@ -43,8 +44,28 @@ def read_events(spark: SparkSession, base_dir: str, name: str = "telemetry") ->
     return event_rows(read_source(spark, base_dir, name))
 
 
-def stream_source(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Table ``name`` of ``base_dir`` as a file stream with its declared schema.
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None, max_bytes: int | None = None, base: str | None = None
+) -> DataFrame:
+    """Parquet files under ``path`` as a stream, the oldest first.
+
+    A micro-batch takes at most ``max_files`` files, or files of ``max_bytes`` together but at least one.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        # Files listed but not yet taken are not kept, so every batch chooses among all that wait.
+        reader = reader.option("maxBytesPerTrigger", max_bytes).option("maxCachedFiles", 0)
+    if base:
+        reader = reader.option("basePath", base)
+    return reader.parquet(path)
+
+
+def stream_source(
+    spark: SparkSession, base_dir: str, name: str, max_files: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
+    """Table ``name`` of ``base_dir`` as a file stream with its declared schema (see :func:`stream_files`).
 
     A table stored as one file is matched by a one-file pattern (the file stream source only
     lists folders and patterns); a folder streams every file added to it.
@@ -52,9 +73,6 @@ def stream_source(spark: SparkSession, base_dir: str, name: str, max_files: int
     from sparkmirror.sources import fs
 
     path = source_path(base_dir, name)
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
     if fs.is_file(spark, path):
-        return reader.option("basePath", base_dir).parquet(f"{path[:-1]}[{path[-1]}]")
-    return reader.parquet(path)
+        return stream_files(spark, f"{path[:-1]}[{path[-1]}]", SOURCE_SCHEMAS[name], max_files, max_bytes, base_dir)
+    return stream_files(spark, path, SOURCE_SCHEMAS[name], max_files, max_bytes)

@@ -86,6 +86,11 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     )
 
 
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time, in milliseconds since 1970."""
+    _fs(spark, path).setTimes(_path(spark, path), millis, -1)
+
+
 def partition_folder(spark: SparkSession, column: str, value) -> str:
     """Folder name ``column=value`` as Spark's partitioned writer spells it (special characters escaped)."""
     utils = _jvm(spark).org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils

@@ -25,6 +25,9 @@ from sparkmirror.sources.tables import Table
 from sparkmirror.streaming import run_prefix
 
 
+RECEIPTS_SCHEMA = "batch_id bigint, rows bigint, bytes bigint, transfer int"
+
+
 class TargetUnavailable(RuntimeError):
     """Raised when the push target cannot take a batch; the batch stays queued."""
 
@@ -63,6 +66,29 @@ def start_push(
     return writer.start()
 
 
+def start_transfers(stream: DataFrame, ext: Table, receipts: str, checkpoint: str, available: Callable[[], bool] | None = None) -> StreamingQuery:
+    """Push every waiting file of ``stream`` to ``ext`` and stop; the stream's limits set the size of a transfer.
+
+    Each micro-batch is one transfer, numbered from 1. ``receipts`` gets a row per producer batch and
+    transfer: batch_id, rows, bytes (of the files it came in) and transfer. A transfer that fails is repeated
+    as a whole when the stream starts again, and replaces what it left.
+    """
+    run = run_prefix(stream.sparkSession, checkpoint)
+
+    def transfer(batch: DataFrame, batch_id: int) -> None:
+        push_rows = batch.drop("file", "bytes").withColumn(ext.partition_col, day_partition(F.col("event_time")))
+        if available is not None and not available():
+            raise TargetUnavailable(f"push target {ext.location} is unreachable; transfer {batch_id + 1} stays queued")
+        ext.append_once(push_rows, f"{run}{batch_id}")
+        files = batch.groupBy("batch_id", "file").agg(F.count(F.lit(1)).alias("rows"), F.max("bytes").alias("bytes"))
+        sent = files.groupBy("batch_id").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
+        sent.withColumn("transfer", F.lit(batch_id + 1)).write.mode("overwrite").parquet(f"{receipts}/transfer-{batch_id + 1}")
+
+    files = stream.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes"))
+    writer = files.writeStream.foreachBatch(transfer).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
+
+
 def backfill(src: DataFrame, target: Table, until: dt.datetime, columns: Sequence[str]) -> Table:
     """Make ``target`` hold exactly the rows of ``src`` ingested before ``until`` (reruns replace)."""
     rows = src.filter(F.col("ingested_at") < F.lit(until)).select(*columns)

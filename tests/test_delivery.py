@@ -12,8 +12,10 @@ from sparkmirror.operators import delivery as ops
 from sparkmirror.operators import reconcile as reconcile_ops
 from sparkmirror.plans import analytics, delivery, reconcile, snapshots, transfer
 from sparkmirror.sources import workspace
-from sparkmirror.sources.catalog import read_source, with_day
-from sparkmirror.sources.tables import write_table
+from sparkmirror.sources.catalog import read_source, stream_files, with_day
+from sparkmirror.sources.schemas import EVENT_SORT_KEY, TELEMETRY_SCHEMA, with_partition
+from sparkmirror.sources.tables import Table, write_table
+from sparkmirror.streaming import push
 
 CASES = [
     (delivery.push_queue_byte_caps, delivery.PUSH_QUEUE_BYTE_CAPS_SQL),
@@ -97,3 +99,39 @@ def test_restored_definition_fills_its_defaults(spark, small_dir):
     replica = with_day(read_source(spark, small_dir, "telemetry_replica")).drop("ingested_at")
     compared = reconcile_ops.verify_consistency(replica, out, columns=[c for c in replica.columns if c != "p"])
     assert compared.filter(F.col("status") != "match").isEmpty()
+
+
+def test_limited_transfers_keep_their_size_and_order(spark, sf_dir, con):
+    rows = {r.batch_id: r for r in delivery.push_in_limited_transfers(spark, sf_dir).collect()}
+    sql = "SELECT batch_id, count(DISTINCT row_no), min(ingested_at) AS t FROM telemetry GROUP BY 1 ORDER BY t, 1"
+    order = con.execute(sql).fetchall()
+    assert {b: n for b, n, _ in order} == {b: r.rows for b, r in rows.items()}
+    transfers = [rows[b].transfer for b, *_ in order]
+    assert transfers == sorted(transfers) and set(transfers) == set(range(1, max(transfers) + 1))
+    most = -(-sum(r.bytes for r in rows.values()) // 10)
+    sizes = [[r.bytes for r in rows.values() if r.transfer == t] for t in range(1, max(transfers) + 1)]
+    assert all(sum(s) <= most or len(s) == 1 for s in sizes)
+    assert all(sum(a) + sum(b) > most for a, b in zip(sizes, sizes[1:]))
+
+
+def test_transfers_resume_after_a_stop(spark, small_dir):
+    root = workspace.new_folder(spark, "t-transfers")
+    events = read_source(spark, small_dir, "telemetry")
+    total = ops.store_batches(events, f"{root}/main")
+    ext = Table.create(spark, f"{root}/ext", with_partition(TELEMETRY_SCHEMA), "p", EVENT_SORT_KEY)
+    calls = []
+
+    def available():
+        calls.append(1)
+        return len(calls) != 2  # the copy is away for the second transfer
+
+    def run():
+        waiting = stream_files(spark, f"{root}/main/*", TELEMETRY_SCHEMA, max_bytes=total // 3)
+        return push.start_transfers(waiting, ext, f"{root}/receipts", f"{root}/ck", available)
+
+    with pytest.raises(Exception, match="unreachable"):
+        run().awaitTermination()
+    assert 0 < ext.read().count() < events.dropDuplicates(ops.ROW_ID).count()
+    run().awaitTermination()
+    want = with_day(events.dropDuplicates(ops.ROW_ID))
+    assert normalized(ext.read().select(*want.columns).collect()) == normalized(want.collect())
