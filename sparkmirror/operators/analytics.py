@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmirror.functions.dates import utc_date
+from sparkmirror.functions.dates import day_partition, utc_date
 from sparkmirror.functions.rows import with_positions
 from sparkmirror.functions.text import lower_clean
 from sparkmirror.sources.workspace import saved, shared_root
@@ -244,3 +244,28 @@ def value_periods(
         F.count(F.lit(1)).alias("versions"),
         F.max(F.col("period_no") == F.col("_all")).alias("is_current"),
     )
+
+
+def with_player_state(events: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``events`` plus level, profile_country and version of the player's profile at ``event_time``.
+
+    The profile is the row of highest version among those last seen by then; of equal ones the latest seen,
+    of the highest level, and of the last country. All three are null where there is none. Players are equal
+    in app_id and user_id, which must not be null.
+
+    Events and profile rows are put in order by player and day, so a player with very many of them is spread over
+    as many tasks as days. What held at the end of the days before comes from one row per player and day.
+    """
+    player = ["app_id", "user_id"]
+    state = F.struct("version", "last_seen", "level", "country")
+    known = profiles.select(*player, F.col("last_seen").alias("at"), state.alias("state"))
+    rows = events.select(*player, F.col("event_time").alias("at"), F.struct(*events.columns).alias("event"))
+    rows = rows.unionByName(known, allowMissingColumns=True).withColumn("day", day_partition(F.col("at")))
+    # Rows of the same instant count, so the frame goes by time and not by row.
+    today = F.max("state").over(Window.partitionBy(*player, "day").orderBy("at"))
+    per_day = rows.groupBy(*player, "day").agg(F.max("state").alias("state"))
+    before = Window.partitionBy(*player).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_day.select(*player, "day", F.max("state").over(before).alias("carried")).filter("carried is not null")
+    stated = rows.withColumn("today", today).filter("event is not null").join(carried, [*player, "day"], "left")
+    best = stated.select("event.*", F.greatest("today", "carried").alias("best"))
+    return best.select(*events.columns, "best.level", F.col("best.country").alias("profile_country"), "best.version")

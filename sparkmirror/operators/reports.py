@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkmirror.functions.dates import MICROS_PER_SECOND, epoch_window_start, utc_hour
 from sparkmirror.functions.rows import with_running_total
-from sparkmirror.sources.workspace import shared_root
+from sparkmirror.sources.workspace import saved, shared_root
 
 
 def retried_batches(df: DataFrame) -> DataFrame:
@@ -535,3 +535,64 @@ def latency_by_concurrency(queries: DataFrame) -> DataFrame:
     # One row per level of concurrency is left.
     alone = F.max(F.when(F.col("concurrent") == 0, F.col("avg_duration_s"))).over(Window.partitionBy())
     return levels.withColumn("slowdown", F.try_divide("avg_duration_s", alone))
+
+
+def query_shape(text: Column) -> Column:
+    """``text`` of a query without comments and values, so that queries of one kind look the same.
+
+    Quoted text and numbers become ``?``, and lists of them a single one. Blanks and line breaks are evened out.
+    """
+    # A quoted text leaves its first quote and a comment nothing. No other quotes are left then.
+    shape = F.translate(F.regexp_replace(text, r"(')[^']*(?:'|\z)|--[^\n]*", "$1"), "'", "?")
+    shape = F.regexp_replace(shape, r"(?<![A-Za-z0-9_])[0-9]+(?![A-Za-z0-9_])", "?")
+    shape = F.trim(F.regexp_replace(shape, r"[ \t\r\n]+", " "))
+    return F.regexp_replace(shape, r"\?(?:(?: ?,)+ ?\?)+", "?")
+
+
+def query_shape_costs(queries: DataFrame) -> DataFrame:
+    """Per shape of query text, how many queries ran, for how many users, and what they read and took.
+
+    Rows that repeat a query_id count once. ``share`` is the shape's part of all run time.
+    """
+    once = queries.dropDuplicates(["query_id"]).withColumn("shape", query_shape(F.col("query")))
+    costs = once.groupBy("shape").agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.count_distinct("user").alias("users"),
+        F.count_if("failed").alias("failed"),
+        F.sum("read_rows").alias("read_rows"),
+        F.coalesce(F.sum("duration_s"), F.lit(0.0)).alias("duration_s"),
+    )
+    total = once.agg(F.sum("duration_s")).scalar()
+    return costs.withColumn("share", F.when(total != 0, F.col("duration_s") / total))
+
+
+def expired_backups(log: DataFrame, keep_from: dt.datetime) -> DataFrame:
+    """Which backups of ``log`` must stay so that the kept ones can be restored.
+
+    Kept are the good backups (all rows ok) from ``keep_from`` on and each shard's latest good one. A backup
+    needs those that its rows name as base or storage, and what those need in turn. Returns backup_id,
+    created_at, status (``keep``, ``needed`` or ``delete``) and stored_bytes. Repeated rows count once.
+    """
+    log = log.distinct()
+    own = F.when(F.col("stored_in") == F.col("backup_id"), F.col("bytes"))
+    backups = log.groupBy("backup_id").agg(
+        F.min("created_at").alias("created_at"),
+        F.bool_and(F.col("status") == "ok").alias("good"),
+        F.min("shard").alias("shard"),
+        F.coalesce(F.sum(own), F.lit(0)).alias("stored_bytes"),
+    )
+    backups = saved(backups, "backups")
+    good = backups.filter("good")
+    latest = good.groupBy("shard").agg(F.max(F.struct("created_at", "backup_id")).alias("top")).select("top.backup_id")
+    kept = good.filter(F.col("created_at") >= F.lit(keep_from)).select("backup_id").union(latest).distinct()
+    named = F.explode(F.array("base_backup_id", "stored_in"))
+    needs = saved(log.select("backup_id", named.alias("other")).filter("other != backup_id").distinct(), "backup-needs")
+    # Every round follows one more link; there are as many as the longest chain of backups has.
+    reached = found = saved(kept, "backups-reached")
+    while not found.isEmpty():
+        onward = found.join(needs, "backup_id").select(F.col("other").alias("backup_id")).distinct()
+        found = saved(onward.join(reached, "backup_id", "left_anti"), "backups-found")
+        reached = saved(reached.union(found), "backups-reached")
+    marked = backups.join(kept.withColumn("kept", F.lit(True)), "backup_id", "left").join(reached.withColumn("used", F.lit(True)), "backup_id", "left")
+    status = F.when(F.col("kept"), "keep").when(F.col("used"), "needed").otherwise("delete")
+    return marked.select("backup_id", "created_at", status.alias("status"), "stored_bytes")

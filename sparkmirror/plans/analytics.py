@@ -200,3 +200,20 @@ def profile_country_history_hot_key(spark: SparkSession, base_dir: str) -> DataF
     once = read_source(spark, base_dir, "profile_replica").distinct()
     periods = analytics.value_periods(once, PROFILE_KEY, ["version", "last_seen", "country"], "country", "version")
     return periods.select("app_id", "user_id", "period_no", "country", "from_version", "to_version", "versions", "is_current")
+
+
+# Each event with the best of its player's profile rows seen by then.
+EVENTS_WITH_PLAYER_STATE_SQL = """
+WITH e AS (SELECT DISTINCT ON (batch_id, row_no) * FROM telemetry),
+s AS (SELECT batch_id, row_no, max({'version': version, 'last_seen': last_seen, 'level': level, 'country': v.country}) AS best
+      FROM e JOIN profile_versions v ON v.app_id = e.app_id AND v.user_id = e.user_id AND v.last_seen <= e.event_time GROUP BY 1, 2)
+SELECT e.batch_id, e.row_no, e.app_id, e.user_id, e.event_time, e.revenue_usd, best.level, best.country AS profile_country, best.version
+FROM e LEFT JOIN s USING (batch_id, row_no)
+"""
+
+
+def events_with_player_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sent event once, with the level and country its player's profile had at that moment."""
+    events = read_source(spark, base_dir, "telemetry").dropDuplicates(["batch_id", "row_no"])
+    events = events.select("batch_id", "row_no", "app_id", "user_id", "event_time", "revenue_usd")
+    return analytics.with_player_state(events, read_source(spark, base_dir, "profile_versions"))

@@ -300,3 +300,31 @@ SELECT *, avg_duration_s / nullif((SELECT avg_duration_s FROM l WHERE concurrent
 def latency_by_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much longer queries on ext take the more others run at the same time."""
     return reports.latency_by_concurrency(read_source(spark, base_dir, "query_log"))
+
+
+# The oldest time whose good backups are all kept.
+KEEP_BACKUPS_FROM = dt.datetime(2024, 2, 16, tzinfo=dt.timezone.utc)
+
+# Kept backups, and all that their rows lead to.
+EXPIRE_BACKUPS_SQL = f"""
+WITH RECURSIVE l AS (SELECT DISTINCT * FROM backup_log),
+b AS (SELECT backup_id, min(created_at) AS created_at, bool_and(status = 'ok') AS good, min(shard) AS shard,
+             CAST(coalesce(sum(bytes) FILTER (stored_in = backup_id), 0) AS BIGINT) AS stored_bytes FROM l GROUP BY 1),
+latest AS (SELECT arg_max(backup_id, (created_at, backup_id)) AS backup_id FROM b WHERE good GROUP BY shard),
+kept AS (SELECT backup_id FROM b WHERE good AND created_at >= TIMESTAMPTZ '{KEEP_BACKUPS_FROM}' UNION SELECT backup_id FROM latest),
+used AS (SELECT backup_id FROM kept UNION
+         SELECT unnest([l.base_backup_id, l.stored_in]) FROM used JOIN l ON l.backup_id = used.backup_id)
+SELECT backup_id, created_at, CASE WHEN backup_id IN (SELECT backup_id FROM kept) THEN 'keep'
+       WHEN backup_id IN (SELECT backup_id FROM used WHERE backup_id IS NOT NULL) THEN 'needed' ELSE 'delete' END AS status, stored_bytes
+FROM b
+"""
+
+
+def expire_backups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Old backups that can go, and those that a backup to be kept still needs."""
+    return reports.expired_backups(read_source(spark, base_dir, "backup_log"), KEEP_BACKUPS_FROM)
+
+
+def query_shape_costs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which kinds of query on ext cost the most."""
+    return reports.query_shape_costs(read_source(spark, base_dir, "query_log"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from comparing import assert_same
+from sparkmirror.plans import analytics as A
 from sparkmirror.plans import reports as P
 
 CASES = [
@@ -24,6 +25,8 @@ CASES = [
     (P.pending_mutations, P.PENDING_MUTATIONS_SQL),
     (P.freshness_by_mechanism, P.FRESHNESS_BY_MECHANISM_SQL),
     (P.latency_by_concurrency, P.LATENCY_BY_CONCURRENCY_SQL),
+    (P.expire_backups, P.EXPIRE_BACKUPS_SQL),
+    (A.events_with_player_state, A.EVENTS_WITH_PLAYER_STATE_SQL),
 ]
 
 
@@ -64,3 +67,59 @@ def test_outage_windows_across_bucket_blocks_match_brute_force(spark):
     )
     assert len(want) > 20
     assert got == want
+
+
+def plain_shape(text: str) -> str:
+    """The shape of a query's text, letter by letter."""
+    out, i = [], 0
+    while i < len(text):
+        if text[i] == "'":
+            end = text.find("'", i + 1)
+            out.append("?")
+            i = len(text) if end < 0 else end + 1
+        elif text.startswith("--", i):
+            end = text.find("\n", i)
+            i = len(text) if end < 0 else end
+        else:
+            out.append(text[i])
+            i += 1
+    words, run = [], ""
+    for c in [*"".join(out), ""]:
+        if c and (c.isascii() and c.isalnum() or c == "_"):
+            run += c
+        else:
+            words.append("?" if run.isdigit() else run)
+            words.append(c)
+            run = ""
+    text = " ".join("".join(words).replace("\t", " ").replace("\n", " ").replace("\r", " ").split(" ")).strip()
+    while "  " in text:
+        text = text.replace("  ", " ")
+    while True:
+        shorter = text
+        for between in ("?,?", "? ,?", "?, ?", "? , ?"):
+            shorter = shorter.replace(between, "?")
+        if shorter == text:
+            return text
+        text = shorter
+
+
+def test_query_shapes_equal_a_plain_scan(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from sparkmirror.operators import reports as ops
+
+    # Invented queries with quotes inside comments, comments inside quotes, and open ends.
+    odd = ["SELECT 'a--b', 1 -- don't\nFROM t2 WHERE x IN (1, 2,3 ,'4')", "a 'open", "-- all", "x=1.5 y_1 z2z 7", "'a''b'\t\r\n9", ""]
+    stored = [r.query for r in spark.read.parquet(f"{sf_dir}/query_log.parquet").select("query").distinct().collect()]
+    rows = spark.createDataFrame([(q,) for q in [*odd, *stored]], "q string").select("q", ops.query_shape(F.col("q")).alias("shape"))
+    for r in rows.collect():
+        assert r.shape == plain_shape(r.q), r.q
+
+
+def test_query_shape_costs_cover_every_query_once(spark, sf_dir, con):
+    rows = P.query_shape_costs(spark, sf_dir).collect()
+    queries, read, seconds = con.execute(
+        "SELECT count(*), sum(read_rows), sum(duration_s) FROM (SELECT DISTINCT ON (query_id) * FROM query_log)"
+    ).fetchone()
+    assert (sum(r.queries for r in rows), sum(r.read_rows for r in rows)) == (queries, read)
+    assert sum(r.duration_s for r in rows) == pytest.approx(seconds) and sum(r.share for r in rows) == pytest.approx(1)
