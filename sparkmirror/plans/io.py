@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,3 +180,24 @@ def drifted_shard_union(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 UTC = dt.timezone.utc
+
+
+def add_shard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the events on two shards, add a third, and report each day's rows on every shard before and after."""
+    root = workspace.new_folder(spark, "add_shard")
+    events = read_events(spark, base_dir)
+    shards = sinks.sharded_write(events, [f"{root}/shard-0", f"{root}/shard-1"], EVENT_COLUMNS, EVENT_SORT_KEY)
+
+    def counts(name: str) -> DataFrame:
+        rows = [shard.read().select("p", F.lit(f"{name}_{k}").alias("place")) for k, shard in enumerate(shards)]
+        return reduce(DataFrame.unionByName, rows).groupBy("p", "place").agg(F.count(F.lit(1)).alias("n"))
+
+    before = workspace.saved(counts("old"), "rows-before")
+    shards.append(sinks.add_shard(shards, f"{root}/shard-2", EVENT_COLUMNS))
+    together = partition_fingerprint(reduce(DataFrame.unionByName, [shard.read() for shard in shards]))
+    if not together.exceptAll(partition_fingerprint(events)).isEmpty():
+        raise RuntimeError(f"the shards under {root} do not hold the events they were given")
+    found = before.unionByName(counts("new"))
+    places = ("old_0", "old_1", "new_0", "new_1", "new_2")
+    columns = [F.coalesce(F.sum(F.when(F.col("place") == x, F.col("n"))), F.lit(0)).alias(x) for x in places]
+    return found.groupBy("p").agg(*columns).select("p", (F.col("old_0") + F.col("old_1")).alias("rows"), *places)

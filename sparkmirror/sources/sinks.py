@@ -127,8 +127,13 @@ def read_lines(spark, path: str) -> DataFrame:
 
 
 def shard_of(df: DataFrame, n: int, columns: Sequence[str]) -> Column:
-    """Shard 0..n-1 of each row: a hash of its canonical values, so equal rows share a shard."""
-    return F.pmod(row_hash_signed(df, columns), F.lit(n)).cast("int")
+    """Shard 0..n-1 of each row: the one that scores highest with a hash of the row's canonical values.
+
+    Equal rows share a shard. With one more shard, a row either stays or moves to the new one.
+    """
+    row = row_hash_signed(df, columns)
+    scores = [F.struct(F.xxhash64(row, F.lit(k)).alias("score"), F.lit(k).alias("shard")) for k in range(n)]
+    return (F.greatest(*scores) if n > 1 else scores[0])["shard"]
 
 
 def sharded_write(
@@ -163,3 +168,21 @@ def sharded_write(
         tables.append(Table.create(spark, loc, schema, "p", sort_key, exist_ok=False) if not Table.is_table(spark, loc) else Table.open(spark, loc))
     fs.delete(spark, staging)
     return tables
+
+
+def add_shard(shards: Sequence[Table], location: str, columns: Sequence[str]) -> Table:
+    """Add a shard at ``location`` to those of a sharded table, and move the rows it takes over there.
+
+    Rows reach the new shard before they leave an old one. After a crash the call can be repeated: a shard's rows
+    are added once. A repeated call moves nothing.
+    """
+    first, number = shards[0], len(shards)
+    new = Table.create(first.spark, location, first.schema, first.partition_col, first.sort_key, exist_ok=True)
+    for k, shard in enumerate(shards):
+        rows = shard.read()
+        leaving = shard_of(rows, number + 1, columns) == number
+        days = [r[0] for r in rows.filter(leaving).select(shard.partition_col).distinct().collect()]
+        if days:
+            new.append_once(rows.filter(leaving), f"from-{k}")
+            shard.replace_partitions(shard.read(days).filter(~leaving), days)
+    return new

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from comparing import assert_same, duck
 from sparkmirror.operators import ingest
 from sparkmirror.plans import io as P
-from sparkmirror.sources import workspace
-from sparkmirror.sources.catalog import read_source
+from sparkmirror.sources import sinks, workspace
+from sparkmirror.sources.catalog import read_events, read_source
 from sparkmirror.sources.schemas import EVENT_COLUMNS, TELEMETRY_SCHEMA
 
 CASES = [
@@ -108,3 +108,19 @@ def test_read_lines_numbers_a_multi_split_file_in_order(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert rows == [(i + 1, v) for i, v in enumerate(lines)]
+
+
+def test_added_shard_takes_a_third_and_a_second_run_moves_nothing(spark, sf_dir, con):
+    rows = P.add_shard(spark, sf_dir).collect()
+    days = con.execute("SELECT CAST(strftime(timezone('UTC', event_time), '%Y%m%d') AS INTEGER) AS p, count(*) FROM telemetry GROUP BY 1").fetchall()
+    assert {r.p: r["rows"] for r in rows} == dict(days)
+    assert all(r["rows"] == r.new_0 + r.new_1 + r.new_2 and r.new_0 <= r.old_0 and r.new_1 <= r.old_1 for r in rows)
+    total = sum(r["rows"] for r in rows)
+    assert all(0.30 < sum(r[c] for r in rows) / total < 0.37 for c in ("new_0", "new_1", "new_2"))
+
+    root = workspace.new_folder(spark, "t-shards")
+    shards = sinks.sharded_write(read_events(spark, sf_dir), [f"{root}/0", f"{root}/1"], EVENT_COLUMNS)
+    grown = [*shards, sinks.add_shard(shards, f"{root}/2", EVENT_COLUMNS)]
+    counts = [s.read().count() for s in grown]
+    sinks.add_shard(shards, f"{root}/2", EVENT_COLUMNS)
+    assert [s.read().count() for s in grown] == counts
