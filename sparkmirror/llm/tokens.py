@@ -26,8 +26,9 @@ DROPPED = "dropped"
 LEADING_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DROPPED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
 
-#: Words remembered per Python worker (about 100 MB), and the longest of them.
+#: Words remembered per Python worker (about 100 MB), those of a library's vocabulary, and the longest of them.
 MEMO_WORDS = 400_000
+LIBRARY_WORDS = 600_000
 MEMO_CHARS = 40
 
 #: Byte-level vocabularies write each byte as a letter: visible Latin-1 characters stand for themselves,
@@ -110,6 +111,7 @@ class TextEncoder(WordwiseEncoder):
         from tokenizers import Tokenizer
 
         super().__init__(spaces, LEADING_PATTERN if spaces == LEADING else DROPPED_PATTERN)
+        self.words = WordMemo(self.word, LIBRARY_WORDS)
         self.tokenizer = Tokenizer.from_file(path)
 
     def merge(self, piece: str) -> bytes:
