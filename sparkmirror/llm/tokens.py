@@ -83,6 +83,8 @@ class WordwiseEncoder:
 
     def word(self, word: str) -> bytes:
         """Ids of a word, with the space before it where spaces are kept."""
+        if self.leading and word[:-1].isalpha() and not word[-1].isalnum():  # as in "word,"
+            return self.words[word[:-1]] + self.others[word[-1]]
         text = f" {word}" if self.leading else self.normal(word)
         return self.merge(text) if text[self.leading :].isalpha() else self.pieces(text)
 
@@ -113,9 +115,10 @@ class TextEncoder(WordwiseEncoder):
         super().__init__(spaces, LEADING_PATTERN if spaces == LEADING else DROPPED_PATTERN)
         self.words = WordMemo(self.word, LIBRARY_WORDS)
         self.tokenizer = Tokenizer.from_file(path)
+        self.ids = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
 
     def merge(self, piece: str) -> bytes:
-        return b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(byte_letters(piece))])
+        return b"".join([self.ids[token.id] for token in self.tokenizer.model.tokenize(byte_letters(piece))])
 
     def normal(self, text: str) -> str:
         return text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
