@@ -133,6 +133,11 @@ class Aligner:
         found = [self.memo[c] for c in chunks(text)] if self.cut else [self.chunk(text)]
         return [] if None in found else found
 
+    def forget(self) -> None:
+        """Free the remembered chunks and words. Results stay the same; later texts only take longer."""
+        for memo in (self.memo, self.a.words, self.a.others):
+            memo.clear()
+
     def group_links(self, group: str) -> Counter[tuple[int, int]]:
         """How often each id pair is linked in a group."""
         a, b = ([int(i) for i in side.split(",")] for side in group.split("|"))
@@ -186,7 +191,9 @@ def same_counts(rows: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """a, b, n: how often one-to-one groups link each A id with its partner. Every task counts in one vector."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partner = np.array(aligner(a_path, b_path).partner)
+        align = aligner(a_path, b_path)
+        align.forget()  # all texts are aligned by now
+        partner = np.array(align.partner)
         total = np.zeros(len(partner), np.int64)
         for batch in batches:
             total += np.bincount(batch["same"].flatten().to_numpy(), minlength=len(total))
@@ -264,13 +271,17 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> Alignment:
     vectors[:, table["a"]] = table["best"], table["n"]
     of_same = spark.sparkContext.broadcast(vectors)
 
-    @F.arrow_udf("struct<best: bigint, sum: bigint>")
-    def same_score(ids: pa.Array) -> pa.Array:
+    def part_score(ids: pa.Array) -> pa.Array:
         values, offsets = ids.flatten().to_numpy(), np.append(0, np.cumsum(ids.value_lengths().to_numpy()))
         running = np.concatenate([np.zeros((2, 1), np.int64), np.cumsum(of_same.value[:, values], axis=1)], axis=1)
         best, total = running[:, offsets[1:]] - running[:, offsets[:-1]]
         return pa.StructArray.from_arrays([pa.array(best), pa.array(total)], names=["best", "sum"])
 
+    @F.arrow_udf("struct<best: bigint, sum: bigint>")
+    def same_score(ids: pa.Array) -> pa.Array:
+        starts = range(0, max(len(ids), 1), ROWS_PER_BATCH)
+        return pa.concat_arrays([part_score(ids.slice(at, ROWS_PER_BATCH)) for at in starts])
+
     whole = rows.withColumn("of_same", same_score("same")).join(sums, F.col("row") == F.col("scored_row"), "left")
     result = whole.select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links",
