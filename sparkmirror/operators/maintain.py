@@ -67,6 +67,23 @@ def delete_where(table: Table, pred: Column, op_id: str | None = None) -> list[i
     return table.replace_partitions(kept, affected, op_id)
 
 
+def erase_rows(table: Table, pred: Column) -> DataFrame:
+    """Delete rows where ``pred`` is true and report p, rows_before and rows_erased of every partition.
+
+    Only partitions with such rows are rewritten. An unpartitioned table is one partition with null p. An
+    empty table reports nothing, and a repeated call erases nothing.
+    """
+    p = F.lit(None) if table.partition_col is None else F.col(table.partition_col)
+    counts = table.read().groupBy(p.cast("int").alias("p")).agg(F.count(F.lit(1)), F.count_if(_true(pred)))
+    found = [tuple(r) for r in counts.collect()]  # one row per partition
+    hit = [p for p, _, erased in found if erased]
+    if hit and table.partition_col is None:
+        table.overwrite(table.read().filter(~_true(pred)))
+    elif hit:
+        table.replace_partitions(table.read(hit).filter(~_true(pred)), hit)
+    return table.spark.createDataFrame(found, "p int, rows_before bigint, rows_erased bigint")
+
+
 def compact(table: Table, partitions: Sequence[int] | None = None) -> list[int]:
     """Rewrite partitions into few files sorted by the table's sort key; contents unchanged."""
     if table.partition_col is None:

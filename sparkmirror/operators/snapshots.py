@@ -5,7 +5,8 @@ Layout of a backup root (every backup is a folder named by its id)::
     root/<backup_id>/<table>/_table.json     the table's definition (schema with defaults, sort key)
     root/<backup_id>/<table>/p=.../          data of the partitions this backup stored
     root/<backup_id>/_manifest/              Parquet, one row per (table, partition) of the backup
-    root/<backup_id>/_COMPLETE               written last; a backup without it is ignored
+    root/<backup_id>/_COMPLETE               written last; a backup without it is ignored. After an erasure it
+                                             names the folder of the corrected manifest
 
 Every manifest lists *every* live partition of each table with its row count, checksum and the
 backup that holds its data (``stored_in``), so restoring one backup never has to walk its chain,
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmirror.functions.hashing import checksum_hex
+from sparkmirror.operators.maintain import erase_rows
 from sparkmirror.operators.reconcile import fingerprint_sums
 from sparkmirror.sources import fs
 from sparkmirror.sources.tables import STAGING_DIR, Table, write_table
@@ -68,7 +70,9 @@ def read_manifest(spark: SparkSession, root: str, backup_id: str) -> DataFrame:
     """Manifest of a complete backup; an unfinished or missing backup raises."""
     if not is_complete(spark, root, backup_id):
         raise FileNotFoundError(f"no complete backup {backup_id} under {root}")
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{backup_path(root, backup_id)}/{MANIFEST_DIR}")
+    path = backup_path(root, backup_id)
+    marker = json.loads(fs.read_text(spark, f"{path}/{COMPLETE_MARKER}"))
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/{marker.get('manifest', MANIFEST_DIR)}")
 
 
 def stored_definition(spark: SparkSession, root: str, backup_id: str, table_name: str) -> Table:
@@ -314,6 +318,65 @@ def read_backup(spark: SparkSession, root: str, backup_id: str, table_name: str,
     return out
 
 
+def _correct_manifest(spark: SparkSession, root: str, backup_id: str, table_name: str, holder: str, fixes: DataFrame) -> None:
+    """Give partitions that ``holder`` stores their new figures (``fixes``) in the manifest of ``backup_id``.
+
+    The corrected manifest is a new folder; rewriting the marker that names it is the only switch.
+    """
+    mine = (F.col("table_name") == table_name) & (F.col("stored_in") == holder) & F.col("p").eqNullSafe(F.col("of_p"))
+    manifest = read_manifest(spark, root, backup_id)
+    if manifest.join(F.broadcast(fixes), mine, "left_semi").isEmpty():
+        return
+    new = {"row_count": "new_rows", "hash_sum": "new_sum", "checksum": "new_checksum"}
+    joined = manifest.join(F.broadcast(fixes), mine, "left").filter("new_rows IS NULL OR new_rows > 0")
+    corrected = joined.select(*[F.coalesce(new[c], c).alias(c) if c in new else F.col(c) for c in manifest.columns])
+    path, folder = backup_path(root, backup_id), f"{MANIFEST_DIR}-{uuid.uuid4().hex}"
+    corrected.coalesce(1).write.parquet(f"{path}/{folder}")
+    # An increment may no longer take these partitions for unchanged by their files alone.
+    changed = {r["of_p"] for r in fixes.collect()}
+    signatures = _load_signatures(spark, root, backup_id, table_name)
+    if changed & set(signatures):
+        _save_signatures(spark, path, table_name, {p: sig for p, sig in signatures.items() if p not in changed})
+    marker = json.loads(fs.read_text(spark, f"{path}/{COMPLETE_MARKER}"))
+    fs.write_text(spark, f"{path}/{COMPLETE_MARKER}", json.dumps({**marker, "manifest": folder}))
+
+
+def erase_from_backups(spark: SparkSession, root: str, table_name: str, pred: Column) -> DataFrame:
+    """Delete rows where ``pred`` is true from ``table_name`` in every complete backup under ``root``.
+
+    Each stored partition is rewritten once, and all manifests that refer to it get its new figures, so whole
+    chains stay restorable. A partition that does not match its manifest is refused, so damage is never
+    covered up. Manifests are corrected first: a rerun after a crash finds the rows still there and repeats
+    both steps. Returns stored_in, p, rows_before and rows_erased.
+    """
+    report = spark.createDataFrame([], "stored_in string, p int, rows_before bigint, rows_erased bigint")
+    backups = [b for b in fs.list_names(spark, root, dirs_only=True) if is_complete(spark, root, b)]
+    for holder in backups:
+        if not Table.is_table(spark, f"{backup_path(root, holder)}/{table_name}"):
+            continue
+        stored = stored_definition(spark, root, holder, table_name)
+        pcol, kept = stored.partition_col, ~F.coalesce(pred, F.lit(False))
+        key = F.lit(None).cast("int") if pcol is None else F.col(pcol)
+        hit = [r[0] for r in stored.read().filter(~kept).select(key).distinct().collect()]
+        if hit:
+            rows = stored.read(None if pcol is None else hit)
+            before, after = (
+                {r["p"]: r for r in _fingerprints(part, pcol, stored.data_columns).withColumn("checksum", checksum_hex(F.col("hash_sum"))).collect()}
+                for part in (rows, rows.filter(kept))
+            )
+            listed = read_manifest(spark, root, holder).filter((F.col("table_name") == table_name) & (F.col("stored_in") == holder))
+            known = {r["p"]: r["checksum"] for r in listed.collect()}
+            bad = [p for p in hit if known.get(p) not in {before[p]["checksum"], after[p]["checksum"] if p in after else None}]
+            if bad:
+                raise ValueError(f"backup {holder} does not match its manifest in {len(bad)} partitions, such as {bad[:20]}")
+            figures = [(p, *((after[p][c] for c in ("row_count", "hash_sum", "checksum")) if p in after else (0, None, None))) for p in hit]
+            fixes = spark.createDataFrame(figures, "of_p int, new_rows bigint, new_sum decimal(38,0), new_checksum string")
+            for backup_id in backups:
+                _correct_manifest(spark, root, backup_id, table_name, holder, fixes)
+        report = report.unionByName(erase_rows(stored, pred).withColumn("stored_in", F.lit(holder)))
+    return report
+
+
 def mismatches(restored: DataFrame, manifest: DataFrame, table_name: str, partition_col: str | None, columns: Sequence[str], partitions: Iterable[int] | None = None) -> list:
     """All partitions whose restored count or checksum differ from the manifest (empty when all agree)."""
     want = manifest.filter((F.col("table_name") == table_name) & (F.col("status") == "live"))

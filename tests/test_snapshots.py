@@ -20,6 +20,7 @@ CASES = [
     (P.restore_partition_replace, P.RESTORE_PARTITION_REPLACE_SQL),
     (P.restore_staged, P.RESTORE_STAGED_SQL),
     (P.daily_backup_chain, P.DAILY_BACKUP_CHAIN_SQL),
+    (P.erase_users, P.ERASE_USERS_SQL),
 ]
 
 
@@ -202,3 +203,32 @@ def test_restore_refuses_a_damaged_chain(spark, small_dir):
     spark.read.parquet(folder).limit(1).write.mode("append").parquet(folder)
     with pytest.raises(ValueError, match=str(stored.p)):
         backup_chain.restore_day(spark, root, last, f"{root}/restored")
+
+
+def test_erasure_corrects_a_whole_chain(spark, small_dir):
+    root = workspace.new_folder(spark, "t-erase")
+    events = read_events(spark, small_dir)
+    early = F.col("ingested_at") < F.lit("2024-02-01")
+    snapshots.backup_full({"events": events.filter(early)}, root, "full")
+    snapshots.backup_incremental({"events": events}, root, "full", "incr")
+    day = events.agg(F.min("p")).first()[0]
+    chosen = (F.col("user_id") % 50 == 0) | (F.col("p") == day)
+    erased = snapshots.erase_from_backups(spark, root, "events", chosen)
+    assert erased.agg(F.sum("rows_erased")).first()[0] > 0
+    assert snapshots.erase_from_backups(spark, root, "events", chosen).filter("rows_erased > 0").isEmpty()
+    for backup, rows in (("full", events.filter(early)), ("incr", events)):
+        restored = snapshots.restore(spark, root, backup, "events", f"{root}-{backup}")
+        want = rows.filter(~chosen)
+        assert day not in restored.partitions()
+        assert normalized(restored.read().select(*want.columns).collect()) == normalized(want.collect())
+
+
+def test_erasure_refuses_a_damaged_backup(spark, small_dir):
+    root = workspace.new_folder(spark, "t-erase-damaged")
+    events = read_events(spark, small_dir)
+    snapshots.backup_full({"events": events}, root, "full")
+    day = events.agg(F.min("p")).first()[0]
+    folder = f"{root}/full/events/p={day}"
+    spark.read.parquet(folder).limit(1).write.mode("append").parquet(folder)
+    with pytest.raises(ValueError, match=str(day)):
+        snapshots.erase_from_backups(spark, root, "events", F.col("p") == day)
