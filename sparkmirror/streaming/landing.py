@@ -30,7 +30,6 @@ from sparkmirror.streaming import run_prefix
 
 ARRIVAL_BATCH = "_arrival_batch"
 ARRIVAL_INDEX = "_arrival_index"
-DAY_SECONDS = 86_400
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -172,12 +171,6 @@ def upsert_table(spark: SparkSession, location: str, schema, buckets: int = BUCK
 
 
 # ----------------------------------------------------------------------------- quota watch
-def _check_windows(rules: DataFrame) -> None:
-    bad = [r[0] for r in rules.select("duration_s").distinct().collect() if DAY_SECONDS % int(r[0]) != 0]
-    if bad:
-        raise ValueError(f"window lengths {bad} do not divide a day; windows must not cross days")
-
-
 USAGE_FOLD_FILES = 32
 
 
@@ -226,8 +219,10 @@ def quota_batch(batch: DataFrame, rules: DataFrame, landed: Table, usage: Table,
 def start_quota_watch(
     stream: DataFrame, rules: DataFrame, landed: Table, usage: Table, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep per-window quota usage current as queries are logged; see :func:`quota_breaches_now`."""
-    _check_windows(rules)
+    """Keep per-window quota usage current as queries are logged; see :func:`quota_breaches_now`.
+
+    Windows may have any length: all usage of one that crosses midnight is kept under the day it starts on.
+    """
     return _start(stream, lambda df, bid, run: quota_batch(df, rules, landed, usage, bid, run), checkpoint, available_now)
 
 

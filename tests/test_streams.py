@@ -91,10 +91,13 @@ def test_partition_counts_over_split_batches(spark, small_dir):
     assert normalized(target.read().collect()) == normalized(want.collect())
 
 
-def test_quota_stream_counts_late_rows_and_repeats_once(spark, small_dir):
+@pytest.mark.parametrize("seconds", [None, 7_000, 100_000], ids=["stored-windows", "across-midnight", "over-a-day"])
+def test_quota_stream_counts_late_rows_and_repeats_once(spark, small_dir, seconds):
     root = workspace.new_folder(spark, "t-quota")
     log = read_source(spark, small_dir, "query_log")
     rules = read_source(spark, small_dir, "quota_rules")
+    if seconds:
+        rules = rules.filter("duration_s = 3600").withColumn("duration_s", F.lit(seconds).cast(rules.schema["duration_s"].dataType))
     # The second file repeats some queries and delivers others late, after later windows.
     early = F.col("ts") < F.lit(P.PUSH_SINCE)
     folder = _landing(spark, log, root, lambda d: [d.filter(~early), d.filter(early), d.limit(50)])
