@@ -97,7 +97,8 @@ def test_quota_stream_counts_late_rows_and_repeats_once(spark, small_dir, second
     log = read_source(spark, small_dir, "query_log")
     rules = read_source(spark, small_dir, "quota_rules")
     if seconds:
-        rules = rules.filter("duration_s = 3600").withColumn("duration_s", F.lit(seconds).cast(rules.schema["duration_s"].dataType))
+        changed = {"duration_s": seconds, "max_queries": 1}
+        rules = rules.filter("duration_s = 3600").withColumns({c: F.lit(v).cast(rules.schema[c].dataType) for c, v in changed.items()})
     # The second file repeats some queries and delivers others late, after later windows.
     early = F.col("ts") < F.lit(P.PUSH_SINCE)
     folder = _landing(spark, log, root, lambda d: [d.filter(~early), d.filter(early), d.limit(50)])
@@ -108,6 +109,9 @@ def test_quota_stream_counts_late_rows_and_repeats_once(spark, small_dir, second
     landing.start_quota_watch(stream, rules, landed, usage, f"{root}/ck").awaitTermination()
     got = landing.quota_breaches_now(usage)
     want = reports.quota_audit(log, rules)
+    kept = landing.combine_usage(usage.read()).drop("p")
+    once = reports.quota_usage(log.dropDuplicates(["query_id"]), rules).select(*kept.columns)
+    assert normalized(kept.collect()) == normalized(once.collect()) != []
     assert normalized(got.collect()) == normalized(want.collect())
 
 
