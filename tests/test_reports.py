@@ -116,6 +116,17 @@ def test_query_shapes_equal_a_plain_scan(spark, sf_dir):
         assert r.shape == plain_shape(r.q), r.q
 
 
+def test_query_shape_of_long_lists(spark):
+    from pyspark.sql import functions as F
+
+    from sparkmirror.operators import reports as ops
+
+    # Invented queries, with far more values or commas than a match may nest.
+    long = ["SELECT a FROM t WHERE b IN (" + ", ".join(["7"] * 200_000) + ")", "1" + " ," * 200_000 + " 2", "1" + "," * 200_000]
+    rows = spark.createDataFrame([(q,) for q in long], "q string").select(ops.query_shape(F.col("q")).alias("shape"))
+    assert [r.shape for r in rows.collect()] == ["SELECT a FROM t WHERE b IN (?)", "?", "?" + "," * 200_000]
+
+
 def test_query_shape_costs_cover_every_query_once(spark, sf_dir, con):
     rows = P.query_shape_costs(spark, sf_dir).collect()
     queries, read, seconds = con.execute(
