@@ -128,6 +128,19 @@ def test_search_equals_brute_force(spark):
         assert got.get(i, []) == [j for _, j in sorted(scores)[:7]]
 
 
+def test_search_in_rounds_over_small_shards_finds_the_same(spark, monkeypatch):
+    # Invented texts of a few words, with many equal scores.
+    docs = spark.createDataFrame([(i, f"w{i % 7} w{i % 5} w{i % 3} common") for i in range(300)], "doc_id bigint, text string")
+    queries = docs.filter("doc_id % 10 = 0")
+    want = sorted(map(tuple, search.search(docs, queries).collect()))
+    monkeypatch.setattr(search, "WORDS_PER_ROUND", 40)
+    monkeypatch.setattr(search, "DOCS_PER_SHARD", 9)
+    found = search.search(docs, queries)
+    assert sorted(map(tuple, found.collect())) == want and len(want) == 300
+    # Queries are not dealt out to shards: only hits are shuffled.
+    assert "text" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_of_many_sites_go_and_others_stay(spark):
     notice = "All rights reserved by the made-up company."
     texts = [f"{notice}\n{prose(i, 30)}\nA line on few sites only, number {i % 3}." for i in range(12)]
