@@ -65,20 +65,25 @@ def queue_outcomes(events: DataFrame, queue: PushQueue, down: dt.datetime, up: d
 
 
 def store_batches(events: DataFrame, folder: str) -> int:
-    """Store each batch of ``events`` as one file under ``folder``, each sent row once; returns their total size.
+    """Store each batch of ``events`` as one file in ``folder``, each sent row once; returns their total size.
 
     Files are dated in the order of the batches' earliest ``ingested_at`` (then by batch_id), since a file
     stream takes the oldest first.
     """
     spark = events.sparkSession
     rows = events.dropDuplicates(ROW_ID).withColumn("stored", F.col("batch_id"))
-    rows.repartition("stored").sortWithinPartitions("stored", "row_no").write.partitionBy("stored").parquet(folder)
-    stored = spark.read.schema(events.schema).parquet(f"{folder}/*")
+    written = f"{folder}/_written"
+    rows.repartition("stored").sortWithinPartitions("stored", "row_no").write.partitionBy("stored").parquet(written)
+    stored = spark.read.schema(events.schema).parquet(f"{written}/*")
     file = stored.groupBy("batch_id", "_metadata.file_path", "_metadata.file_size").agg(F.min("ingested_at").alias("first"))
     files = file.orderBy("first", "batch_id").collect()  # one row per file, as the stream lists them
     now = int(dt.datetime.now().timestamp() * 1000)
     for i, row in enumerate(files):
-        fs.set_modified(spark, row.file_path, now + 10 * (i - len(files)))
+        # All in one folder, which a stream lists at once; a folder per batch would take a task each.
+        path = f"{folder}/{i:08d}.parquet"
+        fs.rename(spark, row.file_path, path)
+        fs.set_modified(spark, path, now + 10 * (i - len(files)))
+    fs.delete(spark, written)
     return sum(row.file_size for row in files)
 
 

@@ -68,6 +68,6 @@ def push_in_limited_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
     root = workspace.new_folder(spark, "push-in-limited-transfers")
     total = delivery.store_batches(read_source(spark, base_dir, "telemetry"), f"{root}/main")
     ext = Table.create(spark, f"{root}/ext", with_partition(TELEMETRY_SCHEMA), "p", EVENT_SORT_KEY)
-    waiting = stream_files(spark, f"{root}/main/*", TELEMETRY_SCHEMA, max_bytes=-(-total // 10))
+    waiting = stream_files(spark, f"{root}/main", TELEMETRY_SCHEMA, max_bytes=-(-total // 10))
     push.start_transfers(waiting, ext, f"{root}/receipts", f"{root}/_checkpoint").awaitTermination()
     return spark.read.schema(push.RECEIPTS_SCHEMA).parquet(f"{root}/receipts/*")

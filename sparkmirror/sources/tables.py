@@ -243,6 +243,9 @@ class Table:
         ready = f"{staging}/{READY_MARKER}"
         if not fs.exists(self.spark, ready):
             fs.delete(self.spark, staging)
+            if self.partition_col:
+                # Few files per partition, as each is moved on its own.
+                df = df.hint("rebalance", self.partition_col)
             self._write(df, staging if self.partition_col else f"{staging}/data", "overwrite", False)
             fs.write_text(self.spark, ready, token)
         if self.partition_col:
