@@ -11,7 +11,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,14 +98,38 @@ def export_csv(df: DataFrame, folder: str, prefix: str = "events") -> str:
 
 def read_csv(spark, path: str, columns: Sequence[str]) -> DataFrame:
     """Read back a file written by :func:`export_csv`, every column as text."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     # The reader maps a quoted empty field ("") to ``emptyValue`` and a bare empty field to null;
     # a control-character marker keeps the two apart and is turned back into "" afterwards.
-    options = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
-    raw = spark.read.schema(schema).options(**options).option("header", True).option("multiLine", True).csv(path)
+    options = {k: str(v) for k, v in {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": True}.items()}
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    raw = _csv_records(spark, path).select(F.from_csv("value", schema.toDDL(), options).alias("r")).select("r.*")
     return raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns])
 
 
+def _csv_records(spark, path: str) -> DataFrame:
+    """Text (``value``) of each record after the header, read by many tasks although fields may hold line breaks.
+
+    Quotes within fields are doubled, so a line break lies in a field exactly if an odd number of quotes precedes it.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    lines = lines.select("value", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    odd = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2
+    lines = lines.withColumn("_odd", odd).filter("_mid > 0")  # without the header
+    if lines.filter("_odd = 1").isEmpty():
+        return lines.select("value")
+    # One row per task.
+    earlier = Window.orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    totals = lines.groupBy(F.col("_pid").alias("_of")).agg(F.sum("_odd").alias("_n"))
+    totals = totals.select("_of", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_offset") + F.coalesce(F.col("_sum"), F.lit(0))
+    counted = lines.withColumn("_sum", F.sum("_odd").over(within)).join(F.broadcast(totals), F.col("_pid") == F.col("_of"))
+    counted = counted.withColumn("_before", before)
+    whole = (F.col("_before") % 2 == 0) & (F.col("_odd") == 0)
+    pieces = counted.filter(~whole).groupBy(F.floor(F.col("_before") / 2)).agg(F.sort_array(F.collect_list(F.struct("_mid", "value"))).alias("_lines"))
+    return counted.filter(whole).select("value").union(pieces.select(F.array_join("_lines.value", "\n")))
+
+
 def export_tsv(df: DataFrame, path: str, order_by: Sequence[str]) -> str:
     """Write ``df`` ordered by ``order_by`` as one headerless tab-separated file at ``path``.
 

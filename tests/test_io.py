@@ -76,6 +76,24 @@ def test_csv_quotes_awkward_fields(spark, tmp_path):
     assert first == ",".join(EVENT_COLUMNS)
 
 
+def test_csv_with_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    from sparkmirror.sources import sinks
+
+    # Invented fields: every third holds line breaks, some so long that they span several tasks.
+    text = F.when(F.col("id") % 3 == 0, F.concat(F.lit('a "\n\n,'), F.repeat(F.lit("x\r\n"), (F.col("id") % 50 * 20).cast("int")))).otherwise("plain")
+    df = spark.range(3000).select(F.col("id").cast("string"), text.alias("text"), F.when(F.col("id") % 2 == 0, "").alias("rest"))
+    path = sinks.export_csv(df, str(tmp_path))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "20000")
+    try:
+        back = sinks.read_csv(spark, path, df.columns)
+        tasks = back.select(F.spark_partition_id().alias("task")).distinct().count()
+        assert tasks > 1 and sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_federated_read_fails_on_missing_location(spark, sf_dir):
     from sparkmirror.sources.federated import federated_scan
     from sparkmirror.sources.schemas import EVENT_SCHEMA
