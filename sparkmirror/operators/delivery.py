@@ -114,10 +114,15 @@ def recover_pushed(events: DataFrame, ext: Table) -> DataFrame:
     held = ext.read().groupBy(*row).agg(F.count(F.lit(1)).alias("copies"))
     state = saved(main.select(*row).join(held, row, "left"), "push-state")
     missing = state.filter("copies is null")
-    ext.append(main.join(missing, row, "left_semi"), cluster=True)
+    # Whole batches went missing or came twice, so the others' rows need no comparison by id.
+    lost = events.join(missing.select("batch_id").distinct(), "batch_id", "left_semi")
+    ext.append(lost.dropDuplicates(ROW_ID).join(missing, row, "left_semi"), cluster=True)
     doubled = [r[0] for r in state.filter("copies > 1").select(ext.partition_col).distinct().collect()]
     if doubled:
-        ext.replace_partitions(ext.read(doubled).dropDuplicates(row), doubled)
+        twice = state.filter("copies > 1").select("batch_id").distinct()
+        stored = ext.read(doubled)
+        single = stored.join(twice, "batch_id", "left_anti")
+        ext.replace_partitions(single.unionByName(stored.join(twice, "batch_id", "left_semi").dropDuplicates(row)), doubled)
     found = state.groupBy(ext.partition_col).agg(
         F.count(F.lit(1)).alias("rows_main"),
         F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_ext"),
