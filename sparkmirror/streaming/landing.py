@@ -51,7 +51,7 @@ def land_new(batch: DataFrame, target: Table, key: Sequence[str], batch_id: int,
     target.append_once(fresh, f"{run}{batch_id}")
     if target.partition_col is None:
         return []
-    return sorted(int(r[0]) for r in once.select(target.partition_col).distinct().collect())
+    return sorted(int(r[0]) for r in batch.select(target.partition_col).distinct().collect())
 
 
 LANDED_FOLD_FILES = 32
