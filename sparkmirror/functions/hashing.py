@@ -29,13 +29,14 @@ from pyspark.sql import types as T
 TWO_POW_64 = 18446744073709551616
 _MODULUS = Decimal(TWO_POW_64)
 ALGORITHMS = ("md5", "xxhash64")
+# Larger maps are encoded pair by pair in a lambda, which is slower.
+WRITTEN_OUT_PAIRS = 8
 
 
 def _enc(text: Column) -> Column:
     """Length-prefixed encoding of a text value, ``N`` for null."""
-    return F.when(text.isNull(), F.lit("N")).otherwise(
-        F.concat(F.lit("V"), F.octet_length(text).cast("string"), F.lit(":"), text)
-    )
+    # Without a condition around them, Spark computes both uses of ``text`` once.
+    return F.coalesce(F.concat(F.lit("V"), F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("N"))
 
 
 def _as_text(c: Column, dtype: T.DataType) -> Column:
@@ -55,22 +56,22 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"no canonical text for {dtype.simpleString()}")
 
 
+def _map_text(c: Column, dtype: T.MapType) -> Column:
+    """The sorted encoded pairs of a map, joined (null stays null)."""
+
+    def pair(key: Column, value: Column) -> Column:
+        return F.concat(_enc(_as_text(key, dtype.keyType)), _enc(_as_text(value, dtype.valueType)))
+
+    # Spark compiles the pairs when each is written out, but interprets a lambda for every one of them.
+    keys, values = F.map_keys(c), F.map_values(c)
+    few = F.array(*[F.when(F.size(c) > i, pair(F.get(keys, F.lit(i)), F.get(values, F.lit(i)))) for i in range(WRITTEN_OUT_PAIRS)])
+    many = F.transform(F.map_entries(c), lambda e: pair(e["key"], e["value"]))
+    pairs = F.when(F.size(c) <= WRITTEN_OUT_PAIRS, few).otherwise(many)
+    return F.when(c.isNotNull(), F.array_join(F.sort_array(pairs), ""))  # leaves out the nulls of pairs that are not there
+
+
 def _encode_value(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.MapType):
-        kt, vt = dtype.keyType, dtype.valueType
-        pairs = F.transform(
-            F.map_entries(c),
-            lambda e: F.concat(_enc(_as_text(e["key"], kt)), _enc(_as_text(e["value"], vt))),
-        )
-        joined = F.array_join(F.sort_array(pairs), "")
-        # The encoding reads the joined text twice (length and text). Binding it once through a
-        # one-element transform keeps the sort and join of the pairs to a single evaluation,
-        # which common-subexpression elimination does not do for lambda expressions.
-        encoded = F.transform(
-            F.array(joined), lambda t: F.concat(F.lit("V"), F.octet_length(t).cast("string"), F.lit(":"), t)
-        )[0]
-        return F.when(c.isNull(), F.lit("N")).otherwise(encoded)
-    return _enc(_as_text(c, dtype))
+    return _enc(_map_text(c, dtype) if isinstance(dtype, T.MapType) else _as_text(c, dtype))
 
 
 def _native_value(c: Column, dtype: T.DataType) -> Column:

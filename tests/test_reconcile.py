@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparing import assert_same
+from sparkmirror.functions.hashing import canonical_text
 from sparkmirror.operators import reconcile
 from sparkmirror.plans import reconcile as R
 from sparkmirror.sources.schemas import EVENT_SCHEMA, with_partition
@@ -104,3 +105,15 @@ def test_copy_that_lacks_a_column_is_refused(spark, small_dir, tmp_path):
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
     with pytest.raises(ValueError, match="schema"):
         R.verify_partition_consistency(spark, str(tmp_path))
+
+
+def test_checksum_text_of_maps_of_any_size(spark):
+    def encoded(value) -> str:
+        return "N" if value is None else f"V{len(value)}:{value}"
+
+    maps = [None, {}, {"a": None}, *({f"k{i * 7 % n}": "v" * (i % 3) for i in range(n)} for n in (1, 3, 8, 9, 20))]
+    rows = spark.createDataFrame([(i, m) for i, m in enumerate(maps)], "i int, m map<string,string>")
+    text = dict(rows.select("i", canonical_text(rows, ["m"])).collect())
+    for i, m in enumerate(maps):
+        pairs = None if m is None else "".join(sorted(encoded(k) + encoded(v) for k, v in m.items()))
+        assert text[i] == encoded(pairs)
