@@ -32,7 +32,7 @@ from sparkmirror.functions.hashing import checksum_hex
 from sparkmirror.operators.maintain import erase_rows
 from sparkmirror.operators.reconcile import fingerprint_sums
 from sparkmirror.sources import fs
-from sparkmirror.sources.tables import STAGING_DIR, Table, write_table
+from sparkmirror.sources.tables import STAGING_DIR, Table, has_few_files, write_table
 
 COMPLETE_MARKER = "_COMPLETE"
 MANIFEST_DIR = "_manifest"
@@ -175,7 +175,9 @@ def backup_full(
             sort_key = tuple(sort_keys[name])
         if sigs is not None:
             _save_signatures(spark, path, name, sigs)
-        stored = write_table(df, f"{path}/{name}", pcol, sort_key, schema=schema)
+        # A sorted table with few files is copied file by file.
+        sorted_so = isinstance(t, Table) and pcol is not None and t.sort_key == tuple(sort_key) and has_few_files(df)
+        stored = write_table(df, f"{path}/{name}", pcol, sort_key, schema=schema, cluster=not sorted_so)
         columns = stored.data_columns
         fp = _fingerprints(stored.read(), pcol, columns)
         parts.append(_manifest_rows(fp, backup_id, None, name, backup_id, True))

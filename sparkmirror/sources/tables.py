@@ -35,6 +35,8 @@ STAGING_DIR = "_staging"
 READY_MARKER = "_READY"
 APPENDED_DIR = "_appended"
 MAX_RECORDS_PER_FILE = 5_000_000
+# Rows read from more files than this per partition are clustered anew when they are copied.
+FEW_FILES = 8
 DEFAULT_METADATA_KEYS = ("CURRENT_DEFAULT", "EXISTS_DEFAULT")
 
 
@@ -79,6 +81,12 @@ def default_column(f: T.StructField) -> Column:
     return F.expr(lit).cast(f.dataType)
 
 
+def has_few_files(rows: DataFrame) -> bool:
+    """Whether ``rows`` are read from few files per folder, so a sorted table's copy needs no new clustering."""
+    files = rows.inputFiles()
+    return len(files) <= FEW_FILES * len({f.rsplit("/", 1)[0] for f in files})
+
+
 @dataclass
 class Table:
     """Handle on a stored table; create with :meth:`create` or open with :meth:`open`."""
@@ -276,18 +284,26 @@ class Table:
         return f"{self.location}/{STAGING_DIR}/{op_id or uuid.uuid4().hex}"
 
     def replace_partitions(
-        self, df: DataFrame, partitions: Iterable[int] | None, op_id: str | None = None
+        self, df: DataFrame, partitions: Iterable[int] | None, op_id: str | None = None, cluster: bool = True
     ) -> list[int]:
         """Make each partition in ``partitions`` hold exactly the rows of ``df`` for it.
 
         ``partitions=None`` means every partition present in the table or in ``df``. Rows of ``df``
         outside ``partitions`` are ignored. Partitions left without rows are removed. With an
         ``op_id``, a rerun after a crash publishes the completed staging instead of recomputing.
-        Returns the partitions that were replaced.
+        Rows that come from a clustered table can go without another shuffle (``cluster=False``): each task
+        writes those of its files. Returns the partitions that were replaced.
         """
-        return self.publish(self.stage(df, partitions, op_id))
+        return self.publish(self.stage(df, partitions, op_id, cluster))
+
+    def keep_rows(self, kept: Column, partitions: Sequence[int], op_id: str | None = None) -> list[int]:
+        """Rewrite ``partitions`` with only those rows where ``kept`` is true."""
+        rows = self.read(partitions).filter(kept)
+        return self.replace_partitions(rows, partitions, op_id, cluster=not has_few_files(rows))
 
-    def stage(self, df: DataFrame, partitions: Iterable[int] | None, op_id: str | None = None) -> str:
+    def stage(
+        self, df: DataFrame, partitions: Iterable[int] | None, op_id: str | None = None, cluster: bool = True
+    ) -> str:
         """Write the new contents of ``partitions`` to a staging folder and mark it complete.
 
         Nothing live changes; :meth:`read_staged` shows the staged rows and :meth:`publish` makes
@@ -306,7 +322,7 @@ class Table:
         if partitions is not None:
             wanted = sorted({int(x) for x in partitions})
             df = df.filter(F.col(self.partition_col).isin(wanted)) if wanted else df.limit(0)
-        self._write(df, staging, "overwrite", True)
+        self._write(df, staging, "overwrite", cluster)
         staged = [int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, staging, True) if "=" in n]
         if partitions is None:
             wanted = sorted(set(staged) | set(self.partitions()))
@@ -405,11 +421,12 @@ def write_table(
     sort_key: Sequence[str] = (),
     schema: T.StructType | None = None,
     properties: dict | None = None,
+    cluster: bool = True,
 ) -> Table:
-    """Create a table at ``location`` holding ``df``, clustered by partition and sort key."""
+    """Create a table at ``location`` holding ``df``, clustered by partition and sort key unless it already is."""
     t = Table.create(df.sparkSession, location, schema or df.schema, partition_col, sort_key, properties)
     if partition_col:
-        t._write(df, location, "append", True)
+        t._write(df, location, "append", cluster)
     else:
         t._write(df, t._data_root(), "append", True)
     return t

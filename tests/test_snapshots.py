@@ -11,6 +11,7 @@ from sparkmirror.plans import snapshots as P
 from sparkmirror.sources import fs, workspace
 from sparkmirror.sources.catalog import read_events
 from sparkmirror.sources.schemas import EVENT_SORT_KEY
+from sparkmirror.sources.tables import write_table
 
 CASES = [
     (P.backup_full_snapshot, P.BACKUP_FULL_SNAPSHOT_SQL),
@@ -232,3 +233,11 @@ def test_erasure_refuses_a_damaged_backup(spark, small_dir):
     spark.read.parquet(folder).limit(1).write.mode("append").parquet(folder)
     with pytest.raises(ValueError, match=str(day)):
         snapshots.erase_from_backups(spark, root, "events", F.col("p") == day)
+
+
+def test_backup_copies_a_clustered_table_file_by_file(spark, small_dir, monkeypatch):
+    root = workspace.new_folder(spark, "t-by-file")
+    live = write_table(read_events(spark, small_dir), f"{root}/live", "p", EVENT_SORT_KEY)
+    monkeypatch.setattr(type(live.read()), "repartitionByRange", lambda *a: pytest.fail("rows were clustered again"))
+    snapshots.backup_full({"events": live}, root, "b0")
+    assert reconcile.partition_fingerprint(snapshots.read_backup(spark, root, "b0", "events")).exceptAll(reconcile.partition_fingerprint(live.read())).isEmpty()
