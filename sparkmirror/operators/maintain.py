@@ -63,8 +63,7 @@ def delete_where(table: Table, pred: Column, op_id: str | None = None) -> list[i
     affected = matching_partitions(table, pred)
     if not affected:
         return []
-    kept = table.read(affected).filter(~_true(pred))
-    return table.replace_partitions(kept, affected, op_id)
+    return table.keep_rows(~_true(pred), affected, op_id)
 
 
 def erase_rows(table: Table, pred: Column) -> DataFrame:
@@ -80,7 +79,7 @@ def erase_rows(table: Table, pred: Column) -> DataFrame:
     if hit and table.partition_col is None:
         table.overwrite(table.read().filter(~_true(pred)))
     elif hit:
-        table.replace_partitions(table.read(hit).filter(~_true(pred)), hit)
+        table.keep_rows(~_true(pred), hit)
     return table.spark.createDataFrame(found, "p int, rows_before bigint, rows_erased bigint")
 
 

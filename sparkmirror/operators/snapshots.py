@@ -343,6 +343,23 @@ def _correct_manifest(spark: SparkSession, root: str, backup_id: str, table_name
     fs.write_text(spark, f"{path}/{COMPLETE_MARKER}", json.dumps({**marker, "manifest": folder}))
 
 
+def _figures_without(rows: DataFrame, partition_col: str | None, columns: Sequence[str], kept: Column) -> dict:
+    """Per partition its ``checksum_before``, and ``row_count``, ``hash_sum`` and ``checksum`` of the rows to keep.
+
+    Each row is hashed once, as the hash sums of kept and other rows add up. Without kept rows the last two are null.
+    """
+    p = F.lit(None).cast("int") if partition_col is None else F.col(partition_col).cast("int")
+    parts = fingerprint_sums(rows.withColumns({"_p": p, "_kept": kept}), ("_p", "_kept"), columns)
+    left = F.sum(F.when(F.col("_kept"), F.col("hash_sum")))
+    figures = parts.groupBy(F.col("_p").alias("p")).agg(
+        checksum_hex(F.sum("hash_sum")).alias("checksum_before"),
+        F.sum(F.when(F.col("_kept"), F.col("rows")).otherwise(0)).alias("row_count"),
+        left.alias("hash_sum"),
+        F.when(left.isNotNull(), checksum_hex(left)).alias("checksum"),
+    )
+    return {r["p"]: r for r in figures.collect()}
+
+
 def erase_from_backups(spark: SparkSession, root: str, table_name: str, pred: Column) -> DataFrame:
     """Delete rows where ``pred`` is true from ``table_name`` in every complete backup under ``root``.
 
@@ -362,16 +379,13 @@ def erase_from_backups(spark: SparkSession, root: str, table_name: str, pred: Co
         hit = [r[0] for r in stored.read().filter(~kept).select(key).distinct().collect()]
         if hit:
             rows = stored.read(None if pcol is None else hit)
-            before, after = (
-                {r["p"]: r for r in _fingerprints(part, pcol, stored.data_columns).withColumn("checksum", checksum_hex(F.col("hash_sum"))).collect()}
-                for part in (rows, rows.filter(kept))
-            )
+            found = _figures_without(rows, pcol, stored.data_columns, kept)
             listed = read_manifest(spark, root, holder).filter((F.col("table_name") == table_name) & (F.col("stored_in") == holder))
             known = {r["p"]: r["checksum"] for r in listed.collect()}
-            bad = [p for p in hit if known.get(p) not in {before[p]["checksum"], after[p]["checksum"] if p in after else None}]
+            bad = [p for p in hit if known.get(p) not in {found[p]["checksum_before"], found[p]["checksum"]}]
             if bad:
                 raise ValueError(f"backup {holder} does not match its manifest in {len(bad)} partitions, such as {bad[:20]}")
-            figures = [(p, *((after[p][c] for c in ("row_count", "hash_sum", "checksum")) if p in after else (0, None, None))) for p in hit]
+            figures = [(p, found[p]["row_count"], found[p]["hash_sum"], found[p]["checksum"]) for p in hit]
             fixes = spark.createDataFrame(figures, "of_p int, new_rows bigint, new_sum decimal(38,0), new_checksum string")
             for backup_id in backups:
                 _correct_manifest(spark, root, backup_id, table_name, holder, fixes)
@@ -418,7 +432,7 @@ def restore(spark: SparkSession, root: str, backup_id: str, table_name: str, loc
             dst.overwrite(rows.limit(0))
             raise ValueError(f"restored {table_name} differs from the manifest: {bad}")
         return dst
-    staging = dst.stage(rows, None)
+    staging = dst.stage(rows, None, cluster=not has_few_files(rows))
     bad = mismatches(dst.read_staged(staging), read_manifest(spark, root, backup_id), table_name, dst.partition_col, dst.data_columns)
     if bad:
         dst.discard(staging)

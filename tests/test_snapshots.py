@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparing import assert_same, normalized
-from sparkmirror.operators import backup_chain, reconcile, snapshots
+from sparkmirror.operators import backup_chain, maintain, reconcile, snapshots
 from sparkmirror.plans import snapshots as P
 from sparkmirror.sources import fs, workspace
 from sparkmirror.sources.catalog import read_events
@@ -241,3 +241,24 @@ def test_backup_copies_a_clustered_table_file_by_file(spark, small_dir, monkeypa
     monkeypatch.setattr(type(live.read()), "repartitionByRange", lambda *a: pytest.fail("rows were clustered again"))
     snapshots.backup_full({"events": live}, root, "b0")
     assert reconcile.partition_fingerprint(snapshots.read_backup(spark, root, "b0", "events")).exceptAll(reconcile.partition_fingerprint(live.read())).isEmpty()
+
+
+def test_copies_of_a_clustered_table_need_no_new_clustering(spark, small_dir, monkeypatch):
+    root = workspace.new_folder(spark, "t-copies")
+    events = read_events(spark, small_dir)
+    live = write_table(events, f"{root}/live", "p", EVENT_SORT_KEY)
+    hashed = []
+    sums = snapshots.fingerprint_sums
+    monkeypatch.setattr(snapshots, "fingerprint_sums", lambda *a: hashed.append(a) or sums(*a))
+    monkeypatch.setattr(type(events), "repartitionByRange", lambda *a: pytest.fail("rows were clustered again"))
+
+    snapshots.backup_full({"events": live}, f"{root}/backups", "b0")
+    hashed.clear()
+    chosen = F.col("user_id") % 5 == 0
+    snapshots.erase_from_backups(spark, f"{root}/backups", "events", chosen)
+    assert len(hashed) == 1
+    maintain.erase_rows(live, chosen)
+    restored = snapshots.restore(spark, f"{root}/backups", "b0", "events", f"{root}/restored")
+    want = reconcile.partition_fingerprint(events.filter(~chosen)).collect()
+    for table in (live, restored):
+        assert sorted(reconcile.partition_fingerprint(table.read()).collect()) == sorted(want)
