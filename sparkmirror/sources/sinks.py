@@ -19,7 +19,8 @@ from sparkmirror.functions.dates import utc_text
 from sparkmirror.functions.hashing import row_hash_signed
 from sparkmirror.functions.rows import with_positions
 from sparkmirror.sources import fs
-from sparkmirror.sources.tables import Table
+from sparkmirror.sources.tables import Table, has_few_files
+from sparkmirror.sources.workspace import saved
 
 _EMPTY_MARK = "\u0001"
 # Values keep their surrounding blanks: Spark's CSV writer trims them unless told not to.
@@ -204,9 +205,11 @@ def add_shard(shards: Sequence[Table], location: str, columns: Sequence[str]) ->
     new = Table.create(first.spark, location, first.schema, first.partition_col, first.sort_key, exist_ok=True)
     for k, shard in enumerate(shards):
         rows = shard.read()
-        leaving = shard_of(rows, number + 1, columns) == number
-        days = [r[0] for r in rows.filter(leaving).select(shard.partition_col).distinct().collect()]
+        # Stored with the answer, so that each row is hashed once.
+        routed = saved(rows.withColumn("_leaves", shard_of(rows, number + 1, columns) == number), "routed")
+        leaving, staying = (routed.filter(c).drop("_leaves") for c in (F.col("_leaves"), ~F.col("_leaves")))
+        days = [r[0] for r in leaving.select(shard.partition_col).distinct().collect()]
         if days:
-            new.append_once(rows.filter(leaving), f"from-{k}")
-            shard.replace_partitions(shard.read(days).filter(~leaving), days)
+            new.append_once(leaving, f"from-{k}")
+            shard.replace_partitions(staying, days, cluster=not has_few_files(rows))
     return new

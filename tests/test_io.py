@@ -142,3 +142,19 @@ def test_added_shard_takes_a_third_and_a_second_run_moves_nothing(spark, sf_dir,
     counts = [s.read().count() for s in grown]
     sinks.add_shard(shards, f"{root}/2", EVENT_COLUMNS)
     assert [s.read().count() for s in grown] == counts
+
+
+def test_adding_a_shard_hashes_each_row_once(spark, small_dir, monkeypatch):
+    root = workspace.new_folder(spark, "t-hashed-once")
+    events = read_events(spark, small_dir)
+    shards = sinks.sharded_write(events, [f"{root}/0", f"{root}/1"], EVENT_COLUMNS)
+    hashed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(user):
+        hashed.add(1)
+        return (user or 0) % 3
+
+    monkeypatch.setattr(sinks, "shard_of", lambda *a: counted("user_id"))
+    grown = [*shards, sinks.add_shard(shards, f"{root}/2", EVENT_COLUMNS)]
+    assert hashed.value == sum(s.read().count() for s in grown) == events.count()
